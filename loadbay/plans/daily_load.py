@@ -1,0 +1,292 @@
+"""The daily account load as a sequence of runs over a run store.
+
+Run r reads the rows left pending by the last finished run (r - 1), adds 1
+to their retry counters, adds the feed rows delivered for r at 0, maps and
+looks up all fields from the raw text again, and routes every row to
+ready, pending or superseded. It then writes, into its own attempt folder:
+
+* ``rows``      every routed row, partitioned by outcome (pending rows are
+                the staging snapshot the next run reads)
+* ``ingest``    ready rows cut to the entity's fields and the action
+* ``rejected``  ready rows whose action is not INSERT, UPDATE or DELETE
+* ``changes``   the winning change per account (last in delivery order)
+* ``target``    the accounts table after the changes
+* ``events``    closed and opened account versions, for the history
+
+and only then commits. A run therefore either finished completely or is
+ignored; a restart after a stop re-runs from the last finished run's state.
+
+Each run's work is proportional to its own rows plus the pending backlog
+and, for the target snapshot, the target. Reads between runs are fresh
+Parquet scans, so no lineage grows across runs.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.types import (
+    DecimalType, IntegerType, LongType, StringType, StructField, StructType,
+)
+
+from loadbay.accounts import schema as S
+from loadbay.accounts.job import (
+    ACCOUNT, FEED_COLUMNS, map_feed, policy_windows, ready_condition, resolve_policy,
+    schedule_literal,
+)
+from loadbay.functions.actions import is_known_action, normalize_action
+from loadbay.operators.changes import last_per_key, null_safe_equal
+from loadbay.operators.routing import READY, PENDING, SUPERSEDED, route
+from loadbay.plans.store import RunStore
+
+STAGED_COLUMNS = FEED_COLUMNS + ["retry_count"]
+ROWS_SCHEMA = StructType(S.STAGED_SCHEMA.fields + [
+    StructField("batch_key", StringType()), StructField("salary", DecimalType(18, 2)),
+    StructField("value_code", IntegerType()), StructField("account_number", IntegerType()),
+    StructField("policy_id", StringType()), StructField("outcome", StringType()),
+])
+INGEST_SCHEMA = StructType([StructField("action", StringType())] + ACCOUNT.schema.fields)
+VERSION_FIELDS = ["batch_key", "policy_id", "status", "salary", "value_code"]
+CHANGES_SCHEMA = StructType([
+    StructField("account_no", LongType()), StructField("change_action", StringType()),
+    StructField("batch_key", StringType()), StructField("policy_id", StringType()),
+    StructField("status", StringType()), StructField("salary", DecimalType(18, 2)),
+    StructField("value_code", IntegerType()),
+])
+EVENTS_SCHEMA = StructType([
+    StructField("account_no", LongType()), StructField("run", IntegerType()),
+    StructField("kind", StringType()),
+] + CHANGES_SCHEMA.fields[2:])
+WINDOWS_SCHEMA = StructType([
+    StructField("policy_no", StringType()), StructField("policy_id", StringType()),
+    StructField("product_code", StringType()), StructField("state", StringType()),
+    StructField("unique_from", S.POLICIES_SCHEMA["created_at"].dataType),
+    StructField("unique_until", S.POLICIES_SCHEMA["created_at"].dataType),
+])
+
+# Delivery order of feed rows: run, then file, then line.
+DELIVERY_ORDER = ("run_no", "file_name", "line_no")
+
+
+class RunStopped(RuntimeError):
+    """Raised when an attempt is stopped part way (see ``DailyLoad.run``)."""
+
+
+@dataclass
+class LoadTables:
+    feed: DataFrame
+    staged: DataFrame
+    option_labels: DataFrame
+    policies: DataFrame
+    accounts: DataFrame
+    load_runs: DataFrame
+
+    @classmethod
+    def from_dir(cls, spark: SparkSession, data_dir: str) -> "LoadTables":
+        return cls(*(S.read(spark, data_dir, name) for name in (
+            "account_feed", "staged_rows", "option_labels", "policies", "accounts", "load_runs")))
+
+
+def run_schedule(load_runs: DataFrame) -> dict[int, str]:
+    """run_no -> scheduled_at as text. The run log has one row per attempt,
+    a handful per day, so it is read to the driver to drive the runs."""
+    rows = (load_runs.groupBy("run_no").agg(F.min("scheduled_at").cast("string").alias("at"))
+            .collect())
+    return {int(r["run_no"]): r["at"] for r in rows}
+
+
+class DailyLoad:
+    def __init__(self, spark: SparkSession, tables: LoadTables, state_dir: str,
+                 first_run: int = 6):
+        self.spark = spark
+        self.tables = tables
+        self.first_run = first_run
+        self.store = RunStore(spark, state_dir)
+        self.schedule = run_schedule(tables.load_runs)
+        self._finished = self.store.finished()
+        self._windows: DataFrame | None = None
+
+    # -- inputs ---------------------------------------------------------
+    def policy_windows(self) -> DataFrame:
+        """Visibility windows of policy numbers, computed once per load and
+        kept as Parquet in the store, then read by every run."""
+        if self._windows is None:
+            path = f"{self.store.root}/policy_windows"
+            policy_windows(self.tables.policies).write.mode("overwrite").parquet(path)
+            self._windows = self.spark.read.schema(WINDOWS_SCHEMA).parquet(path)
+        return self._windows
+
+    def scheduled_at(self, run: int) -> Column:
+        return schedule_literal(self.schedule[run])
+
+    def carried_rows(self, run: int) -> DataFrame:
+        """The rows run ``run`` takes over, with their counters aged by one."""
+        if run == self.first_run:
+            carried = self.tables.staged
+        else:
+            carried = self.read(run - 1, "rows", ROWS_SCHEMA).where(F.col("outcome") == F.lit(PENDING))
+        return carried.select(*FEED_COLUMNS, (F.coalesce(F.col("retry_count"), F.lit(0)) + 1)
+                              .cast("int").alias("retry_count"))
+
+    def new_rows(self, run: int, delivered: DataFrame | None = None) -> DataFrame:
+        feed = delivered if delivered is not None else self.tables.feed
+        return (feed.where(F.col("run_no") == F.lit(run))
+                .select(*FEED_COLUMNS, F.lit(0).cast("int").alias("retry_count")))
+
+    def routed(self, run: int, delivered: DataFrame | None = None) -> DataFrame:
+        """Run ``run``'s input, mapped, looked up and routed (not written)."""
+        rows = self.carried_rows(run).unionByName(self.new_rows(run, delivered))
+        mapped = map_feed(rows, self.tables.option_labels)
+        resolved = resolve_policy(mapped, self.policy_windows(), self.scheduled_at(run))
+        return route(resolved, ready_condition(), "batch_key")
+
+    # -- one run --------------------------------------------------------
+    def run(self, run: int, delivered: DataFrame | None = None, stop_after: str | None = None) -> None:
+        """Execute run ``run`` and commit it. ``delivered`` replaces the feed
+        rows of the run (a streamed batch); ``stop_after`` names a dataset
+        after whose write the attempt stops with ``RunStopped``, leaving the
+        run unfinished, as when a job is killed part way."""
+        if run != self.first_run and (run - 1) not in self._finished:
+            raise RuntimeError(f"run {run - 1} must finish before run {run}")
+        store, attempt = self.store, self.store.begin(run)
+
+        def written(name: str) -> None:
+            if stop_after == name:
+                raise RunStopped(f"run {run} stopped after writing {name}")
+
+        store.write(self.routed(run, delivered), run, attempt, "rows", ["outcome"])
+        rows = self.spark.read.schema(ROWS_SCHEMA).parquet(store.path(run, attempt, "rows"))
+        written("rows")
+        ready = rows.where(F.col("outcome") == F.lit(READY))
+        store.write(ready.select("action", *ACCOUNT.fields), run, attempt, "ingest")
+        written("ingest")
+        store.write(ready.where(~is_known_action("action")).drop("outcome"), run, attempt, "rejected")
+        written("rejected")
+        store.write(self._winning_changes(ready), run, attempt, "changes")
+        changes = self.spark.read.schema(CHANGES_SCHEMA).parquet(store.path(run, attempt, "changes"))
+        written("changes")
+        previous = self.target(run - 1)
+        store.write(self._apply(previous, changes, self.scheduled_at(run)), run, attempt, "target")
+        written("target")
+        store.write(self._version_events(previous, changes, run), run, attempt, "events")
+        written("events")
+        store.commit(run, attempt)
+        self._finished[run] = attempt
+
+    def run_through(self, last: int) -> None:
+        """Run every unfinished run up to ``last`` in order, resuming after
+        the last finished one."""
+        for run in range(self.first_run, last + 1):
+            if run not in self._finished:
+                self.run(run)
+
+    def replay(self, load_runs: DataFrame | None = None, last: int | None = None) -> None:
+        """Re-enact the run log: each attempt in order; an attempt logged as
+        stopped is stopped after writing part of its outputs, and the next
+        attempt resumes from the last finished run."""
+        log = (load_runs if load_runs is not None else self.tables.load_runs)
+        attempts = (log.where(F.col("run_no") >= F.lit(self.first_run))
+                    .select("run_no", "attempt", "outcome").orderBy("run_no", "attempt").collect())
+        for a in attempts:
+            run = int(a["run_no"])
+            if last is not None and run > last:
+                break
+            self.run_through(run - 1)
+            if a["outcome"] == "stopped":
+                try:
+                    self.run(run, stop_after="ingest")
+                except RunStopped:
+                    pass
+            elif run not in self._finished:
+                self.run(run)
+
+    # -- steps ----------------------------------------------------------
+    @staticmethod
+    def _winning_changes(ready: DataFrame) -> DataFrame:
+        """Per account, the last ready row with a known action, in delivery
+        order (identical repeated rows tie harmlessly)."""
+        known = ready.where(is_known_action("action") & F.col("account_number").isNotNull())
+        last = last_per_key(known, "account_number", [F.col(c) for c in DELIVERY_ORDER])
+        return last.select(F.col("account_number").cast("bigint").alias("account_no"),
+                           normalize_action("action").alias("change_action"),
+                           *VERSION_FIELDS)
+
+    @staticmethod
+    def _apply(previous: DataFrame, changes: DataFrame, at: Column) -> DataFrame:
+        """New target: untouched accounts plus upserts; deletes drop out."""
+        kept = previous.join(changes.select("account_no"), on="account_no", how="left_anti")
+        upserts = changes.where(F.col("change_action") != F.lit("DELETE")).select(
+            "account_no", *VERSION_FIELDS, at.alias("modified_at"))
+        return kept.unionByName(upserts)
+
+    @staticmethod
+    def _version_events(previous: DataFrame, changes: DataFrame, run: int) -> DataFrame:
+        """Versions closed and opened by this run's changes. A DELETE closes
+        the current version; an upsert that differs from it (NULL equal to
+        NULL) closes it and opens a new one; an identical upsert does nothing."""
+        cur = previous.select("account_no", *[F.col(c).alias(f"cur_{c}") for c in VERSION_FIELDS],
+                              F.lit(True).alias("_exists"))
+        j = changes.join(cur, on="account_no", how="left")
+        exists = F.coalesce(F.col("_exists"), F.lit(False))
+        same = null_safe_equal([F.col(c) for c in VERSION_FIELDS],
+                               [F.col(f"cur_{c}") for c in VERSION_FIELDS])
+        is_delete = F.col("change_action") == F.lit("DELETE")
+        closes = exists & (is_delete | ~same)
+        opens = ~is_delete & (~exists | ~same)
+        close_rows = j.where(closes).select("account_no", F.lit(run).alias("run"),
+                                            F.lit("close").alias("kind"),
+                                            *[F.lit(None).cast(f.dataType).alias(f.name)
+                                              for f in CHANGES_SCHEMA.fields[2:]])
+        open_rows = j.where(opens).select("account_no", F.lit(run).alias("run"),
+                                          F.lit("open").alias("kind"), *VERSION_FIELDS)
+        return close_rows.unionByName(open_rows)
+
+    # -- reading results ------------------------------------------------
+    def finished(self) -> dict[int, str]:
+        return dict(self._finished)
+
+    def read(self, run: int, dataset: str, schema: StructType) -> DataFrame:
+        return self.store.read(run, dataset, schema, self._finished)
+
+    def target(self, run: int) -> DataFrame:
+        """The accounts table after ``run`` (before the first run: as given)."""
+        if run < self.first_run:
+            return self.tables.accounts
+        return self.read(run, "target", S.ACCOUNTS_SCHEMA)
+
+    def rows(self, run: int) -> DataFrame:
+        return self.read(run, "rows", ROWS_SCHEMA)
+
+    def pending(self, run: int) -> DataFrame:
+        return self.rows(run).where(F.col("outcome") == F.lit(PENDING))
+
+    def all_rows(self, last: int | None = None) -> DataFrame:
+        """Every routed row of every finished run, with ``load_run``."""
+        runs = sorted(r for r in self._finished if last is None or r <= last)
+        frames = [self.rows(r).withColumn("load_run", F.lit(r)) for r in runs]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    def history(self, last: int | None = None) -> DataFrame:
+        """Every account version: ``valid_from_run`` .. ``valid_to_run``
+        (NULL while current). Accounts before the first run start at
+        ``first_run - 1``. Per account there are at most two events per run,
+        so the window below is bounded by the number of runs."""
+        runs = sorted(r for r in self._finished if last is None or r <= last)
+        initial = self.tables.accounts.select(
+            "account_no", F.lit(self.first_run - 1).alias("run"), F.lit("open").alias("kind"),
+            *VERSION_FIELDS)
+        events = initial
+        for r in runs:
+            events = events.unionByName(self.read(r, "events", EVENTS_SCHEMA))
+        order = F.when(F.col("kind") == F.lit("close"), F.lit(0)).otherwise(F.lit(1))
+        w = (Window.partitionBy("account_no").orderBy(F.col("run"), order)
+             .rowsBetween(1, Window.unboundedFollowing))
+        valid_to = F.min(F.when(F.col("kind") == F.lit("close"), F.col("run"))).over(w)
+        return (events.withColumn("valid_to_run", valid_to)
+                .where(F.col("kind") == F.lit("open"))
+                .select("account_no", F.col("run").cast("int").alias("valid_from_run"),
+                        F.col("valid_to_run").cast("int").alias("valid_to_run"), *VERSION_FIELDS))
