@@ -71,7 +71,7 @@ SELECT DISTINCT file_name, line_no, reasons FROM (
     CASE WHEN no_policy_no THEN 'no_policy_no' END,
     CASE WHEN bad_account_no THEN 'bad_account_no' END,
     CASE WHEN bad_salary THEN 'bad_salary' END,
-    CASE WHEN unknown_value_label THEN 'unknown_value_label' END], x -> x IS NOT NULL) AS reasons
+    CASE WHEN unknown_value_label THEN 'unknown_value_label' END], lambda x: x IS NOT NULL) AS reasons
   FROM ({_CHECKS_SQL}))
 WHERE len(reasons) > 0
 """
