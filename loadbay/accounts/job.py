@@ -38,13 +38,11 @@ def feed_mappers() -> dict[str, Column]:
     }
 
 
-ACCOUNT_JOB = Job(
-    job_id="accounts",
-    entity=ACCOUNT,
-    mappers=feed_mappers(),
-    required=("account_number", "policy_id"),
-    key="batch_key",
-)
+def account_job() -> Job:
+    """The job as a declarative spec (needs an active session: its mappers
+    are Spark columns)."""
+    return Job(job_id="accounts", entity=ACCOUNT, mappers=feed_mappers(),
+               required=("account_number", "policy_id"), key="batch_key")
 
 
 def value_tiers(option_labels: DataFrame) -> DataFrame:
