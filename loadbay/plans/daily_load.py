@@ -106,6 +106,7 @@ class DailyLoad:
         self.schedule = run_schedule(tables.load_runs)
         self._finished = self.store.finished()
         self._windows: DataFrame | None = None
+        self._deliveries: DataFrame | None = None
 
     # -- inputs ---------------------------------------------------------
     def policy_windows(self) -> DataFrame:
@@ -129,8 +130,19 @@ class DailyLoad:
         return carried.select(*FEED_COLUMNS, (F.coalesce(F.col("retry_count"), F.lit(0)) + 1)
                               .cast("int").alias("retry_count"))
 
+    def stage_deliveries(self) -> None:
+        """Write the feed once, partitioned by delivering run, so that each
+        run reads only its own files instead of scanning the whole feed.
+        Worth it when several runs are processed from one feed table."""
+        if self._deliveries is None:
+            path = f"{self.store.root}/deliveries"
+            self.tables.feed.select(*FEED_COLUMNS).write.mode("overwrite").partitionBy(
+                "run_no").parquet(path)
+            self._deliveries = (self.spark.read.schema(S.FEED_SCHEMA).option("basePath", path)
+                                .parquet(path).select(*FEED_COLUMNS))
+
     def new_rows(self, run: int, delivered: DataFrame | None = None) -> DataFrame:
-        feed = delivered if delivered is not None else self.tables.feed
+        feed = delivered if delivered is not None else (self._deliveries or self.tables.feed)
         return (feed.where(F.col("run_no") == F.lit(run))
                 .select(*FEED_COLUMNS, F.lit(0).cast("int").alias("retry_count")))
 
@@ -177,9 +189,11 @@ class DailyLoad:
     def run_through(self, last: int) -> None:
         """Run every unfinished run up to ``last`` in order, resuming after
         the last finished one."""
-        for run in range(self.first_run, last + 1):
-            if run not in self._finished:
-                self.run(run)
+        todo = [run for run in range(self.first_run, last + 1) if run not in self._finished]
+        if len(todo) > 1:
+            self.stage_deliveries()
+        for run in todo:
+            self.run(run)
 
     def replay(self, load_runs: DataFrame | None = None, last: int | None = None) -> None:
         """Re-enact the run log: each attempt in order; an attempt logged as
