@@ -5,6 +5,7 @@ import io
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from loadbay.accounts import export_jobs, field_jobs, landing_jobs
@@ -103,3 +104,39 @@ def test_jdbc_round_trip_twice_leaves_one_copy(spark, sf001):
     rows = Counter(tuple(r) for r in accounts.collect())
     assert Counter(tuple(r) for r in first.collect()) == rows
     assert Counter(tuple(r) for r in again.collect()) == rows
+
+
+def python_file_report(lines):
+    by_file = {}
+    for f, n, t in lines:
+        by_file.setdefault(f, {})[n] = t
+    ws = "".join(map(chr, range(33)))
+    report = {}
+    for f, rows in by_file.items():
+        head = rows.get(1)
+        names = ([h.strip(ws).upper() for h in next(csv.reader(io.StringIO(
+            head.removesuffix("\r").removeprefix("﻿")), delimiter=";"))] if head is not None else [])
+        ok = (head is not None and all(names.count(n) == 1 for n in landing_jobs.REQUIRED_HEADERS)
+              and all(n in landing_jobs.REQUIRED_HEADERS + landing_jobs.OPTIONAL_HEADERS for n in names))
+        data = [t.removesuffix("\r") for n, t in rows.items() if n > 1]
+        empty = sum(1 for t in data if t == "")
+        counts = [len(next(csv.reader(io.StringIO(t), delimiter=";"))) for t in data if t != ""]
+        short = sum(1 for c in counts if c < len(names))
+        long_ = sum(1 for c in counts if c > len(names))
+        report[f] = (ok, len(data), empty, short, long_, len(data) if not ok else empty + short + long_)
+    return report
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_landing_files_match_python(spark, dataset):
+    from conftest import data_root
+    data_dir = f"{data_root()}/{dataset}"
+    table = pq.read_table(f"{data_dir}/feed_lines.parquet").to_pylist()
+    lines = [(r["file_name"], r["line_no"], r["text"]) for r in table]
+    cols = ["header_ok", "data_lines", "empty_lines", "short_lines", "long_lines", "quarantined_lines"]
+    got = {r["file_name"]: tuple(r[c] for c in cols)
+           for r in landing_jobs.validate_landing_files(spark, data_dir).collect()}
+    assert got == python_file_report(lines)
+    parsed = landing_jobs.read_landing_files(spark, data_dir)
+    pcols = ["file_name", "line_no", *BINDINGS]
+    assert Counter(tuple(r[c] for c in pcols) for r in parsed.collect()) == python_parse(lines)
