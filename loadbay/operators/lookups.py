@@ -13,6 +13,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from loadbay.spec import Lookup
+
 
 def lookup_join(df: DataFrame, table: DataFrame, source: str, search: str,
                 returned: str, target: str, broadcast: bool = False) -> DataFrame:
@@ -90,3 +92,15 @@ def unique_at(windows: DataFrame, at: Column) -> Column:
 def resolved_as_of(windows: DataFrame, at: Column) -> DataFrame:
     """The values that resolve to exactly one record at time ``at``."""
     return windows.where(unique_at(windows, at)).drop("unique_from", "unique_until")
+
+
+def resolve_chain(df: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    """Apply a job's lookups in the declared order; a lookup may search with
+    a field an earlier lookup filled. A lookup's table is a DataFrame or a
+    catalog table name."""
+    out = df
+    for lk in lookups:
+        table = lk.table if isinstance(lk.table, DataFrame) else df.sparkSession.table(lk.table)
+        out = lookup_join(out, table, source=lk.source, search=lk.search,
+                          returned=lk.returned, target=lk.target)
+    return out

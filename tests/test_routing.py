@@ -54,3 +54,19 @@ def test_apply_changes_last_wins_and_replay_is_harmless(spark):
     twice = apply_changes(once, known, "id", "id", fields, order=[F.col("seq")])
     assert sorted(tuple(r) for r in twice.collect()) == got
     assert [r["action"] for r in reject_unknown_actions(changes).collect()] == ["NOOP"]
+
+
+def test_lookup_chain_uses_earlier_results(spark):
+    from loadbay.operators.lookups import lookup_join, resolve_chain
+    from loadbay.spec import Lookup
+    # made-up feed, policy and product rows for the test
+    feed = spark.createDataFrame([("P1",), ("P2",), ("P9",), (None,)], "pno string")
+    policies = spark.createDataFrame([("id1", "P1", "X"), ("id2", "P2", "Y"), ("id3", "P2", "X")],
+                                     "pid string, pno string, code string")
+    products = spark.createDataFrame([("X", "prod-x")], "code string, prod string")
+    chain = [Lookup("code", policies, "pno", "pno", "code"), Lookup("prod", products, "code", "code", "prod")]
+    got = sorted(resolve_chain(feed, chain).collect(), key=lambda r: (r["pno"] or "", r["code"] or ""))
+    assert [tuple(r) for r in got] == [
+        (None, None, None), ("P1", "X", "prod-x"), ("P2", "X", "prod-x"), ("P2", "Y", None),
+        ("P9", None, None)]
+    assert lookup_join(feed, policies, "pno", "pno", "pid", "pid", broadcast=True).count() == 5
