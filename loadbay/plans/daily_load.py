@@ -10,8 +10,9 @@ ready, pending or superseded. It then writes, into its own attempt folder:
 * ``ingest``    ready rows cut to the entity's fields and the action
 * ``rejected``  ready rows whose action is not INSERT, UPDATE or DELETE
 * ``changes``   the winning change per account (last in delivery order)
+                with the account's version before the run: the run's
+                change log, from which the account history is derived
 * ``target``    the accounts table after the changes
-* ``events``    closed and opened account versions, for the history
 
 and only then commits. A run therefore either finished completely or is
 ignored; a restart after a stop re-runs from the last finished run's state.
@@ -27,7 +28,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import (
-    DecimalType, IntegerType, LongType, StringType, StructField, StructType,
+    BooleanType, DecimalType, IntegerType, LongType, StringType, StructField, StructType,
 )
 
 from loadbay.accounts import schema as S
@@ -54,6 +55,11 @@ CHANGES_SCHEMA = StructType([
     StructField("status", StringType()), StructField("salary", DecimalType(18, 2)),
     StructField("value_code", IntegerType()),
 ])
+# The change log of a run: the winning change and the version before it.
+CHANGE_LOG_SCHEMA = StructType(CHANGES_SCHEMA.fields + [
+    StructField("had_account", BooleanType()),
+    *[StructField(f"before_{f.name}", f.dataType) for f in CHANGES_SCHEMA.fields[2:]],
+])
 EVENTS_SCHEMA = StructType([
     StructField("account_no", LongType()), StructField("run", IntegerType()),
     StructField("kind", StringType()),
@@ -175,14 +181,12 @@ class DailyLoad:
         written("ingest")
         store.write(ready.where(~is_known_action("action")).drop("outcome"), run, attempt, "rejected")
         written("rejected")
-        store.write(self._winning_changes(ready), run, attempt, "changes")
-        changes = self.spark.read.schema(CHANGES_SCHEMA).parquet(store.path(run, attempt, "changes"))
-        written("changes")
         previous = self.target(run - 1)
+        store.write(self._change_log(self._winning_changes(ready), previous), run, attempt, "changes")
+        changes = self.spark.read.schema(CHANGE_LOG_SCHEMA).parquet(store.path(run, attempt, "changes"))
+        written("changes")
         store.write(self._apply(previous, changes, self.scheduled_at(run)), run, attempt, "target")
         written("target")
-        store.write(self._version_events(previous, changes, run), run, attempt, "events")
-        written("events")
         store.commit(run, attempt)
         self._finished[run] = attempt
 
@@ -235,25 +239,32 @@ class DailyLoad:
         return kept.unionByName(upserts)
 
     @staticmethod
-    def _version_events(previous: DataFrame, changes: DataFrame, run: int) -> DataFrame:
-        """Versions closed and opened by this run's changes. A DELETE closes
+    def _change_log(changes: DataFrame, previous: DataFrame) -> DataFrame:
+        """The winning changes with the account's current version (if any)."""
+        cur = previous.select("account_no", F.lit(True).alias("had_account"),
+                              *[F.col(c).alias(f"before_{c}") for c in VERSION_FIELDS])
+        j = changes.join(cur, on="account_no", how="left")
+        return j.select(*CHANGES_SCHEMA.fieldNames(),
+                        F.coalesce(F.col("had_account"), F.lit(False)).alias("had_account"),
+                        *[f"before_{c}" for c in VERSION_FIELDS])
+
+    @staticmethod
+    def _version_events(log: DataFrame, run: int) -> DataFrame:
+        """Versions closed and opened by one run's change log. A DELETE closes
         the current version; an upsert that differs from it (NULL equal to
         NULL) closes it and opens a new one; an identical upsert does nothing."""
-        cur = previous.select("account_no", *[F.col(c).alias(f"cur_{c}") for c in VERSION_FIELDS],
-                              F.lit(True).alias("_exists"))
-        j = changes.join(cur, on="account_no", how="left")
-        exists = F.coalesce(F.col("_exists"), F.lit(False))
+        exists = F.col("had_account")
         same = null_safe_equal([F.col(c) for c in VERSION_FIELDS],
-                               [F.col(f"cur_{c}") for c in VERSION_FIELDS])
+                               [F.col(f"before_{c}") for c in VERSION_FIELDS])
         is_delete = F.col("change_action") == F.lit("DELETE")
         closes = exists & (is_delete | ~same)
         opens = ~is_delete & (~exists | ~same)
-        close_rows = j.where(closes).select("account_no", F.lit(run).alias("run"),
-                                            F.lit("close").alias("kind"),
-                                            *[F.lit(None).cast(f.dataType).alias(f.name)
-                                              for f in CHANGES_SCHEMA.fields[2:]])
-        open_rows = j.where(opens).select("account_no", F.lit(run).alias("run"),
-                                          F.lit("open").alias("kind"), *VERSION_FIELDS)
+        close_rows = log.where(closes).select("account_no", F.lit(run).alias("run"),
+                                              F.lit("close").alias("kind"),
+                                              *[F.lit(None).cast(f.dataType).alias(f.name)
+                                                for f in CHANGES_SCHEMA.fields[2:]])
+        open_rows = log.where(opens).select("account_no", F.lit(run).alias("run"),
+                                            F.lit("open").alias("kind"), *VERSION_FIELDS)
         return close_rows.unionByName(open_rows)
 
     # -- reading results ------------------------------------------------
@@ -286,8 +297,9 @@ class DailyLoad:
 
     def history(self, last: int | None = None) -> DataFrame:
         """Every account version: ``valid_from_run`` .. ``valid_to_run``
-        (NULL while current). Accounts before the first run start at
-        ``first_run - 1``. Per account there are at most two events per run,
+        (NULL while current), derived from the runs' change logs. Accounts
+        before the first run start at ``first_run - 1``. Per account there
+        are at most two events per run,
         so the window below is bounded by the number of runs."""
         runs = sorted(r for r in self._finished if last is None or r <= last)
         initial = self.tables.accounts.select(
@@ -295,7 +307,8 @@ class DailyLoad:
             *VERSION_FIELDS)
         events = initial
         for r in runs:
-            events = events.unionByName(self.read(r, "events", EVENTS_SCHEMA))
+            events = events.unionByName(
+                self._version_events(self.read(r, "changes", CHANGE_LOG_SCHEMA), r))
         order = F.when(F.col("kind") == F.lit("close"), F.lit(0)).otherwise(F.lit(1))
         w = (Window.partitionBy("account_no").orderBy(F.col("run"), order)
              .rowsBetween(1, Window.unboundedFollowing))
