@@ -10,10 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from loadbay.accounts import schema as S
-from loadbay.accounts.job import ACCOUNT
 from loadbay.operators.routing import READY, SUPERSEDED, PENDING, drain
-from loadbay.plans.daily_load import DailyLoad, LoadTables, ROWS_SCHEMA
+from loadbay.plans.daily_load import INGEST_SCHEMA, ROWS_SCHEMA, DailyLoad, LoadTables
 from loadbay.session import new_state_dir
 
 FIRST_RUN, LAST_RUN = 6, 17
@@ -40,15 +38,10 @@ def split_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     with ``superseded_rows``."""
     load = open_load(spark, data_dir)
     load.run(FIRST_RUN)
-    return load.read(FIRST_RUN, "ingest", _ingest_schema()).select(
+    return load.read(FIRST_RUN, "ingest", INGEST_SCHEMA).select(
         "action", "batch_key", "status", "salary", "value_code", "account_number", "policy_id")
 
 
-def _ingest_schema():
-    from loadbay.plans.daily_load import INGEST_SCHEMA
-    return INGEST_SCHEMA
-
-
 def superseded_rows(load: DailyLoad, run: int) -> DataFrame:
     """Side output of a run: invalid rows whose batch key a ready row shares."""
     return load.rows(run).where(F.col("outcome") == F.lit(SUPERSEDED))
@@ -146,8 +139,7 @@ def apply_account_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_rows(load: DailyLoad, run: int) -> DataFrame:
     """Side output of a run: ready rows with an unknown action."""
-    from loadbay.plans.daily_load import ROWS_SCHEMA as R
-    return load.read(run, "rejected", R)
+    return load.read(run, "rejected", ROWS_SCHEMA).drop("outcome")
 
 
 def load_and_apply_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

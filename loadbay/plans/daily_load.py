@@ -38,7 +38,7 @@ from loadbay.accounts.job import (
 )
 from loadbay.functions.actions import is_known_action, normalize_action
 from loadbay.operators.changes import last_per_key, null_safe_equal
-from loadbay.operators.routing import READY, PENDING, SUPERSEDED, route
+from loadbay.operators.routing import PENDING, READY, route
 from loadbay.plans.store import RunStore
 
 STAGED_COLUMNS = FEED_COLUMNS + ["retry_count"]

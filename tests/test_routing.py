@@ -70,3 +70,34 @@ def test_lookup_chain_uses_earlier_results(spark):
         (None, None, None), ("P1", "X", "prod-x"), ("P2", "X", "prod-x"), ("P2", "Y", None),
         ("P9", None, None)]
     assert lookup_join(feed, policies, "pno", "pno", "pid", "pid", broadcast=True).count() == 5
+
+
+def test_unique_lookup_leaves_ambiguous_values_unresolved(spark):
+    from loadbay.operators.lookups import lookup_unique
+    # made-up rows for the test
+    feed = spark.createDataFrame([(1, "P1"), (2, "P2"), (3, "P3"), (4, None)], "n int, pno string")
+    policies = spark.createDataFrame([("id1", "P1"), ("id2", "P2"), ("id3", "P2"), ("id4", None)],
+                                     "pid string, pno string")
+    got = {r["n"]: r["pid"] for r in lookup_unique(feed, policies, "pno", "pno", ["pid"]).collect()}
+    assert got == {1: "id1", 2: None, 3: None, 4: None}
+
+
+def test_visibility_windows(spark):
+    from datetime import datetime as dt
+
+    from loadbay.operators.lookups import resolved_as_of, visibility_windows
+    # made-up policy records for the test: one number created twice, one tie
+    rows = [("a", "N1", dt(2026, 1, 1)), ("b", "N1", dt(2026, 1, 5)), ("c", "N2", dt(2026, 1, 3)),
+            ("d", "N3", dt(2026, 1, 2)), ("e", "N3", dt(2026, 1, 2))]
+    policies = spark.createDataFrame(rows, "pid string, pno string, created timestamp_ntz")
+    windows = visibility_windows(policies, "pno", "created", ["pid"], "pid")
+
+    def at(day):
+        ts = F.lit(f"2026-01-{day:02d} 00:00:00").cast("timestamp_ntz")
+        return {r["pno"]: r["pid"] for r in resolved_as_of(windows, ts).collect()}
+
+    assert at(1) == {}
+    assert at(2) == {"N1": "a"}
+    assert at(4) == {"N1": "a", "N2": "c"}
+    assert at(5) == {"N1": "a", "N2": "c"}
+    assert at(6) == {"N2": "c"}
