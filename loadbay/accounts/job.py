@@ -58,13 +58,12 @@ def map_feed(rows: DataFrame, option_labels: DataFrame) -> DataFrame:
     tiers = value_tiers(option_labels)
     joined = rows.join(tiers, rows["value_label"] == tiers["_tier_label"], "left")
     mappers = feed_mappers()
-    return joined.select(
-        *[F.col(c) for c in rows.columns],
-        mappers["batch_key"].alias("batch_key"),
-        mappers["salary"].alias("salary"),
-        F.col("_tier_code").alias("value_code"),
-        mappers["account_number"].alias("account_number"),
-    )
+    return joined.withColumns({
+        "batch_key": mappers["batch_key"],
+        "salary": mappers["salary"],
+        "value_code": F.col("_tier_code"),
+        "account_number": mappers["account_number"],
+    }).drop("_tier_label", "_tier_code")
 
 
 def policy_windows(policies: DataFrame) -> DataFrame:
@@ -83,9 +82,8 @@ def resolve_policy(rows: DataFrame, windows: DataFrame, as_of: Column,
         F.col("policy_no").alias("_pol_no"), F.col("policy_id").alias("_pol_id"),
         *[F.col(c).alias(f"_pol_{c}") for c in extra])
     base = rows.drop("policy_id", *extra)
-    joined = base.join(dim, base["policy_no"] == dim["_pol_no"], "left")
-    return joined.select(*[F.col(c) for c in base.columns], F.col("_pol_id").alias("policy_id"),
-                         *[F.col(f"_pol_{c}").alias(c) for c in extra])
+    joined = base.join(dim, base["policy_no"] == dim["_pol_no"], "left").drop("_pol_no")
+    return joined.withColumnsRenamed({"_pol_id": "policy_id", **{f"_pol_{c}": c for c in extra}})
 
 
 def ready_condition() -> Column:

@@ -56,4 +56,4 @@ def route(df: DataFrame, ready_when: Column, key: str, outcome: str = "outcome")
     label = (F.when(F.col("_ready"), F.lit(READY))
              .when(F.col("_has_ready"), F.lit(SUPERSEDED))
              .otherwise(F.lit(PENDING)))
-    return joined.select(*[F.col(c) for c in df.columns], label.alias(outcome))
+    return joined.withColumn(outcome, label).drop("_ready", "_rk", "_has_ready")
