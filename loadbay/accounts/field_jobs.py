@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegerType
 
 from loadbay.accounts import schema as S
 from loadbay.accounts.job import (
-    ACCOUNT, map_feed as _map_feed, policy_windows, resolve_policy, schedule_literal,
+    ACCOUNT, map_feed as _map_feed, resolve_policy_once, schedule_literal,
 )
 from loadbay.functions import concat_key, copy_text, parse_decimal, parse_int32
 from loadbay.operators.lookups import lookup_join
@@ -206,8 +206,8 @@ def lookup_policy_unique(spark: SparkSession, data_dir: str, run: int = 6) -> Da
     """The single policy record visible to ``run`` with exactly the raw
     number; NULL when none or several are."""
     feed = S.read(spark, data_dir, "account_feed").select("file_name", "line_no", "policy_no")
-    windows = policy_windows(S.read(spark, data_dir, "policies"))
-    return resolve_policy(feed, windows, _schedule(spark, data_dir, run))
+    return resolve_policy_once(feed, S.read(spark, data_dir, "policies"),
+                               _schedule(spark, data_dir, run))
 
 
 def unique_policy_sql(run: int = 6) -> str:
@@ -227,9 +227,8 @@ LOOKUP_POLICY_UNIQUE_SQL = (f"SELECT file_name, line_no, policy_no, policy_id "
 def resolve_lookups(spark: SparkSession, data_dir: str, run: int = 6) -> DataFrame:
     """The job's lookup chain: policy by number, then the policy's product."""
     feed = S.read(spark, data_dir, "account_feed").select("file_name", "line_no", "policy_no")
-    windows = policy_windows(S.read(spark, data_dir, "policies"))
-    with_policy = resolve_policy(feed, windows, _schedule(spark, data_dir, run),
-                                 extra=("product_code",))
+    with_policy = resolve_policy_once(feed, S.read(spark, data_dir, "policies"),
+                                      _schedule(spark, data_dir, run), extra=("product_code",))
     products = S.read(spark, data_dir, "products")
     with_product = lookup_join(with_policy, products, source="product_code",
                                search="product_code", returned="product_id", target="product_id")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DecimalType, IntegerType, StringType, StructField, StructType
 
 from loadbay.functions import concat_key, parse_decimal, parse_int32
-from loadbay.operators.lookups import resolved_as_of, visibility_windows
+from loadbay.operators.lookups import lookup_unique, resolved_as_of, visibility_windows
 from loadbay.spec import Entity, Job
 
 from loadbay.accounts.schema import FEED_SCHEMA
@@ -86,6 +86,16 @@ def resolve_policy(rows: DataFrame, windows: DataFrame, as_of: Column,
     return joined.withColumnsRenamed({"_pol_id": "policy_id", **{f"_pol_{c}": c for c in extra}})
 
 
+def resolve_policy_once(rows: DataFrame, policies: DataFrame, as_of: Column,
+                        extra: tuple[str, ...] = ()) -> DataFrame:
+    """``resolve_policy`` for a single point in time: one aggregate over the
+    policies visible at ``as_of`` instead of the visibility windows, which
+    pay off only when many runs resolve against the same policies."""
+    visible = policies.where(F.col("created_at") < as_of)
+    return lookup_unique(rows, visible, source="policy_no", search="policy_no",
+                         returned=["policy_id", *extra])
+
+
 def ready_condition() -> Column:
     """A row may load when its account number and policy are both known."""
     return F.col("account_number").isNotNull() & F.col("policy_id").isNotNull()
