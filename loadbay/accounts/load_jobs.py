@@ -196,3 +196,20 @@ def change_log(before: DataFrame, after: DataFrame) -> DataFrame:
               .when(F.col("_in_a").isNull(), F.lit("deleted"))
               .when(~same, F.lit("updated")))
     return j.select("account_no", change.alias("change")).where(F.col("change").isNotNull())
+
+
+def superseded_rows_of_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run 6's superseded rows: not ready, but sharing the batch key of a
+    ready row, so they leave staging without loading (the side output of
+    the split that a data team reviews)."""
+    load = open_load(spark, data_dir)
+    load.run(FIRST_RUN)
+    return superseded_rows(load, FIRST_RUN).select(*ROUTED_COLUMNS[:-1])
+
+
+def rejected_rows_of_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run 6's ready rows whose action the target rejects (not INSERT,
+    UPDATE or DELETE), as written beside the ingest table."""
+    load = open_load(spark, data_dir)
+    load.run(FIRST_RUN)
+    return rejected_rows(load, FIRST_RUN).select(*ROUTED_COLUMNS[:-1])

@@ -98,3 +98,14 @@ def test_stopped_attempt_is_never_read(loads, spark):
     assert FIRST_RUN not in partial.finished()
     partial.run(FIRST_RUN)
     assert rows_of(partial.target(FIRST_RUN), TARGET_COLS) == rows_of(load.target(FIRST_RUN), TARGET_COLS)
+
+
+def test_side_outputs_partition_the_run(loads, spark):
+    data_dir, load, brute = loads
+    sup = load_jobs.superseded_rows_of_run(spark, data_dir).count()
+    rej = load_jobs.rejected_rows_of_run(spark, data_dir).count()
+    rows = brute.routed[FIRST_RUN]
+    assert sup == sum(1 for r in rows if r["outcome"] == "superseded")
+    known = ("INSERT", "UPDATE", "DELETE")
+    assert rej == sum(1 for r in rows if r["outcome"] == "ready"
+                      and (r["action"] or "").strip("".join(map(chr, range(33)))).upper() not in known)

@@ -140,3 +140,22 @@ def test_landing_files_match_python(spark, dataset):
     parsed = landing_jobs.read_landing_files(spark, data_dir)
     pcols = ["file_name", "line_no", *BINDINGS]
     assert Counter(tuple(r[c] for c in pcols) for r in parsed.collect()) == python_parse(lines)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_accepted_rows_are_the_parsed_lines_that_pass(spark, dataset):
+    from conftest import data_root
+    data_dir = f"{data_root()}/{dataset}"
+    lines = feed_lines_of(spark, data_dir)
+    _, checks = check_files(lines, landing_jobs.REQUIRED_HEADERS, landing_jobs.OPTIONAL_HEADERS)
+    bad = {(r["file_name"], r["line_no"]) for r in checks.where("reason IS NOT NULL").collect()}
+    parsed = {(r["file_name"], r["line_no"]) for r in landing_jobs.read_landing_files(spark, data_dir).collect()}
+    accepted = [(r["file_name"], r["line_no"])
+                for r in landing_jobs.accepted_landing_rows(spark, data_dir).collect()]
+    assert len(accepted) == len(set(accepted))
+    assert set(accepted) == parsed - bad
+
+
+def feed_lines_of(spark, data_dir):
+    from loadbay.accounts import schema
+    return schema.read(spark, data_dir, "feed_lines")
