@@ -34,7 +34,7 @@ from pyspark.sql.types import (
 from loadbay.accounts import schema as S
 from loadbay.accounts.job import (
     ACCOUNT, FEED_COLUMNS, map_feed, policy_windows, ready_condition, resolve_policy,
-    schedule_literal,
+    resolve_policy_once, schedule_literal,
 )
 from loadbay.functions.actions import is_known_action, normalize_action
 from loadbay.operators.changes import last_per_key, null_safe_equal
@@ -136,6 +136,14 @@ class DailyLoad:
         return carried.select(*FEED_COLUMNS, (F.coalesce(F.col("retry_count"), F.lit(0)) + 1)
                               .cast("int").alias("retry_count"))
 
+    def prepare_for_runs(self) -> None:
+        """Before processing several runs: stage the deliveries by run and
+        compute the policies' visibility windows once, so that no run scans
+        the whole feed or re-aggregates the policies. A single run resolves
+        its policies with one aggregate instead."""
+        self.stage_deliveries()
+        self.policy_windows()
+
     def stage_deliveries(self) -> None:
         """Write the feed once, partitioned by delivering run, so that each
         run reads only its own files instead of scanning the whole feed.
@@ -156,7 +164,10 @@ class DailyLoad:
         """Run ``run``'s input, mapped, looked up and routed (not written)."""
         rows = self.carried_rows(run).unionByName(self.new_rows(run, delivered))
         mapped = map_feed(rows, self.tables.option_labels)
-        resolved = resolve_policy(mapped, self.policy_windows(), self.scheduled_at(run))
+        if self._windows is not None:
+            resolved = resolve_policy(mapped, self._windows, self.scheduled_at(run))
+        else:
+            resolved = resolve_policy_once(mapped, self.tables.policies, self.scheduled_at(run))
         return route(resolved, ready_condition(), "batch_key")
 
     # -- one run --------------------------------------------------------
@@ -195,7 +206,7 @@ class DailyLoad:
         the last finished one."""
         todo = [run for run in range(self.first_run, last + 1) if run not in self._finished]
         if len(todo) > 1:
-            self.stage_deliveries()
+            self.prepare_for_runs()
         for run in todo:
             self.run(run)
 
@@ -204,6 +215,7 @@ class DailyLoad:
         stopped is stopped after writing part of its outputs, and the next
         attempt resumes from the last finished run."""
         log = (load_runs if load_runs is not None else self.tables.load_runs)
+        self.prepare_for_runs()
         attempts = (log.where(F.col("run_no") >= F.lit(self.first_run))
                     .select("run_no", "attempt", "outcome").orderBy("run_no", "attempt").collect())
         for a in attempts:

@@ -145,6 +145,7 @@ def apply_feed_batches(load: DailyLoad):
     """A ``foreachBatch`` function running each delivered run of a batch as
     one load run, in run order; runs already finished are skipped, so a
     replayed batch after a restart changes nothing."""
+    load.policy_windows()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         for run in _runs_in(batch):
