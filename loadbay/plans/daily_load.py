@@ -156,7 +156,12 @@ class DailyLoad:
                                 .parquet(path).select(*FEED_COLUMNS))
 
     def new_rows(self, run: int, delivered: DataFrame | None = None) -> DataFrame:
-        feed = delivered if delivered is not None else (self._deliveries or self.tables.feed)
+        if delivered is not None:
+            feed = delivered
+        elif self._deliveries is not None:
+            feed = self._deliveries
+        else:
+            feed = self.tables.feed
         return (feed.where(F.col("run_no") == F.lit(run))
                 .select(*FEED_COLUMNS, F.lit(0).cast("int").alias("retry_count")))
 
