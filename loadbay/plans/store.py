@@ -38,9 +38,9 @@ class RunStore:
 
     def commit(self, run: int, attempt: str) -> None:
         """Mark ``run`` finished with ``attempt``; called after all its writes."""
-        marker = self.spark.createDataFrame([(attempt,)], "attempt STRING").select(
-            "attempt", F.localtimestamp().alias("committed_at"))
-        marker.coalesce(1).write.mode("overwrite").json(f"{self.root}/commits/run={run}")
+        marker = self.spark.range(1).select(F.lit(attempt).alias("attempt"),
+                                            F.localtimestamp().alias("committed_at"))
+        marker.write.mode("overwrite").json(f"{self.root}/commits/run={run}")
 
     def finished(self) -> dict[int, str]:
         """Finished runs and their committed attempts (one small row per run)."""
