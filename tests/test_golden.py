@@ -75,3 +75,25 @@ def test_mapping_ignores_ansi_mode_and_partitioning(spark, sf001):
         spark.conf.unset("spark.sql.ansi.enabled")
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert other == base
+
+
+def test_runs_without_rows_keep_the_state(spark):
+    at = datetime(2026, 1, 1)
+    # made-up minimal tables for the test: one delivered row in run 6, nothing after
+    feed = spark.createDataFrame([(*FEED[0], at, None)], S.FEED_SCHEMA)
+    tables = LoadTables(
+        feed=feed,
+        staged=spark.createDataFrame([], S.STAGED_SCHEMA),
+        option_labels=spark.createDataFrame([], S.OPTION_LABELS_SCHEMA),
+        policies=spark.createDataFrame([], S.POLICIES_SCHEMA),
+        accounts=spark.createDataFrame([], S.ACCOUNTS_SCHEMA),
+        load_runs=spark.createDataFrame(
+            [(r, 1, datetime(2026, 2, 20 + r, 2), datetime(2026, 2, 20 + r, 2), None, "finished")
+             for r in (6, 7, 8)], S.LOAD_RUNS_SCHEMA),
+    )
+    load = DailyLoad(spark, tables, new_state_dir(spark, "empty-runs"), first_run=6)
+    load.run_through(8)
+    pending = load.pending(8).collect()
+    assert [(r["line_no"], r["retry_count"]) for r in pending] == [(2, 2)]
+    assert load.target(8).count() == 0
+    assert load.history(8).count() == 0
