@@ -51,13 +51,14 @@ def value_tiers(option_labels: DataFrame) -> DataFrame:
             .select(F.col("label").alias("_tier_label"), F.col("code").alias("_tier_code")))
 
 
-def map_feed(rows: DataFrame, option_labels: DataFrame) -> DataFrame:
+def map_feed(rows: DataFrame, option_labels: DataFrame,
+             mappers: dict[str, Column] | None = None) -> DataFrame:
     """Apply the job's mappers: every input column is kept and the four
     mapped fields follow, computed in one projection after the option-set
     join (a broadcast of the small label table, so no shuffle)."""
     tiers = value_tiers(option_labels)
     joined = rows.join(tiers, rows["value_label"] == tiers["_tier_label"], "left")
-    mappers = feed_mappers()
+    mappers = dict(mappers or feed_mappers())
     return joined.withColumns({
         "batch_key": mappers["batch_key"],
         "salary": mappers["salary"],
@@ -96,9 +97,13 @@ def resolve_policy_once(rows: DataFrame, policies: DataFrame, as_of: Column,
                          returned=["policy_id", *extra])
 
 
-def ready_condition() -> Column:
-    """A row may load when its account number and policy are both known."""
-    return F.col("account_number").isNotNull() & F.col("policy_id").isNotNull()
+def ready_condition(required: tuple[str, ...] = ("account_number", "policy_id")) -> Column:
+    """A row may load when its required fields (by default the account
+    number and the policy) are all known."""
+    cond = F.lit(True)
+    for name in required:
+        cond = cond & F.col(name).isNotNull()
+    return cond
 
 
 def schedule_literal(ts_text: str) -> Column:

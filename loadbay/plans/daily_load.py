@@ -33,13 +33,15 @@ from pyspark.sql.types import (
 
 from loadbay.accounts import schema as S
 from loadbay.accounts.job import (
-    ACCOUNT, FEED_COLUMNS, map_feed, policy_windows, ready_condition, resolve_policy,
-    resolve_policy_once, schedule_literal,
+    ACCOUNT, FEED_COLUMNS, account_job, map_feed, policy_windows, ready_condition,
+    resolve_policy, resolve_policy_once, schedule_literal,
 )
 from loadbay.functions.actions import is_known_action, normalize_action
 from loadbay.operators.changes import last_per_key, null_safe_equal
+from loadbay.operators.mapping import apply_converter
 from loadbay.operators.routing import PENDING, READY, route
 from loadbay.plans.store import RunStore
+from loadbay.spec import Job
 
 STAGED_COLUMNS = FEED_COLUMNS + ["retry_count"]
 ROWS_SCHEMA = StructType(S.STAGED_SCHEMA.fields + [
@@ -104,9 +106,10 @@ def run_schedule(load_runs: DataFrame) -> dict[int, str]:
 
 class DailyLoad:
     def __init__(self, spark: SparkSession, tables: LoadTables, state_dir: str,
-                 first_run: int = 6):
+                 first_run: int = 6, job: Job | None = None):
         self.spark = spark
         self.tables = tables
+        self.job = job or account_job()
         self.first_run = first_run
         self.store = RunStore(spark, state_dir)
         self.schedule = run_schedule(tables.load_runs)
@@ -168,12 +171,14 @@ class DailyLoad:
     def routed(self, run: int, delivered: DataFrame | None = None) -> DataFrame:
         """Run ``run``'s input, mapped, looked up and routed (not written)."""
         rows = self.carried_rows(run).unionByName(self.new_rows(run, delivered))
-        mapped = map_feed(rows, self.tables.option_labels)
+        mapped = map_feed(rows, self.tables.option_labels, dict(self.job.mappers))
+        for target, converter in self.job.converters.items():
+            mapped = apply_converter(mapped, target, converter)
         if self._windows is not None:
             resolved = resolve_policy(mapped, self._windows, self.scheduled_at(run))
         else:
             resolved = resolve_policy_once(mapped, self.tables.policies, self.scheduled_at(run))
-        return route(resolved, ready_condition(), "batch_key")
+        return route(resolved, ready_condition(tuple(self.job.required)), self.job.key)
 
     # -- one run --------------------------------------------------------
     def run(self, run: int, delivered: DataFrame | None = None, stop_after: str | None = None) -> None:

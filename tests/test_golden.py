@@ -97,3 +97,28 @@ def test_runs_without_rows_keep_the_state(spark):
     assert [(r["line_no"], r["retry_count"]) for r in pending] == [(2, 2)]
     assert load.target(8).count() == 0
     assert load.history(8).count() == 0
+
+
+def test_job_converters_run_in_the_load(spark):
+    from dataclasses import replace
+
+    from pyspark.sql import functions as F
+
+    from loadbay.accounts.job import account_job
+    at = datetime(2026, 1, 1)
+    # made-up minimal tables for the test
+    tables = LoadTables(
+        feed=spark.createDataFrame([(*FEED[0], at, None)], S.FEED_SCHEMA),
+        staged=spark.createDataFrame([], S.STAGED_SCHEMA),
+        option_labels=spark.createDataFrame([], S.OPTION_LABELS_SCHEMA),
+        policies=spark.createDataFrame([], S.POLICIES_SCHEMA),
+        accounts=spark.createDataFrame([], S.ACCOUNTS_SCHEMA),
+        load_runs=spark.createDataFrame(
+            [(6, 1, datetime(2026, 2, 28, 2), datetime(2026, 2, 28, 2), None, "finished")],
+            S.LOAD_RUNS_SCHEMA),
+    )
+    job = replace(account_job(), converters={
+        "status": lambda df, target: df.withColumn(target, F.lower(F.col("status")))})
+    load = DailyLoad(spark, tables, new_state_dir(spark, "converter"), first_run=6, job=job)
+    load.run(6)
+    assert [r["status"] for r in load.rows(6).collect()] == ["active"]
