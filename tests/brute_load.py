@@ -1,5 +1,5 @@
 """A plain-Python version of the daily account load, row by row, used as
-the reference result for the Spark load on small tables."""
+the expected result for the Spark load on small tables."""
 
 from __future__ import annotations
 
