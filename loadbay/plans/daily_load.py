@@ -106,10 +106,15 @@ def run_schedule(load_runs: DataFrame) -> dict[int, str]:
 
 class DailyLoad:
     def __init__(self, spark: SparkSession, tables: LoadTables, state_dir: str,
-                 first_run: int = 6, job: Job | None = None):
+                 first_run: int = 6, job: Job | None = None, stage_feed: bool = True):
+        """``stage_feed=False`` is for a feed already laid out by run (folders
+        partitioned by ``run_no``, or files sorted by it so Parquet statistics
+        skip other runs): runs then filter the feed directly instead of
+        writing it once partitioned by run."""
         self.spark = spark
         self.tables = tables
         self.job = job or account_job()
+        self.stage_feed = stage_feed
         self.first_run = first_run
         self.store = RunStore(spark, state_dir)
         self.schedule = run_schedule(tables.load_runs)
@@ -144,7 +149,8 @@ class DailyLoad:
         compute the policies' visibility windows once, so that no run scans
         the whole feed or re-aggregates the policies. A single run resolves
         its policies with one aggregate instead."""
-        self.stage_deliveries()
+        if self.stage_feed:
+            self.stage_deliveries()
         self.policy_windows()
 
     def stage_deliveries(self) -> None:

@@ -109,3 +109,14 @@ def test_side_outputs_partition_the_run(loads, spark):
     known = ("INSERT", "UPDATE", "DELETE")
     assert rej == sum(1 for r in rows if r["outcome"] == "ready"
                       and (r["action"] or "").strip("".join(map(chr, range(33)))).upper() not in known)
+
+
+def test_unstaged_feed_gives_the_same_load(loads, spark):
+    from loadbay.plans.daily_load import DailyLoad, LoadTables
+    from loadbay.session import new_state_dir
+    data_dir, load, _ = loads
+    direct = DailyLoad(spark, LoadTables.from_dir(spark, data_dir), new_state_dir(spark, "direct"),
+                       first_run=FIRST_RUN, stage_feed=False)
+    direct.run_through(FIRST_RUN + 2)
+    run = FIRST_RUN + 2
+    assert rows_of(direct.rows(run), ROW_COLS) == rows_of(load.rows(run), ROW_COLS)
