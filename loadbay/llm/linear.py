@@ -65,8 +65,10 @@ def margins(model: Model, doc: np.ndarray, feature: np.ndarray, texts: int) -> n
     """Each text's raw scores, one column per output; a text without features
     gets the bias."""
     total = np.maximum(np.bincount(doc, minlength=texts), 1)
-    return np.stack([np.bincount(doc, model.weights[:, k][feature], minlength=texts) / total + model.bias[k]
-                     for k in range(len(model.bias))], axis=1)
+    out = np.empty((texts, len(model.bias)))
+    for k, bias in enumerate(model.bias):
+        out[:, k] = np.bincount(doc, model.weights[:, k][feature], minlength=texts) / total + bias
+    return out
 
 
 def probability(margin: np.ndarray) -> np.ndarray:

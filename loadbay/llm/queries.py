@@ -8,10 +8,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from loadbay.llm import quality
+from loadbay.llm import language, quality
 from loadbay.llm.tables import fold, read
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify every document's language with a classifier learned from the
+    texts and languages outside the held-out fold."""
+    docs = read(spark, data_dir, "documents")
+    model = language.train(docs.where(fold("doc_id") != 0))
+    return language.identify(docs, model).select(
+        "doc_id", (fold("doc_id") == 0).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality with a classifier learned from the
     labelled documents outside the held-out fold."""
