@@ -6,9 +6,9 @@ production settings to the whole of its table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from loadbay.llm import language, quality
+from loadbay.llm import decontaminate, language, pii, quality
 from loadbay.llm.tables import fold, read
 
 
@@ -21,6 +21,26 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (fold("doc_id") == 0).alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find documents that hold a passage of a benchmark item, also edited."""
+    return decontaminate.contaminated(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find personal data in every document. ``base_sha256`` digests the spans
+    of the four basic kinds, ``spans`` lists all of them."""
+    basic = ["email", "ip", "card", "phone"]
+
+    def listed(spans: str) -> Column:
+        return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+
+    return pii.find(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[F.expr(f"cast(size(filter(spans, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in basic],
+        F.sha2(listed("filter(spans, s -> s.kind in ('email', 'ip', 'card', 'phone'))"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"), F.col("spans.score").alias("scores"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality with a classifier learned from the
     labelled documents outside the held-out fold."""
