@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from loadbay.llm import decontaminate, language, pii, quality
+from loadbay.llm import decontaminate, language, near_duplicates, pii, quality, repeated_spans
 from loadbay.llm.tables import fold, read
 
 
@@ -41,6 +41,16 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         listed("spans").alias("spans"), F.col("spans.score").alias("scores"))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents into classes of near copies and mark the one to keep."""
+    return near_duplicates.duplicate_classes(read(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut passages that repeat anywhere in the corpus, but for the first of each."""
+    return repeated_spans.without_repeats(read(spark, data_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality with a classifier learned from the
     labelled documents outside the held-out fold."""
