@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from loadbay.llm import decontaminate, language, near_duplicates, pii, quality, repeated_spans
+from loadbay.llm import (
+    decontaminate, language, mixing, near_duplicates, near_vectors, pii, quality, repeated_spans,
+)
 from loadbay.llm.tables import fold, read
 
 
@@ -51,6 +53,19 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_spans.without_repeats(read(spark, data_dir, "documents"))
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all embeddings that are linked by a cosine of 0.95 or more."""
+    return near_vectors.near_duplicate_vectors(read(spark, data_dir, "embeddings"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample documents so that sources, languages and topics meet tempered
+    target shares of all tokens."""
+    docs = read(spark, data_dir, "documents").select(
+        "doc_id", "source", "lang", mixing.text_form().alias("topic"), mixing.tokens().alias("tokens"))
+    return mixing.sample_to_targets(docs)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality with a classifier learned from the
     labelled documents outside the held-out fold."""

@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
+from loadbay.llm.tables import stored
 from loadbay.llm.words import mix, slices, span_hashes, words
 
 MIN_SENTENCES = 2
@@ -112,8 +113,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     found = docs.select("doc_id", "text").mapInArrow(
         _hashed, f"doc_id {kind}, sentence int, hash bigint, check bigint")
     place = F.struct("doc_id", "sentence")
-    repeated = (found.groupBy("hash", "check").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-                .where("n > 1").select("hash", "check", "first"))
+    # stored, so that the join below reads both sides anew and a very common
+    # passage is split over several tasks
+    repeated = stored(found.groupBy("hash", "check").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+                      .where("n > 1").select("hash", "check", "first"), "repeated")
     again = (found.join(repeated, ["hash", "check"]).where(place != F.col("first"))
              .groupBy("doc_id").agg(F.sort_array(F.collect_list("sentence")).alias("repeated")))
     return (docs.select("doc_id", "text").join(again, "doc_id")
