@@ -91,5 +91,5 @@ def sample_to_targets(docs: DataFrame, targets: dict[str, DataFrame] | None = No
                         F.least(F.lit(1.0), ratio * F.lit(scale)).alias("probability"))
     same = [F.col(name).eqNullSafe(F.col(f"cell_{name}")) for name in DIMENSIONS]
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    return (docs.join(chance, same).drop(*[f"cell_{name}" for name in DIMENSIONS])
+    return (docs.drop("probability").join(chance, same).drop(*[f"cell_{name}" for name in DIMENSIONS])
             .where((draw < F.col("probability")) & (F.col("tokens") > 0)))
