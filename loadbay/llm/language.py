@@ -41,7 +41,8 @@ def codewords(languages: int) -> np.ndarray:
     four languages in two, random balanced splits beyond that."""
     if languages < 5:
         splits = range(1, 2 ** max(0, languages - 1))
-        return np.array([[1 if s >> k & 1 else -1 for s in splits] for k in range(languages)]).reshape(languages, -1)
+        return np.array([[1 if s >> k & 1 else -1 for s in splits] for k in range(languages)]
+                        ).reshape(languages, len(splits))
     bits = 7 * int(np.ceil(np.log2(languages)))
     order = np.random.default_rng(11)
     half = np.where(np.arange(languages) % 2 == 0, 1, -1)

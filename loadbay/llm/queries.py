@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from loadbay.llm import (
-    decontaminate, language, mixing, near_duplicates, near_vectors, pii, quality, repeated_spans,
+    decontaminate, language, language_model, mixing, near_duplicates, near_vectors, pii, quality, repeated_spans,
 )
 from loadbay.llm.tables import fold, read
 
@@ -66,6 +66,16 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.sample_to_targets(docs)
 
 
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a language model that has not seen the
+    held-out fold."""
+    docs = read(spark, data_dir, "documents")
+    model = language_model.train(docs.where(fold("doc_id") != 1))
+    return language_model.score(docs, model).select(
+        "doc_id", (fold("doc_id") == 1).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality with a classifier learned from the
     labelled documents outside the held-out fold."""

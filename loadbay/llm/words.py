@@ -58,8 +58,10 @@ def slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterat
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a ``large_string`` array and the bounds of its texts."""
+    if not len(texts):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    if not len(texts) or bounds[0] == bounds[-1]:
+    if bounds[0] == bounds[-1]:
         return np.zeros(0, np.uint8), bounds - bounds[0]
     data = np.frombuffer(texts.buffers()[2], np.uint8)[bounds[0]:bounds[-1]]
     return data, bounds - bounds[0]
