@@ -1,7 +1,8 @@
 """Substring deduplication over runs of consecutive sentences.
 
 From every sentence on, the shortest run of at least ``MIN_SENTENCES``
-sentences and ``MIN_WORDS`` words is hashed. Runs with the same words meet in
+sentences and ``MIN_WORDS`` words is hashed, and so is the shortest one that
+ends with the text. Runs with the same words meet in
 one global aggregate; all sentences of a run that is not the first of its kind
 go.
 """
@@ -26,8 +27,8 @@ SENTENCE_END = np.isin(np.arange(256), list(b".!?"))
 
 
 class Runs(NamedTuple):
-    """Sentences of a slice of texts (text index, index of the first word) and,
-    for each sentence that starts a run, the run's end and its 128-bit hash."""
+    """Sentences of a slice of texts (text index, index of the first word) and
+    runs of them in order: first sentence, end, and 128-bit hash."""
 
     doc: np.ndarray
     word: np.ndarray
@@ -55,6 +56,10 @@ def runs(texts: pa.Array) -> Runs:
     whole = final < len(begin)
     whole[whole] = doc[final[whole]] == doc[whole]
     first, final = first[whole], final[whole]
+    end = np.flatnonzero(np.r_[doc[1:] != doc[:-1], True])
+    tail = np.minimum(np.searchsorted(begin, stop[end] - MIN_WORDS, side="right") - 1, end - MIN_SENTENCES + 1)
+    whole = (tail >= 0) & (doc[tail] == doc[end])
+    first, final = np.unique(np.c_[np.r_[first, tail[whole]], np.r_[final, end[whole]]], axis=0).T
     return Runs(doc, begin, first, final + 1,
                 span_hashes(found.hash, begin[first], stop[final]),
                 span_hashes(mix(found.hash), begin[first], stop[final]))
@@ -66,21 +71,25 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = runs(texts)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(at + found.doc[found.first])),
-                 pa.array((found.first - np.searchsorted(found.doc, found.doc[found.first])).astype(np.int32)),
+                 pa.array(_rank(found.doc[found.first]).astype(np.int32)),
                  pa.array(found.hash.view(np.int64)), pa.array(found.check.view(np.int64))],
-                ["doc_id", "sentence", "hash", "check"])
+                ["doc_id", "run", "hash", "check"])
+
+
+def _rank(doc: np.ndarray) -> np.ndarray:
+    """Each run's place among the runs of its text."""
+    return np.arange(len(doc)) - np.searchsorted(doc, doc)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Remove the sentences of the runs that start at the ``repeated`` ones."""
+    """Remove the sentences of each text's ``repeated`` runs."""
     for batch in batches:
         for at, texts in slices(batch.column("text")):
             found, own = runs(texts), words(texts)  # lower case can be longer, so positions come from the text itself
             repeated = batch.column("repeated").slice(at, len(texts))
-            starts = (np.repeat(np.searchsorted(found.doc, np.arange(len(texts))), pc.list_value_length(repeated))
-                      + repeated.flatten().to_numpy())
-            ends = found.stop[np.searchsorted(found.first, starts)]
-            gone = _covered(starts, ends, len(found.doc))
+            run = (np.repeat(np.searchsorted(found.doc[found.first], np.arange(len(texts))), pc.list_value_length(repeated))
+                   + repeated.flatten().to_numpy())
+            gone = _covered(found.first[run], found.stop[run], len(found.doc))
             # a sentence reaches to the next one, or to the end of its text
             low = own.start[found.word]
             high = np.minimum(np.r_[low[1:], len(own.data)], own.bounds[found.doc + 1])
@@ -106,18 +115,19 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     The first of equal runs, by document id and position, stays; so of exact
     copies all but the first end up empty. Runs repeated within one document
-    count as well. Other documents, NULL and empty texts among them, do not
+    count as well; a passage may leave its last sentences behind where they hold
+    under ``MIN_WORDS`` words and the text goes on. Other documents, NULL and empty texts among them, do not
     appear: they stay as they are.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = docs.select("doc_id", "text").mapInArrow(
-        _hashed, f"doc_id {kind}, sentence int, hash bigint, check bigint")
-    place = F.struct("doc_id", "sentence")
+        _hashed, f"doc_id {kind}, run int, hash bigint, check bigint")
+    place = F.struct("doc_id", "run")
     # stored, so that the join below reads both sides anew and a very common
     # passage is split over several tasks
     repeated = stored(found.groupBy("hash", "check").agg(F.min(place).alias("first"), F.count("*").alias("n"))
                       .where("n > 1").select("hash", "check", "first"), "repeated")
     again = (found.join(repeated, ["hash", "check"]).where(place != F.col("first"))
-             .groupBy("doc_id").agg(F.sort_array(F.collect_list("sentence")).alias("repeated")))
+             .groupBy("doc_id").agg(F.sort_array(F.collect_list("run")).alias("repeated")))
     return (docs.select("doc_id", "text").join(again, "doc_id")
             .mapInArrow(_cut, f"doc_id {kind}, text string, removed_sentences int"))
