@@ -3,11 +3,10 @@ import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(__file__))
+HERE = os.path.dirname(os.path.abspath(__file__))
+sys.path[:0] = [HERE, os.path.dirname(HERE)]
 
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"].rstrip("/")
+from folders import data_root
 
 
 @pytest.fixture(scope="session")

@@ -16,7 +16,7 @@ TARGET_COLS = ["account_no", "batch_key", "policy_id", "status", "salary", "valu
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def loads(request, spark):
-    from conftest import data_root
+    from folders import data_root
     data_dir = f"{data_root()}/{request.param}"
     load = open_load(spark, data_dir, "test-load")
     load.run_through(LAST_RUN)

@@ -54,7 +54,7 @@ CASES = [
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_query_matches_sql(spark, dataset, query, sql):
-    from conftest import data_root
+    from folders import data_root
     data_dir = f"{data_root()}/{dataset}"
     cols, got = oracle.spark_rows(query(spark, data_dir))
     expected = oracle.sql_rows(oracle.duck(data_dir), sql, cols)

@@ -129,7 +129,7 @@ def python_file_report(lines):
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_landing_files_match_python(spark, dataset):
-    from conftest import data_root
+    from folders import data_root
     data_dir = f"{data_root()}/{dataset}"
     table = pq.read_table(f"{data_dir}/feed_lines.parquet").to_pylist()
     lines = [(r["file_name"], r["line_no"], r["text"]) for r in table]
@@ -144,7 +144,7 @@ def test_landing_files_match_python(spark, dataset):
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_accepted_rows_are_the_parsed_lines_that_pass(spark, dataset):
-    from conftest import data_root
+    from folders import data_root
     data_dir = f"{data_root()}/{dataset}"
     lines = feed_lines_of(spark, data_dir)
     _, checks = check_files(lines, landing_jobs.REQUIRED_HEADERS, landing_jobs.OPTIONAL_HEADERS)
