@@ -19,15 +19,18 @@ ROUTED_COLUMNS = ["file_name", "line_no", "run_no", "retry_count", "action", "ba
                   "status", "salary", "value_code", "account_number", "policy_id", "outcome"]
 
 
-def open_load(spark: SparkSession, data_dir: str, name: str = "accounts-load") -> DailyLoad:
+def open_load(spark: SparkSession, data_dir: str, name: str = "accounts-load",
+              apply: bool = True) -> DailyLoad:
+    """A load over a fresh state folder; ``apply=False`` for jobs that only
+    need the routed rows, not the accounts table."""
     return DailyLoad(spark, LoadTables.from_dir(spark, data_dir), new_state_dir(spark, name),
-                     first_run=FIRST_RUN)
+                     first_run=FIRST_RUN, apply=apply)
 
 
 def load_account_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run 6 of the daily load: every input row (pending rows carried in and
     the run's new feed rows) with its mapped fields, policy and outcome."""
-    load = open_load(spark, data_dir)
+    load = open_load(spark, data_dir, apply=False)
     load.run(FIRST_RUN)
     return load.rows(FIRST_RUN).select(*ROUTED_COLUMNS)
 
@@ -36,7 +39,7 @@ def split_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingest table of run 6: ready rows cut to entity fields and action.
     Pending rows are the run's staging snapshot; superseded rows are read
     with ``superseded_rows``."""
-    load = open_load(spark, data_dir)
+    load = open_load(spark, data_dir, apply=False)
     load.run(FIRST_RUN)
     return load.read(FIRST_RUN, "ingest", INGEST_SCHEMA).select(
         "action", "batch_key", "status", "salary", "value_code", "account_number", "policy_id")
@@ -49,7 +52,7 @@ def superseded_rows(load: DailyLoad, run: int) -> DataFrame:
 
 def distinct_ready_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct batch keys among run 6's ready rows (compared exactly)."""
-    load = open_load(spark, data_dir)
+    load = open_load(spark, data_dir, apply=False)
     load.run(FIRST_RUN)
     return load.rows(FIRST_RUN).where(F.col("outcome") == F.lit(READY)).select("batch_key").distinct()
 
@@ -57,7 +60,7 @@ def distinct_ready_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def drain_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run 6's input rows minus every row whose raw policy_no equals a ready
     row's: what would wait if the drain were keyed on the policy number."""
-    load = open_load(spark, data_dir)
+    load = open_load(spark, data_dir, apply=False)
     load.run(FIRST_RUN)
     rows = load.rows(FIRST_RUN)
     ready = rows.where(F.col("outcome") == F.lit(READY))
@@ -67,7 +70,7 @@ def drain_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retry_pending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs 6 to 17 in order; the rows still pending after run 17."""
-    load = open_load(spark, data_dir)
+    load = open_load(spark, data_dir, apply=False)
     load.run_through(LAST_RUN)
     return load.pending(LAST_RUN).select(
         "file_name", "line_no", "run_no", "action", "policy_no", "account_no", "batch_key",
@@ -76,7 +79,7 @@ def retry_pending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: rows carried in, delivered, ready, superseded and pending."""
-    load = open_load(spark, data_dir)
+    load = open_load(spark, data_dir, apply=False)
     load.run_through(LAST_RUN)
     rows = load.all_rows(LAST_RUN)
 
@@ -95,7 +98,7 @@ def pending_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backlog after run 17 by the first reason that keeps each row out:
     no account number, unknown policy number, ambiguous policy number, or a
     policy not yet created at run 17's schedule."""
-    load = open_load(spark, data_dir)
+    load = open_load(spark, data_dir, apply=False)
     load.run_through(LAST_RUN)
     pending = load.pending(LAST_RUN)
     at = load.scheduled_at(LAST_RUN)
@@ -114,7 +117,7 @@ def pending_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stuck_pending_rows(spark: SparkSession, data_dir: str, min_retries: int = 5) -> DataFrame:
     """Rows pending after run 17 that have waited ``min_retries`` runs or more."""
-    load = open_load(spark, data_dir)
+    load = open_load(spark, data_dir, apply=False)
     load.run_through(LAST_RUN)
     return (load.pending(LAST_RUN).where(F.col("retry_count") >= F.lit(min_retries))
             .select("file_name", "line_no", "run_no", "retry_count", "batch_key"))
@@ -122,7 +125,7 @@ def stuck_pending_rows(spark: SparkSession, data_dir: str, min_retries: int = 5)
 
 def resolved_after_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that became ready only after waiting at least one run."""
-    load = open_load(spark, data_dir)
+    load = open_load(spark, data_dir, apply=False)
     load.run_through(LAST_RUN)
     rows = load.all_rows(LAST_RUN)
     return (rows.where((F.col("outcome") == F.lit(READY)) & (F.col("retry_count") >= 1))
@@ -202,7 +205,7 @@ def superseded_rows_of_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run 6's superseded rows: not ready, but sharing the batch key of a
     ready row, so they leave staging without loading (the side output of
     the split that a data team reviews)."""
-    load = open_load(spark, data_dir)
+    load = open_load(spark, data_dir, apply=False)
     load.run(FIRST_RUN)
     return superseded_rows(load, FIRST_RUN).select(*ROUTED_COLUMNS[:-1])
 
@@ -210,6 +213,6 @@ def superseded_rows_of_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_rows_of_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run 6's ready rows whose action the target rejects (not INSERT,
     UPDATE or DELETE), as written beside the ingest table."""
-    load = open_load(spark, data_dir)
+    load = open_load(spark, data_dir, apply=False)
     load.run(FIRST_RUN)
     return rejected_rows(load, FIRST_RUN).select(*ROUTED_COLUMNS[:-1])

@@ -219,15 +219,26 @@ GROUP BY batch_key HAVING count(*) >= 2
 
 def salary_rounding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salaries whose text carries more than two decimals' precision, so
-    loading rounds them. The exact value is read with 20 decimals."""
+    loading rounds them. This is decided from the digits and the exponent of
+    the text, so any number of decimals counts."""
     feed = S.read(spark, data_dir, "account_feed")
     salary = parse_decimal("salary_text")
-    exact = decimal_text("salary_text").try_cast("decimal(38,20)")
-    audited = feed.select("file_name", "line_no", "salary_text", salary.alias("salary"),
-                          exact.alias("_exact"))
-    changed = audited.where(F.col("salary").isNotNull() &
-                            ~F.col("salary").eqNullSafe(F.col("_exact")))
-    return changed.drop("_exact").dropDuplicates(["file_name", "line_no"])
+    changed = feed.where(salary.isNotNull() & _more_decimals_than("salary_text", 2))
+    return (changed.select("file_name", "line_no", "salary_text", salary.alias("salary"))
+            .dropDuplicates(["file_name", "line_no"]))
+
+
+def _more_decimals_than(c: str, scale: int) -> Column:
+    """Whether a decimal numeral needs more than ``scale`` decimals: its last
+    digit that is not 0 stands further right, exponent included."""
+    parts = r"^[+-]?([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
+    whole, decimals, exponent = (F.regexp_extract(decimal_text(c), parts, k) for k in (1, 2, 3))
+    power = F.when(exponent == "", F.lit(0).cast("long")).otherwise(F.coalesce(
+        exponent.try_cast("long"), F.when(exponent.startswith("-"), F.lit(-10**15)).otherwise(F.lit(10**15))))
+    digits = F.concat(whole, decimals)
+    significant = F.regexp_replace(digits, "0+$", "")
+    needed = F.length(decimals) - (F.length(digits) - F.length(significant)) - power
+    return (significant != "") & (needed > scale)
 
 
 SALARY_ROUNDING_AUDIT_SQL = f"""

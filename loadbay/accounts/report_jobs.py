@@ -94,7 +94,7 @@ def salary_change_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     j = feed.join(accounts, "account_no")
     cur, new = F.col("current_salary"), F.col("new_salary")
     listed = j.where(cur.isNotNull() & new.isNotNull() & (cur > 0) &
-                     (F.abs(new - cur) > cur * F.lit(0.5)))
+                     (F.abs(new - cur) * F.lit(2) > cur))
     return (listed.select("file_name", "line_no", "account_no", "current_salary", "new_salary",
                           (new.cast("double") / cur.cast("double")).alias("ratio"))
             .dropDuplicates(["file_name", "line_no"]))

@@ -24,6 +24,7 @@ Parquet scans, so no lineage grows across runs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
@@ -106,15 +107,18 @@ def run_schedule(load_runs: DataFrame) -> dict[int, str]:
 
 class DailyLoad:
     def __init__(self, spark: SparkSession, tables: LoadTables, state_dir: str,
-                 first_run: int = 6, job: Job | None = None, stage_feed: bool = True):
+                 first_run: int = 6, job: Job | None = None, stage_feed: bool = True,
+                 apply: bool = True):
         """``stage_feed=False`` is for a feed already laid out by run (folders
         partitioned by ``run_no``, or files sorted by it so Parquet statistics
         skip other runs): runs then filter the feed directly instead of
-        writing it once partitioned by run."""
+        writing it once partitioned by run. With ``apply=False`` runs
+        only route their rows and leave the target table alone."""
         self.spark = spark
         self.tables = tables
         self.job = job or account_job()
         self.stage_feed = stage_feed
+        self.apply = apply
         self.first_run = first_run
         self.store = RunStore(spark, state_dir)
         self.schedule = run_schedule(tables.load_runs)
@@ -208,14 +212,19 @@ class DailyLoad:
         written("ingest")
         store.write(ready.where(~is_known_action("action")).drop("outcome"), run, attempt, "rejected")
         written("rejected")
-        previous = self.target(run - 1)
+        if self.apply:
+            self._apply_run(run, attempt, ready, written)
+        store.commit(run, attempt)
+        self._finished[run] = attempt
+
+    def _apply_run(self, run: int, attempt: str, ready: DataFrame, written: Callable[[str], None]) -> None:
+        """Write the run's change log and the new target table."""
+        store, previous = self.store, self.target(run - 1)
         store.write(self._change_log(self._winning_changes(ready), previous), run, attempt, "changes")
         changes = self.spark.read.schema(CHANGE_LOG_SCHEMA).parquet(store.path(run, attempt, "changes"))
         written("changes")
         store.write(self._apply(previous, changes, self.scheduled_at(run)), run, attempt, "target")
         written("target")
-        store.commit(run, attempt)
-        self._finished[run] = attempt
 
     def run_through(self, last: int) -> None:
         """Run every unfinished run up to ``last`` in order, resuming after
@@ -268,8 +277,11 @@ class DailyLoad:
 
     @staticmethod
     def _change_log(changes: DataFrame, previous: DataFrame) -> DataFrame:
-        """The winning changes with the account's current version (if any)."""
-        cur = previous.select("account_no", F.lit(True).alias("had_account"),
+        """The winning changes with the account's current version (if any). The
+        large target is first cut to the changed accounts, for which it need
+        not be shuffled when the changes are few."""
+        cur = previous.join(changes.select("account_no"), "account_no", "left_semi").select(
+            "account_no", F.lit(True).alias("had_account"),
                               *[F.col(c).alias(f"before_{c}") for c in VERSION_FIELDS])
         j = changes.join(cur, on="account_no", how="left")
         return j.select(*CHANGES_SCHEMA.fieldNames(),

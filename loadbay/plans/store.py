@@ -47,7 +47,9 @@ class RunStore:
         try:
             rows = (self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/commits")
                     .select("run", "attempt").collect())
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return {}
         return {int(r["run"]): r["attempt"] for r in rows}
 

@@ -6,8 +6,8 @@
   48-hour watermark over earlier runs, kept exactly: a row is late if its
   time is before (largest time of earlier runs) - 48 h. Open windows are
   kept as state and emitted once the watermark passes their end.
-* ``apply_feed_batches``: the daily load driven by the stream; each run in
-  a batch is one ``DailyLoad`` run, whose snapshots are the state.
+* ``ArrivingRuns``: the daily load driven by the stream; a run's rows may
+  arrive in any number of batches.
 
 The stateful sinks use ``foreachBatch`` and commit per batch to a run store
 keyed by the batch id, so a batch replayed after a restart is skipped
@@ -67,6 +67,11 @@ def _ts(text: str | None) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+# The full hour of ``changed_at``, which has no time zone: truncating functions
+# would go through the session's zone and shift hours at a change to summer time.
+FULL_HOUR = "changed_at - make_dt_interval(0, 0, minute(changed_at), extract(SECOND FROM changed_at))"
+
+
 class HourlyChangeCounts:
     """Counts of changes per hour of ``changed_at`` and normalised action.
 
@@ -101,8 +106,7 @@ class HourlyChangeCounts:
             counted = rows.where(F.col("changed_at").isNotNull())
             if max_seen is not None:
                 counted = counted.where(F.col("changed_at") >= _ts(max_seen) - self.lateness)
-            agg = (counted.groupBy(F.date_trunc("hour", "changed_at").cast("timestamp_ntz")
-                                   .alias("window_start"), norm_upper("action").alias("action"))
+            agg = (counted.groupBy(F.expr(FULL_HOUR).alias("window_start"), norm_upper("action").alias("action"))
                    .agg(F.count(F.lit(1)).alias("changes")))
             open_ = (open_.unionByName(agg).groupBy("window_start", "action")
                      .agg(F.sum("changes").cast("bigint").alias("changes")))
@@ -141,23 +145,53 @@ def start_hourly_counts(stream: DataFrame, counter: HourlyChangeCounts, checkpoi
     return writer.start()
 
 
-def apply_feed_batches(load: DailyLoad):
-    """A ``foreachBatch`` function running each delivered run of a batch as
-    one load run, in run order; runs already finished are skipped, so a
-    replayed batch after a restart changes nothing."""
-    load.policy_windows()
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        for run in _runs_in(batch):
-            if run not in load.finished():
-                load.run(run, delivered=batch)
+class ArrivingRuns:
+    """The daily load fed by a stream, whose micro-batches need not match runs.
 
-    return process
+    Every batch's rows are kept by batch and run. A run is loaded once its
+    delivery is complete: when rows of a later run arrive, or when the caller
+    says so with :meth:`load_through`. Runs without rows are loaded like any
+    other. Rows that arrive after their run was loaded go into the next one.
+    A repeated batch writes the same rows again, and finished runs are skipped.
+    """
 
+    def __init__(self, load: DailyLoad):
+        self.load = load
+        self.root = f"{load.store.root}/arrivals"
+        load.policy_windows()
 
-def start_feed_load(stream: DataFrame, load: DailyLoad, checkpoint: str,
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        (batch.select(*FEED_SCHEMA.fieldNames()).write.mode("overwrite").partitionBy("run_no")
+         .parquet(f"{self.root}/rows/batch={batch_id}"))
+        newest = batch.agg(F.max("run_no")).first()[0]
+        if newest is not None:
+            self.load_through(newest - 1)
+
+    def load_through(self, last: int) -> None:
+        """Load every run up to ``last`` that is not finished, in order."""
+        spark, finished = self.load.spark, self.load.finished()
+        todo = [run for run in range(self.load.first_run, last + 1) if run not in finished]
+        if not todo:
+            return
+        kinds = StructType([*FEED_SCHEMA.fields, StructField("batch", LongType())])
+        spark.createDataFrame([], FEED_SCHEMA).write.mode("overwrite").partitionBy("run_no").parquet(
+            f"{self.root}/rows/batch=-1")  # so that there is a folder before the first batch
+        rows = spark.read.schema(kinds).option("basePath", f"{self.root}/rows").parquet(f"{self.root}/rows")
+        newest = rows.agg(F.coalesce(F.max("batch"), F.lit(-1)).cast("long").alias("batch")).first()["batch"]
+        for run in todo:
+            taken = -1
+            if run > self.load.first_run:
+                taken = spark.read.schema("batch long").json(f"{self.root}/taken/run={run - 1}").first()["batch"]
+            late = (F.col("run_no") < run) & (F.col("batch") > taken)
+            delivered = (rows.where((F.col("run_no") == run) | late).withColumn("run_no", F.lit(run))
+                         .select(*FEED_SCHEMA.fieldNames()))
+            spark.range(1).select(F.lit(newest).alias("batch")).write.mode("overwrite").json(f"{self.root}/taken/run={run}")
+            self.load.run(run, delivered=delivered)
+
+
+def start_feed_load(stream: DataFrame, runs: ArrivingRuns, checkpoint: str,
                     available_now: bool = True) -> StreamingQuery:
-    writer = (stream.writeStream.foreachBatch(apply_feed_batches(load))
+    writer = (stream.writeStream.foreachBatch(runs.process)
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -10,20 +10,21 @@ from loadbay.accounts import schema as S
 from loadbay.plans.daily_load import DailyLoad, LoadTables
 from loadbay.session import new_state_dir
 
-# made-up sample rows for the test: a five-line feed in the shape senders deliver
+# made-up feed lines for the test: a half cent, a missing account number, an
+# unknown label, a deletion and an unknown policy
 FEED = [
-    ("test.csv", 2, 6, "INSERT", "POLICENR123", "ACTIVE", "Test1", "123,45", "21"),
-    ("test.csv", 3, 6, "INSERT", "POLICENR456", "INACTIVE", "Test2", "456,789", None),
-    ("test.csv", 4, 6, "UPDATE", "POLICENR123", "ACTIVE", "Test1", "123,456", "23"),
-    ("test.csv", 5, 6, "DELETE", "POLICENR456", "INACTIVE", "Test2", "456,789", "24"),
-    ("test.csv", 6, 6, "DELETE", "POLICENRXXX", "INACTIVE", "Test2", "456,789", "24"),
+    ("day.csv", 2, 6, "INSERT", "PX-1", "Open", "Low", "1000,5", "7"),
+    ("day.csv", 3, 6, "UPDATE", "PX-2", "Closed", "High", "99,995", None),
+    ("day.csv", 4, 6, " update", "PX-1", "Open", "low", "-0,125", "8"),
+    ("day.csv", 5, 6, "DELETE", "PX-2", "Closed", "High", "12", "30"),
+    ("day.csv", 6, 6, "INSERT", "PX-9", "Open", "Low", "5", "31"),
 ]
 EXPECTED = {
-    2: ("POLICENR12321", Decimal("123.45"), 123, 21, "K123", "ready"),
-    3: ("POLICENR456", Decimal("456.79"), 456, None, "K456", "pending"),
-    4: ("POLICENR12323", Decimal("123.46"), 123, 23, "K123", "ready"),
-    5: ("POLICENR45624", Decimal("456.79"), 456, 24, "K456", "ready"),
-    6: ("POLICENRXXX24", Decimal("456.79"), 456, 24, None, "pending"),
+    2: ("PX-17", Decimal("1000.50"), 10, 7, "K1", "ready"),
+    3: ("PX-2", Decimal("100.00"), 20, None, "K2", "pending"),
+    4: ("PX-18", Decimal("-0.13"), None, 8, "K1", "ready"),
+    5: ("PX-230", Decimal("12.00"), 20, 30, "K2", "ready"),
+    6: ("PX-931", Decimal("5.00"), 10, 31, None, "pending"),
 }
 
 
@@ -35,12 +36,12 @@ def sample_load(spark):
         feed=feed,
         staged=spark.createDataFrame([], S.STAGED_SCHEMA),
         option_labels=spark.createDataFrame(
-            [("value_tier", "Test1", 123), ("value_tier", "Test2", 456)], S.OPTION_LABELS_SCHEMA),
+            [("value_tier", "Low", 10), ("value_tier", "High", 20)], S.OPTION_LABELS_SCHEMA),
         policies=spark.createDataFrame(
-            [("K123", "POLICENR123", None, "P", "Active", at, None),
-             ("K456", "POLICENR456", None, "P", "Active", at, None)], S.POLICIES_SCHEMA),
+            [("K1", "PX-1", None, "P", "Active", at, None),
+             ("K2", "PX-2", None, "P", "Active", at, None)], S.POLICIES_SCHEMA),
         accounts=spark.createDataFrame(
-            [(24, "old", "K456", "x", Decimal("1.00"), 1, at), (99, "keep", None, "y", None, None, at)],
+            [(30, "old", "K2", "x", Decimal("1.00"), 1, at), (99, "keep", None, "y", None, None, at)],
             S.ACCOUNTS_SCHEMA),
         load_runs=spark.createDataFrame(
             [(6, 1, datetime(2026, 2, 28, 2), datetime(2026, 2, 28, 2), None, "finished")],
@@ -59,9 +60,8 @@ def test_golden_rows(sample_load):
 
 def test_golden_target(sample_load):
     got = {r["account_no"]: (r["batch_key"], r["salary"]) for r in sample_load.target(6).collect()}
-    # 21 and 23 are inserted / upserted, 24 is deleted, 99 is untouched
-    assert got == {21: ("POLICENR12321", Decimal("123.45")), 23: ("POLICENR12323", Decimal("123.46")),
-                   99: ("keep", None)}
+    # 7 is inserted, 8 upserted, 30 deleted and 99 untouched
+    assert got == {7: ("PX-17", Decimal("1000.50")), 8: ("PX-18", Decimal("-0.13")), 99: ("keep", None)}
 
 
 def test_mapping_ignores_ansi_mode_and_partitioning(spark, sf001):
@@ -121,4 +121,4 @@ def test_job_converters_run_in_the_load(spark):
         "status": lambda df, target: df.withColumn(target, F.lower(F.col("status")))})
     load = DailyLoad(spark, tables, new_state_dir(spark, "converter"), first_run=6, job=job)
     load.run(6)
-    assert [r["status"] for r in load.rows(6).collect()] == ["active"]
+    assert [r["status"] for r in load.rows(6).collect()] == ["open"]
