@@ -14,7 +14,7 @@ from loadbay.accounts.job import (
 )
 from loadbay.functions import concat_key, copy_text, parse_decimal, parse_int32
 from loadbay.operators.lookups import lookup_join
-from loadbay.operators.mapping import apply_converter, project_entity as _project
+from loadbay.operators.mapping import apply_converter, project_entity as _project, join_option_set
 from loadbay.operators.routing import filter_valid as _filter_valid, validate_required as _validate
 from loadbay.plans.daily_load import run_schedule
 from loadbay.plans.store import RunStore
@@ -132,6 +132,20 @@ LEFT JOIN option_labels o ON o.set_name = 'account_status'
 """
 
 
+def account_status_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the CRM's status code by a converter that matches labels exactly."""
+    labels = S.read(spark, data_dir, "option_labels")
+    feed = S.read(spark, data_dir, "account_feed").select("file_name", "line_no", "status")
+    return apply_converter(feed, "status_code", lambda rows, target: join_option_set(
+        rows, labels, "status", target, "account_status"))
+
+
+ACCOUNT_STATUS_CODES_SQL = """
+SELECT f.file_name, f.line_no, f.status, o.code AS status_code
+FROM account_feed f LEFT JOIN option_labels o ON o.set_name = 'account_status' AND o.label = f.status
+"""
+
+
 def map_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed with its raw columns and the four mapped fields."""
     return _map_feed(S.read(spark, data_dir, "account_feed"), S.read(spark, data_dir, "option_labels"))

@@ -14,6 +14,7 @@ CASES = [
     (fj.build_batch_key, fj.BUILD_BATCH_KEY_SQL),
     (fj.build_batch_key_separated, fj.BUILD_BATCH_KEY_SEPARATED_SQL),
     (fj.apply_custom_converter, fj.APPLY_CUSTOM_CONVERTER_SQL),
+    (fj.account_status_codes, fj.ACCOUNT_STATUS_CODES_SQL),
     (fj.map_feed, fj.MAP_FEED_SQL),
     (fj.project_entity, fj.PROJECT_ENTITY_SQL),
     (fj.validate_required, fj.VALIDATE_REQUIRED_SQL),
