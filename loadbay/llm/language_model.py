@@ -6,12 +6,12 @@ What a context's discounts free goes to the words that never followed it, in
 proportion to their single probabilities, with a weight that makes the
 probabilities after every context add up to exactly 1.
 
-The word table holds every word of the corpus and is joined; it and the pair
-table are Parquet, partitioned by a part of their key. In pairs, words that
-make up less than ``COMMON`` of all tokens are one class, whose probability
-they share in proportion to their own; pairs below ``COMMON_PAIR`` are left to
-backing off. Shares, unlike counts, bound what is sent to every task at any
-size of the corpus: at most ``1 / share`` entries.
+Every word and every pair of the corpus is in a table: Parquet, partitioned by
+a part of its key. In pairs, words that make up less than ``COMMON`` of all
+tokens are one class, whose probability they share in proportion to their own.
+Tasks hold the words and pairs from a share of ``FREQUENT`` and
+``FREQUENT_PAIR`` on, at most ``1 / share`` entries at any size of the corpus;
+all others are joined from the tables, with the same result.
 """
 
 from __future__ import annotations
@@ -28,9 +28,9 @@ from loadbay.llm.tables import stored
 from loadbay.llm.words import slices, words
 
 COMMON = 1e-5
-COMMON_PAIR = 1e-7
-#: Words from this share on are looked up in the tasks, rarer ones are joined.
+#: Words and pairs from these shares on are looked up in the tasks, rarer ones are joined.
 FREQUENT = 1e-6
+FREQUENT_PAIR = 1e-7
 #: Counts above this are trusted as they are.
 TRUSTED = 5
 PARTS = 16
@@ -39,12 +39,15 @@ END = np.uint64(0x2545F4914F6CDD1D)  # stands for the end of a text
 
 
 class Model(NamedTuple):
-    """``word_table`` has ``word``, ``n`` and ``log_p`` of every word. The rest
+    """``word_table`` has ``word``, ``n`` and ``log_p`` of every word,
+    ``pair_table`` has ``key``, ``n`` and ``log_p`` of every pair. The rest
     serves the tasks: frequent words (sorted), their counts and classes;
-    log probabilities of single classes; kept pairs (sorted) with their log
-    probabilities; and each context's log backoff weight."""
+    log probabilities of single classes; frequent pairs (sorted) with their log
+    probabilities, and the count from which a pair is frequent; and each
+    context's log backoff weight."""
 
     word_table: DataFrame
+    pair_table: DataFrame
     tokens: int
     distinct: int
     log_unknown: float
@@ -55,6 +58,7 @@ class Model(NamedTuple):
     log_class: np.ndarray
     pair: np.ndarray
     log_pair: np.ndarray
+    pair_count: float
     log_backoff: np.ndarray
 
 
@@ -100,7 +104,7 @@ def _discounted(n: Column, factors: np.ndarray) -> Column:
     return n * F.coalesce(F.get(F.array(*map(F.lit, factors.tolist())), n.cast("int")), F.lit(1.0))
 
 
-def train(docs: DataFrame) -> Model:
+def train(docs: DataFrame, frequent_pair: float = FREQUENT_PAIR) -> Model:
     """Count all of ``docs``; a NULL text is empty and still has its end."""
 
     def counted(keys):
@@ -136,35 +140,59 @@ def train(docs: DataFrame) -> Model:
         return pair_keys(classes_of(lookup(frequent, word), word_class, rare), doc, frequent, word_class, classes)
 
     pairs = stored(counted(pairs_of).select("key", "n", part), "pairs", ["part"])
-    factors = discounts(_times_seen(pairs))
-    context = F.floor(F.col("key") / classes).cast("int")
-    after = np.zeros(classes)
-    for row in pairs.groupBy(context.alias("context")).agg(F.sum("n").alias("n")).toLocalIterator():
-        after[row["context"]] = row["n"]
-    kept = pairs.where(F.col("n") >= COMMON_PAIR * total).select(
-        "key", _discounted(F.col("n"), factors).alias("n")).toArrow()
-    pair, n = kept.column("key").to_numpy(), kept.column("n").to_numpy()
+    factors = np.append(discounts(_times_seen(pairs)), 1.0)
+    after, scale, log_backoff = _contexts(pairs, factors, single)
+    log_class = np.log10(single)
+
+    def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key, n = batch.column("key").to_numpy(), batch.column("n").to_numpy()
+            context = key // classes
+            log_p = np.log10(_discounted_counts(n, factors) / after[context] * scale[context])
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("n"), pa.array(log_p)], ["key", "n", "log_p"])
+
+    pair_table = pairs.select("key", "n").mapInArrow(weighed, "key long, n long, log_p double")
+    kept = pairs.where(F.col("n") >= frequent_pair * total).select("key", "n").mapInArrow(
+        weighed, "key long, n long, log_p double").toArrow()
+    pair = kept.column("key").to_numpy()
     order = np.argsort(pair)
-    pair, n = pair[order], n[order]
-    log_pair, log_backoff = normalised(pair, n, after, single)
-    return Model(table, total, distinct, log_unknown, frequent, count, log_word, word_class,
-                 np.log10(single), pair, log_pair, log_backoff)
-
-
-def normalised(pair: np.ndarray, n: np.ndarray, after: np.ndarray, single: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log probabilities of pairs and log backoff weights of contexts, such
-    that every context's probabilities add up to 1. A context whose counts
-    free nothing gives up half a count if some class never followed it."""
-    context, successor = np.divmod(pair, len(after))
-    share = n / after[context]
-    held = np.bincount(context, share, minlength=len(after))
-    lower = np.bincount(context, single[successor], minlength=len(after))
-    full = np.bincount(context, minlength=len(after)) == len(after)
+    return Model(table, pair_table, total, distinct, log_unknown, frequent, count, log_word, word_class, log_class,
+                 pair[order], kept.column("log_p").to_numpy()[order], frequent_pair * total, log_backoff)
+
+
+def _discounted_counts(n: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    return n * factors[np.minimum(n, len(factors) - 1)]
+
+
+def _contexts(pairs: DataFrame, factors: np.ndarray, single: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per context how often it occurs, a scale for its pairs' probabilities
+    and its log backoff weight, such that all probabilities after it add up to
+    1. A context whose counts free nothing gives up half a count if some class
+    never followed it."""
+    names = ["n", "held", "lower", "followers"]
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(names), len(single)))
+        for batch in batches:
+            n = batch.column("n").to_numpy()
+            context, successor = np.divmod(batch.column("key").to_numpy(), len(single))
+            for row, value in zip(total, (n, _discounted_counts(n, factors), single[successor], np.ones(len(n)))):
+                row += np.bincount(context, value, minlength=len(single))
+        seen = np.flatnonzero(total[0])
+        yield pa.RecordBatch.from_arrays([pa.array(seen), *map(pa.array, total[:, seen])], ["context", *names])
+
+    sums = (pairs.select("key", "n").mapInArrow(summed, "context long, n double, held double, lower double, followers double")
+            .groupBy("context").agg(*[F.sum(name).alias(name) for name in names]).toArrow())
+    after, held, lower, followers = np.zeros((len(names), len(single)))
+    for values, name in zip((after, held, lower, followers), names):
+        values[sums.column("context").to_numpy()] = sums.column(name).to_numpy()
+    after = np.maximum(after, 1)
+    held /= after
+    full = followers == len(single)
     most = np.where(full, 1.0, 1 - 0.5 / (after + 0.5))
     scale = np.where(full | (held > most), most / np.maximum(held, 1e-300), 1.0)
-    free = 1 - held * scale
-    backoff = np.where(full, 1.0, free / np.maximum(1 - lower, 1e-12))
-    return np.log10(share * scale[context]), np.log10(backoff)
+    backoff = np.where(full, 1.0, (1 - held * scale) / np.maximum(1 - lower, 1e-12))
+    return after, scale, np.log10(backoff)
 
 
 def classes_of(at: np.ndarray, word_class: np.ndarray, rare: int) -> np.ndarray:
@@ -191,7 +219,8 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     rare = len(model.log_class) - 1
     base = float(np.log10(model.tokens + 0.5 * (model.distinct + 1)))
-    local = model._replace(word_table=None)
+    local = model._replace(word_table=None, pair_table=None)
+    sums = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = local
@@ -208,28 +237,56 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                 here = at >= 0
                 inner = here & (token_class == rare)
                 log_p[inner] += m.log_word[at[inner]] - m.log_class[rare]
-                total = np.bincount(doc, minlength=len(texts))
                 plain = np.bincount(doc[here], np.log10(m.count[at[here]] + 0.5) - base, minlength=len(texts))
-                # words to look up in the table; each text also has a row of its sums, which looks up nothing
-                rest, times = np.unique(np.stack([doc[~here].astype(np.uint64), word[~here]]), axis=1, return_counts=True)
-                owner = np.r_[np.arange(len(texts)), rest[0].astype(np.int64)]
-                empty = np.zeros(len(times))
+                own = pa.StructArray.from_arrays(
+                    [pa.array(np.bincount(doc, minlength=len(texts))), pa.array(np.bincount(doc[here], minlength=len(texts))),
+                     pa.array(plain.astype(float)),  # without any frequent word numpy counts in integers
+                     pa.array(np.bincount(doc, log_p, minlength=len(texts)))], fields=list(sums))
+                # each text has a row of its sums, then one for every rare word and rare pair to look up
+                words_of, rare_words, word_times = _distinct(doc[~here], word[~here])
+                pairs_of, rare_pairs, pair_times = _distinct(doc[known < 0], pair[known < 0].view(np.uint64))
+                none = np.zeros(len(texts), np.int64)
+                owner = np.r_[np.arange(len(texts)), words_of, pairs_of]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(first + owner)),
-                     pa.array(np.r_[word[np.cumsum(total) - total], rest[1]].view(np.int64)),
-                     pa.array(np.r_[np.zeros(len(texts), np.int64), times]),
-                     pa.array(np.r_[total, empty.astype(np.int64)]),
-                     pa.array(np.r_[np.bincount(doc[here], minlength=len(texts)), empty.astype(np.int64)]),
-                     pa.array(np.r_[plain, empty]),
-                     pa.array(np.r_[np.bincount(doc, log_p, minlength=len(texts)), empty])],
-                    ["doc_id", "word", "times", "n_tokens", "n_known", "base_score", "score"])
+                     pa.array(np.arange(len(owner)) >= len(texts) + len(rare_words)),
+                     pa.array(np.r_[word[np.searchsorted(doc, np.arange(len(texts)))], rare_words, rare_pairs].view(np.int64)),
+                     pa.array(np.r_[none, word_times, pair_times].astype(np.int32)),
+                     pa.concat_arrays([own, pa.nulls(len(owner) - len(texts), sums)])],
+                    ["doc_id", "is_pair", "key", "times", "own"])
+
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What a pair's own probability adds to that of backing off."""
+        for batch in batches:
+            context, successor = np.divmod(batch.column("key").to_numpy(), rare + 1)
+            gain = batch.column("log_p").to_numpy() - local.log_backoff[context] - local.log_class[successor]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(gain)], ["key", "gain"])
 
     rows = docs.select("doc_id", "text").mapInArrow(
-        scored, f"doc_id {kind}, word long, times long, n_tokens long, n_known long, base_score double, score double")
-    n = F.coalesce("n", F.lit(0))
-    log_word = F.coalesce("log_p", F.lit(model.log_unknown)) - F.lit(float(model.log_class[rare]))
-    return (rows.join(model.word_table, "word", "left").groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(n > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base_score") + F.col("times") * (F.log10(n + 0.5) - F.lit(base))).alias("base_score"),
-        F.sum(F.col("score") + F.col("times") * log_word).alias("score")))
+        scored, f"doc_id {kind}, is_pair boolean, key long, times int,"
+                " own struct<n_tokens: long, n_known: long, base_score: double, score: double>")
+    log_rare = F.lit(float(model.log_class[rare]))
+    rare_pairs = model.pair_table.where(F.col("n") < model.pair_count).select("key", "log_p").mapInArrow(
+        gains, "key long, gain double")
+    table = model.word_table.select(F.lit(False).alias("is_pair"), F.col("word").alias("key"), "n",
+                                    (F.col("log_p") - log_rare).alias("gain")).unionByName(
+        rare_pairs.select(F.lit(True).alias("is_pair"), "key", F.lit(0).cast("long").alias("n"), "gain"))
+    of_word, n = ~F.col("is_pair"), F.coalesce("n", F.lit(0))
+    absent = F.when(of_word, F.lit(model.log_unknown) - log_rare).otherwise(0.0)
+
+    def total(name: str, looked_up: Column) -> Column:
+        return F.sum(F.coalesce(F.col("own")[name], looked_up)).alias(name)
+
+    return rows.join(table, ["is_pair", "key"], "left").groupBy("doc_id").agg(
+        total("n_tokens", F.lit(0)),
+        total("n_known", F.when(of_word & (n > 0), F.col("times")).otherwise(0)),
+        total("base_score", F.when(of_word, F.col("times") * (F.log10(n + 0.5) - F.lit(base))).otherwise(0.0)),
+        total("score", F.col("times") * F.coalesce("gain", absent)))
+
+
+def _distinct(doc: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct keys: text index, key and how often it occurs."""
+    order = np.lexsort((key, doc))
+    doc, key = doc[order], key[order]
+    new = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (key[1:] != key[:-1])][:len(doc)])
+    return doc[new], key[new], np.diff(np.r_[new, len(doc)])

@@ -193,7 +193,7 @@ def test_quality_of_unseen_texts(spark):
 
 def test_language_model_is_a_distribution(spark):
     docs = documents(spark, [prose(i, 200, 60) for i in range(30)] + ODD)
-    model = language_model.train(docs)
+    model = language_model.train(docs, frequent_pair=0.0)
     context, successor = np.divmod(model.pair, len(model.log_class))
     for h in range(len(model.log_class)):
         p = 10 ** (model.log_backoff[h] + model.log_class)
@@ -203,6 +203,10 @@ def test_language_model_is_a_distribution(spark):
     assert total == pytest.approx(1, abs=1e-9)
     got = rows_by_id(language_model.score(docs, model))
     assert len(got) == 36 and got[30]["n_tokens"] == got[31]["n_tokens"] == 1
+    # pairs joined from the table count as much as those held in the tasks
+    joined = rows_by_id(language_model.score(docs, language_model.train(docs, frequent_pair=1.0)))
+    for i, row in got.items():
+        assert joined[i]["n_known"] == row["n_known"] and joined[i]["score"] == pytest.approx(row["score"], abs=1e-6)
     new = rows_by_id(language_model.score(documents(spark, ["never seen", None]), language_model.train(docs.limit(0))))
     assert new[0]["n_tokens"] == 3 and new[0]["n_known"] == 0
 
