@@ -24,6 +24,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
+#: Share of registers in which texts of the wanted similarity agree but for one pair in 10,000.
+PLAUSIBLE = 0.65
+BLOCK_TEXTS = 2000
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -75,8 +78,11 @@ def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands = span_hashes(signature, start, start + ROWS).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").slice(at, len(texts)), batch.column("content").slice(at, len(texts)),
-                 pa.ListArray.from_arrays(np.arange(0, len(bands) + 1, BANDS, dtype=np.int32), bands)],
-                ["doc_id", "content", "bands"])
+                 pa.ListArray.from_arrays(np.arange(0, len(bands) + 1, BANDS, dtype=np.int32), bands),
+                 pa.Array.from_buffers(pa.binary(), len(texts), [
+                     None, pa.py_buffer(np.arange(0, len(signature) + 1, REGISTERS, dtype=np.int32)),
+                     pa.py_buffer(signature.astype(np.uint8))])],
+                ["doc_id", "content", "bands", "marks"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,6 +101,43 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
+def _plausible(table: pa.Table) -> pa.Table:
+    """Pairs of different classes whose registers agree well enough, between
+    the blocks ``i`` and ``j`` of a bucket."""
+    ids, classes, block = (table.column(name).to_numpy() for name in ("id", "class", "block"))
+    marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(-1, REGISTERS)
+    i, j = table.column("i")[0].as_py(), table.column("j")[0].as_py()
+    others = np.flatnonzero(block == j)
+    other_marks, a, b = marks[others], [], []
+    for x in np.flatnonzero(block == i):
+        near = np.count_nonzero(other_marks == marks[x], axis=1) >= PLAUSIBLE * REGISTERS
+        y = ids[others[near & (classes[others] != classes[x])]]
+        a += np.minimum(y, ids[x]).tolist()
+        b += np.maximum(y, ids[x]).tolist()
+    return pa.table({"a": pa.array(a, table.schema.field("id").type), "b": pa.array(b, table.schema.field("id").type)})
+
+
+def _remaining_pairs(members: DataFrame, texts: DataFrame, found: DataFrame, kind: str) -> DataFrame:
+    """Pairs still to compare: texts that share a bucket but no class.
+
+    ``members`` are a bucket's texts without its first and last one. Most
+    buckets hold one class and need nothing; the others are compared in blocks
+    of bounded size, by their registers.
+    """
+    members = stored(members.join(found.toDF("id", "component"), "id", "left").select(
+        "band", "key", "id", F.coalesce("component", "id").alias("class")), "members")
+    mixed = (members.groupBy("band", "key").agg(F.min("class").alias("low"), F.max("class").alias("high"),
+                                                F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
+             .where("low <> high").select("band", "key", "blocks"))
+    own, other = F.col("block"), F.col("other")
+    return (members.join(mixed, ["band", "key"]).join(texts.select("id", "marks"), "id")
+            .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+            .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+            .select("band", "key", "id", "class", "marks", "block",
+                    F.least(own, other).alias("i"), F.greatest(own, other).alias("j"))
+            .groupBy("band", "key", "i", "j").applyInArrow(_plausible, f"a {kind}, b {kind}").distinct())
+
+
 def duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``class_id`` and ``kept`` of every document.
 
@@ -104,28 +147,40 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     of their own.
 
     Copies are folded into one text first. In each band's bucket every text is
-    compared with the bucket's first and last text only, so a bucket of many
-    near copies gives a number of pairs in proportion to its size; the other
-    bands bring other neighbours together.
+    compared with the bucket's first and last text, so a bucket of many near
+    copies gives a number of pairs in proportion to its size. Texts of a bucket
+    that are in different classes after that are compared with each other.
     """
     content = F.when(F.regexp_like("text", F.lit(r"\S")), F.md5(F.lower("text").cast("binary")))
     kind = docs.schema["doc_id"].dataType.simpleString()
     banded = stored(docs.select("doc_id", "text", content.alias("content")).where("content is not null")
-                    .mapInArrow(_banded, f"doc_id {kind}, content string, bands array<bigint>"), "bands")
-    texts = banded.groupBy("content").agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands"))
+                    .mapInArrow(_banded, f"doc_id {kind}, content string, bands array<bigint>, marks binary"), "bands")
+    texts = banded.groupBy("content").agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands"),
+                                          F.any_value("marks").alias("marks"))
     texts = stored(texts, "texts")
 
     member = texts.select("id", F.posexplode("bands").alias("band", "key"))
-    bucket = (member.groupBy("band", "key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-              .where("low <> high"))
-    pairs = (member.join(bucket, ["band", "key"])
-             .select("id", F.explode(F.array("low", "high")).alias("other")).where("id <> other")
+    bucket = stored(member.groupBy("band", "key").agg(F.min("id").alias("low"), F.max("id").alias("high"),
+                                                      F.count("*").alias("size")).where("low <> high"), "buckets")
+    shared = member.join(bucket, ["band", "key"])
+    pairs = (shared.select("id", F.explode(F.array("low", "high")).alias("other")).where("id <> other")
              .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
     text = docs.select("doc_id", "text")
-    links = (pairs.join(text.toDF("a", "text_a"), "a").join(text.toDF("b", "text_b"), "b")
-             .mapInArrow(_similar, f"a {kind}, b {kind}"))
 
-    linked = components(links).withColumnRenamed("component", "class_id")
+    def similar(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(text.toDF("a", "text_a"), "a").join(text.toDF("b", "text_b"), "b")
+                .mapInArrow(_similar, f"a {kind}, b {kind}"))
+
+    found = stored(components(similar(pairs)), "classes")
+    inner = shared.where("size > 3 and id <> low and id <> high").select("band", "key", "id")
+    further = similar(_remaining_pairs(inner, texts, found, kind))
+    # links between classes, each named by its smallest id
+    for end in ("a", "b"):
+        further = (further.join(found.toDF(end, "class"), end, "left")
+                   .withColumn(end, F.coalesce("class", end)).drop("class"))
+    joined = components(further).toDF("component", "joined")
+    linked = found.join(joined, "component", "full").select(
+        F.coalesce("id", "component").alias("id"), F.coalesce("joined", "component").alias("class_id"))
     classes = texts.select("content", "id").join(linked, "id", "left")
     return (docs.select("doc_id", content.alias("content"))
             .join(classes.select("content", F.coalesce("class_id", "id").alias("class_id")), "content", "left")

@@ -54,6 +54,12 @@ def test_near_duplicates_match_brute_force(spark):
         changed = list(base)
         changed[::300 // (k + 1)] = [f"x{k}"] * len(changed[::300 // (k + 1)])
         texts.append(" ".join(changed))
+    form = prose(20, 300).split()  # a form filled in ten ways, 0.7 alike, each with a near copy
+    for copy in range(2):
+        for k in range(10):
+            filled = list(form)
+            filled[5 + 2 * k::60] = [f"y{k}"] * len(filled[5 + 2 * k::60])
+            texts.append(" ".join(filled[copy:]))
     texts += [prose(seed, 200) for seed in range(2, 12)] + ["a b c", "a b c", "a b d"] + ODD
     sets = []
     for text in texts:
