@@ -24,9 +24,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
-#: Share of registers in which texts of the wanted similarity agree but for one pair in 10,000.
-PLAUSIBLE = 0.65
-BLOCK_TEXTS = 2000
+BLOCK_TEXTS = 500
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -78,11 +76,8 @@ def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands = span_hashes(signature, start, start + ROWS).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").slice(at, len(texts)), batch.column("content").slice(at, len(texts)),
-                 pa.ListArray.from_arrays(np.arange(0, len(bands) + 1, BANDS, dtype=np.int32), bands),
-                 pa.Array.from_buffers(pa.binary(), len(texts), [
-                     None, pa.py_buffer(np.arange(0, len(signature) + 1, REGISTERS, dtype=np.int32)),
-                     pa.py_buffer(signature.astype(np.uint8))])],
-                ["doc_id", "content", "bands", "marks"])
+                 pa.ListArray.from_arrays(np.arange(0, len(bands) + 1, BANDS, dtype=np.int32), bands)],
+                ["doc_id", "content", "bands"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,28 +96,40 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
-def _plausible(table: pa.Table) -> pa.Table:
-    """Pairs of different classes whose registers agree well enough, between
-    the blocks ``i`` and ``j`` of a bucket."""
+def _linked_in_block(table: pa.Table) -> pa.Table:
+    """Links between texts of different classes in the blocks ``i`` and ``j``
+    of a bucket, one for each two classes that a text brings together."""
     ids, classes, block = (table.column(name).to_numpy() for name in ("id", "class", "block"))
-    marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(-1, REGISTERS)
+    found = []
+    for at, texts in slices(table.column("text")):
+        doc, gram = shingles(texts)
+        found.append(np.unique(np.rec.fromarrays([gram, doc + at], names="gram,doc")))
+    found = np.sort(np.concatenate(found), order=["gram", "doc"])
+    gram, doc = np.ascontiguousarray(found["gram"]), np.ascontiguousarray(found["doc"])
+    size = np.bincount(doc, minlength=len(ids))
+    by_text, ends = np.argsort(doc, kind="stable"), np.cumsum(size)
     i, j = table.column("i")[0].as_py(), table.column("j")[0].as_py()
-    others = np.flatnonzero(block == j)
-    other_marks, a, b = marks[others], [], []
+    a, b = [], []
     for x in np.flatnonzero(block == i):
-        near = np.count_nonzero(other_marks == marks[x], axis=1) >= PLAUSIBLE * REGISTERS
-        y = ids[others[near & (classes[others] != classes[x])]]
-        a += np.minimum(y, ids[x]).tolist()
-        b += np.maximum(y, ids[x]).tolist()
-    return pa.table({"a": pa.array(a, table.schema.field("id").type), "b": pa.array(b, table.schema.field("id").type)})
-
-
-def _remaining_pairs(members: DataFrame, texts: DataFrame, found: DataFrame, kind: str) -> DataFrame:
-    """Pairs still to compare: texts that share a bucket but no class.
+        own = gram[by_text[ends[x] - size[x]:ends[x]]]
+        low, high = np.searchsorted(gram, own), np.searchsorted(gram, own, side="right")
+        times = high - low  # every place where one of the text's shingles stands
+        places = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
+        common = np.bincount(doc[places], minlength=len(ids))
+        near = (common >= SIMILARITY * (size[x] + size - common)) & (block == j) & (classes != classes[x])
+        _, one = np.unique(classes[near], return_index=True)
+        b += ids[near][one].tolist()
+        a += [ids[x]] * len(one)
+    kind = table.schema.field("id").type
+    return pa.table({"a": pa.array(a, kind), "b": pa.array(b, kind)})
+
+
+def _remaining_links(members: DataFrame, text: DataFrame, found: DataFrame, kind: str) -> DataFrame:
+    """Links between texts that share a bucket but no class yet.
 
     ``members`` are a bucket's texts without its first and last one. Most
     buckets hold one class and need nothing; the others are compared in blocks
-    of bounded size, by their registers.
+    of bounded size, and only links leave a block.
     """
     members = stored(members.join(found.toDF("id", "component"), "id", "left").select(
         "band", "key", "id", F.coalesce("component", "id").alias("class")), "members")
@@ -130,12 +137,12 @@ def _remaining_pairs(members: DataFrame, texts: DataFrame, found: DataFrame, kin
                                                 F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
              .where("low <> high").select("band", "key", "blocks"))
     own, other = F.col("block"), F.col("other")
-    return (members.join(mixed, ["band", "key"]).join(texts.select("id", "marks"), "id")
+    return (members.join(mixed, ["band", "key"]).join(text.toDF("id", "text"), "id")
             .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
             .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-            .select("band", "key", "id", "class", "marks", "block",
+            .select("band", "key", "id", "class", "text", "block",
                     F.least(own, other).alias("i"), F.greatest(own, other).alias("j"))
-            .groupBy("band", "key", "i", "j").applyInArrow(_plausible, f"a {kind}, b {kind}").distinct())
+            .groupBy("band", "key", "i", "j").applyInArrow(_linked_in_block, f"a {kind}, b {kind}"))
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -154,9 +161,8 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     content = F.when(F.regexp_like("text", F.lit(r"\S")), F.md5(F.lower("text").cast("binary")))
     kind = docs.schema["doc_id"].dataType.simpleString()
     banded = stored(docs.select("doc_id", "text", content.alias("content")).where("content is not null")
-                    .mapInArrow(_banded, f"doc_id {kind}, content string, bands array<bigint>, marks binary"), "bands")
-    texts = banded.groupBy("content").agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands"),
-                                          F.any_value("marks").alias("marks"))
+                    .mapInArrow(_banded, f"doc_id {kind}, content string, bands array<bigint>"), "bands")
+    texts = banded.groupBy("content").agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands"))
     texts = stored(texts, "texts")
 
     member = texts.select("id", F.posexplode("bands").alias("band", "key"))
@@ -166,14 +172,11 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     pairs = (shared.select("id", F.explode(F.array("low", "high")).alias("other")).where("id <> other")
              .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
     text = docs.select("doc_id", "text")
-
-    def similar(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(text.toDF("a", "text_a"), "a").join(text.toDF("b", "text_b"), "b")
-                .mapInArrow(_similar, f"a {kind}, b {kind}"))
-
-    found = stored(components(similar(pairs)), "classes")
+    links = (pairs.join(text.toDF("a", "text_a"), "a").join(text.toDF("b", "text_b"), "b")
+             .mapInArrow(_similar, f"a {kind}, b {kind}"))
+    found = stored(components(links), "classes")
     inner = shared.where("size > 3 and id <> low and id <> high").select("band", "key", "id")
-    further = similar(_remaining_pairs(inner, texts, found, kind))
+    further = _remaining_links(inner, text, found, kind)
     # links between classes, each named by its smallest id
     for end in ("a", "b"):
         further = (further.join(found.toDF(end, "class"), end, "left")
