@@ -168,10 +168,12 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     member = texts.select("id", F.posexplode("bands").alias("band", "key"))
     bucket = stored(member.groupBy("band", "key").agg(F.min("id").alias("low"), F.max("id").alias("high"),
                                                       F.count("*").alias("size")).where("low <> high"), "buckets")
-    shared = member.join(bucket, ["band", "key"])
+    shared = stored(member.join(bucket, ["band", "key"]), "shared")
     pairs = (shared.select("id", F.explode(F.array("low", "high")).alias("other")).where("id <> other")
              .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
-    text = docs.select("doc_id", "text")
+    # whole texts move once; later joins read only those that share a bucket
+    text = stored(docs.select("doc_id", "text").join(
+        shared.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "candidates")
     links = (pairs.join(text.toDF("a", "text_a"), "a").join(text.toDF("b", "text_b"), "b")
              .mapInArrow(_similar, f"a {kind}, b {kind}"))
     found = stored(components(links), "classes")
