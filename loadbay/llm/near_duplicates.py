@@ -171,9 +171,10 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     shared = stored(member.join(bucket, ["band", "key"]), "shared")
     pairs = (shared.select("id", F.explode(F.array("low", "high")).alias("other")).where("id <> other")
              .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
-    # whole texts move once; later joins read only those that share a bucket
-    text = stored(docs.select("doc_id", "text").join(
-        shared.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "candidates")
+    # Later joins read only texts that share a bucket. Stored ids have a known
+    # size: Spark broadcasts them while they are few, or else moves texts once.
+    ids = stored(shared.select(F.col("id").alias("doc_id")).distinct(), "candidate-ids")
+    text = stored(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), "candidates")
     links = (pairs.join(text.toDF("a", "text_a"), "a").join(text.toDF("b", "text_b"), "b")
              .mapInArrow(_similar, f"a {kind}, b {kind}"))
     found = stored(components(links), "classes")
