@@ -230,3 +230,16 @@ def test_mix_meets_the_targets(spark):
     assert set(got.index) == {"en", "fr"} and abs(got["en"] / got.sum() - 0.5) < 0.03
     assert mixing.sample_to_targets(docs.limit(0)).count() == 0
     assert "Python" not in mixing.sample_to_targets(docs)._jdf.queryExecution().toString()
+
+
+def test_small_sources_do_not_shrink_the_mix(spark):
+    n, small = 6000, 200  # each of the first texts has a source of its own
+    docs = documents(spark, ["w " * (5 + i % 15) for i in range(n)], ["en" if i % 3 else "fr" for i in range(n)],
+                     [f"own{i}" if i < small else "big" if i % 4 else "other" for i in range(n)])
+    docs = docs.withColumns({"topic": mixing.text_form(), "tokens": mixing.tokens()})
+    got = mixing.sample_to_targets(docs).select("doc_id", "source", "tokens", "probability").toPandas()
+    assert abs(got.tokens.sum() / docs.agg({"tokens": "sum"}).first()[0] - 0.5) < 0.03
+    assert (got.doc_id < small).sum() == small and got.probability.max() <= 1
+    rest = got[got.doc_id >= small].groupby("source").tokens.sum()
+    total = docs.where(f"doc_id >= {small}").groupBy("source").sum("tokens").toPandas().set_index("source")["sum(tokens)"]
+    assert rest["big"] / rest["other"] == pytest.approx((total["big"] / total["other"]) ** 0.7, rel=0.1)
