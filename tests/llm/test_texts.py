@@ -93,6 +93,17 @@ def test_repeated_runs_of_sentences_go(spark):
     assert got[2]["text"] == "" and set(got) == {1, 2}
 
 
+def test_repeats_inside_long_sentences_go(spark):
+    shared = [prose(seed, 51).replace(".", "") for seed in range(30, 50)]
+    texts = [f"{prose(60 + i, 7 + i % 5).replace('.', '')} {shared[i % 20]} {prose(160 + i, 9).replace('.', '')}" for i in range(40)]
+    loops = ["la li lu " * 40, "Now li lu " + "la li lu " * 40, "word " * 500, "word " * 300]
+    got = rows_by_id(repeated_spans.without_repeats(documents(spark, texts + loops)))
+    assert set(got) == {*range(20, 40), 41, 43}
+    for i in range(20, 40):  # what stays is the text's own, and the passage's edges
+        assert got[i]["removed_sentences"] == 1 and 20 <= len(texts[i].split()) - len(got[i]["text"].split()) <= 51
+    assert len(got[41]["text"].split()) < 20 and got[43]["text"] == ""
+
+
 def test_copies_end_up_empty(spark):
     text = prose(9, 123) + ". Short end."
     assert {i: row["text"] for i, row in rows_by_id(
