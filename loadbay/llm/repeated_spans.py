@@ -2,7 +2,7 @@
 
 From every sentence on, the shortest run of at least ``MIN_SENTENCES``
 sentences and ``MIN_WORDS`` words is hashed, and so is the shortest one that
-ends with the text. Runs with the same words meet in
+ends with each sentence. Runs with the same words meet in
 one global aggregate; all sentences of a run that is not the first of its kind
 go.
 
@@ -80,10 +80,10 @@ def runs(texts: pa.Array) -> Runs:
     whole = final < len(begin)
     whole[whole] = doc[final[whole]] == doc[whole]
     first, final = first[whole], final[whole]
-    end = np.flatnonzero(np.r_[doc[1:] != doc[:-1], True])
+    end = np.flatnonzero(np.r_[sentence[1:] != sentence[:-1], True])
     tail = np.minimum(np.searchsorted(begin, stop[end] - MIN_WORDS, side="right") - 1, end - MIN_SENTENCES + 1)
     whole = (tail >= 0) & (doc[tail] == doc[end])
-    first, final = np.unique(np.c_[np.r_[first, tail[whole]], np.r_[final, end[whole]]], axis=0).T
+    first, final = np.divmod(np.unique(np.r_[first, tail[whole]] * len(begin) + np.r_[final, end[whole]]), len(begin))
     hashes = span_hashes(found.hash, begin[first], stop[final])
     order = np.lexsort((hashes, sentence[first]))  # stable, so the first of equal runs leads
     new = np.r_[True, (np.diff(hashes[order]) != 0) | (np.diff(sentence[first][order]) != 0)][:len(order)]
@@ -148,8 +148,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     The first of equal runs, by document id and position, stays; so of exact
     copies all but the first end up empty. Runs repeated within one document
-    count as well, but not those within one sentence; a passage may leave its last sentences behind where they hold
-    under ``MIN_WORDS`` words and the text goes on. Other documents, NULL and empty texts among them, do not
+    count as well, but not those within one sentence. Other documents, NULL and empty texts among them, do not
     appear: they stay as they are.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -104,6 +104,13 @@ def test_repeats_inside_long_sentences_go(spark):
     assert len(got[41]["text"].split()) < 20 and got[43]["text"] == ""
 
 
+def test_short_last_sentences_of_a_repeat_go(spark):
+    passage = "This first sentence of the shared passage has just enough words to be a start. Then six words follow it here. And five at last."
+    got = rows_by_id(repeated_spans.without_repeats(documents(
+        spark, [f"{passage} One text goes on like this.", f"{passage} Another one ends in its own way."])))
+    assert got[1]["text"] == "Another one ends in its own way." and got[1]["removed_sentences"] == 3 and set(got) == {1}
+
+
 def test_copies_end_up_empty(spark):
     text = prose(9, 123) + ". Short end."
     assert {i: row["text"] for i, row in rows_by_id(
