@@ -6,12 +6,15 @@ production settings to the whole of its table.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from loadbay.llm import (
-    decontaminate, language, language_model, mixing, near_duplicates, near_vectors, pii, quality, repeated_spans,
+    decontaminate, exact_duplicates, language, language_model, mixing, near_duplicates, near_vectors, pii, quality,
+    repeated_spans, vector_codes,
 )
-from loadbay.llm.tables import fold, read
+from loadbay.llm.tables import fold, read, stored
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +87,21 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score(docs, model).select(
         "doc_id", (fold("doc_id") == 0).alias("held_out"), "score",
         F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents of equal text and mark the one to keep."""
+    return exact_duplicates.exact_duplicates(read(spark, data_dir, "documents"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to 16 codebook indexes. ``label_error`` sums the
+    errors of a label, ``codebooks_sha256`` digests the codebooks used."""
+    codes, books = vector_codes.compress(read(spark, data_dir, "embeddings"))
+    codes = stored(codes, "vector-codes")
+    digests = [(n, sha256(",".join(map(str, entries.flatten().tolist())).encode()).hexdigest()) for n, entries in books.items()]
+    lengths = spark.createDataFrame(digests, "length int, codebooks_sha256 string")
+    errors = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return (codes.join(errors, F.col("label").eqNullSafe(F.col("of_label"))).join(F.broadcast(lengths), "length")
+            .select("vec_id", F.expr("array_join(transform(code, c -> lpad(lower(hex(c)), 2, '0')), '')").alias("code"),
+                    "error", "label_error", "codebooks_sha256"))
