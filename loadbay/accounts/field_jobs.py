@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import IntegerType
 
 from loadbay.accounts import schema as S
+from loadbay.accounts.daily_load import run_schedule
 from loadbay.accounts.job import (
     ACCOUNT, map_feed as _map_feed, resolve_policy_once, schedule_literal,
 )
@@ -16,7 +17,6 @@ from loadbay.functions import concat_key, copy_text, parse_decimal, parse_int32
 from loadbay.operators.lookups import lookup_join
 from loadbay.operators.mapping import apply_converter, project_entity as _project, join_option_set
 from loadbay.operators.routing import filter_valid as _filter_valid, validate_required as _validate
-from loadbay.plans.daily_load import run_schedule
 from loadbay.plans.store import RunStore
 from loadbay.session import new_state_dir
 from loadbay.sources.tables import read_table as _read_table, source_with_fallback as _fallback

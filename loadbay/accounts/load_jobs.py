@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from loadbay.operators.routing import READY, SUPERSEDED, PENDING, drain
-from loadbay.plans.daily_load import INGEST_SCHEMA, ROWS_SCHEMA, DailyLoad, LoadTables
+from loadbay.accounts.daily_load import DailyLoad, LoadTables, NotesLoad
+from loadbay.functions import concat_key, norm_upper
+from loadbay.operators.lookups import lookup_unique
+from loadbay.operators.routing import PENDING, READY, REJECTED, SUPERSEDED, drain
+from loadbay.plans.job_load import run_jobs
 from loadbay.session import new_state_dir
 
 FIRST_RUN, LAST_RUN = 6, 17
@@ -41,7 +44,7 @@ def split_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     with ``superseded_rows``."""
     load = open_load(spark, data_dir, apply=False)
     load.run(FIRST_RUN)
-    return load.read(FIRST_RUN, "ingest", INGEST_SCHEMA).select(
+    return load.ingest(FIRST_RUN).select(
         "action", "batch_key", "status", "salary", "value_code", "account_number", "policy_id")
 
 
@@ -78,20 +81,18 @@ def retry_pending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run: rows carried in, delivered, ready, superseded and pending."""
+    """Per run: rows carried in, delivered, ready, superseded and pending; a run
+    without any row has zeros."""
     load = open_load(spark, data_dir, apply=False)
     load.run_through(LAST_RUN)
-    rows = load.all_rows(LAST_RUN)
-
-    def count_if(cond):
-        return F.count_if(cond).cast("bigint")
-
-    return (rows.groupBy(F.col("load_run").cast("int").alias("run_no")).agg(
-        count_if(F.col("retry_count") > 0).alias("carried_rows"),
-        count_if(F.col("retry_count") == 0).alias("new_rows"),
-        count_if(F.col("outcome") == READY).alias("ready_rows"),
-        count_if(F.col("outcome") == SUPERSEDED).alias("superseded_rows"),
-        count_if(F.col("outcome") == PENDING).alias("pending_rows")))
+    counts = {"carried_rows": F.col("retry_count") > 0, "new_rows": F.col("retry_count") == 0,
+              "ready_rows": F.col("outcome") == READY, "superseded_rows": F.col("outcome") == SUPERSEDED,
+              "pending_rows": F.col("outcome") == PENDING}
+    counted = load.all_rows(LAST_RUN).groupBy(F.col("load_run").alias("run_no")).agg(
+        *[F.count_if(condition).alias(name) for name, condition in counts.items()])
+    runs = spark.range(FIRST_RUN, LAST_RUN + 1).select(F.col("id").cast("int").alias("run_no"))
+    return runs.join(counted, "run_no", "left").select(
+        "run_no", *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in counts])
 
 
 def pending_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +103,7 @@ def pending_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     load.run_through(LAST_RUN)
     pending = load.pending(LAST_RUN)
     at = load.scheduled_at(LAST_RUN)
-    policies = load.tables.policies
+    policies = load.source.policies
     counts = (policies.where(F.col("policy_no").isNotNull()).groupBy("policy_no").agg(
         F.count(F.lit(1)).alias("_records"),
         F.count_if(F.col("created_at") < at).alias("_visible")))
@@ -142,7 +143,7 @@ def apply_account_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_rows(load: DailyLoad, run: int) -> DataFrame:
     """Side output of a run: ready rows with an unknown action."""
-    return load.read(run, "rejected", ROWS_SCHEMA).drop("outcome")
+    return load.rejected(run)
 
 
 def load_and_apply_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +158,7 @@ def restart_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     and a second attempt finished it; the final accounts table equals that
     of an uninterrupted load."""
     load = open_load(spark, data_dir, "accounts-restart")
-    load.replay(last=LAST_RUN)
+    load.replay(load.source.load_runs, last=LAST_RUN)
     load.run_through(LAST_RUN)
     return load.target(LAST_RUN)
 
@@ -216,3 +217,56 @@ def rejected_rows_of_run(spark: SparkSession, data_dir: str) -> DataFrame:
     load = open_load(spark, data_dir, apply=False)
     load.run(FIRST_RUN)
     return rejected_rows(load, FIRST_RUN).select(*ROUTED_COLUMNS[:-1])
+
+
+def load_account_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notes job beside the accounts job over runs 6 to 17: every remark in
+    the feed with the run in which its account existed, or NULL."""
+    accounts = open_load(spark, data_dir)
+    notes = NotesLoad(accounts, new_state_dir(spark, "notes-load"))
+    run_jobs([accounts, notes], LAST_RUN)
+    return notes.notes(LAST_RUN)
+
+
+def reload_repaired_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the backlog after run 17 and load it as run 18: a policy number that
+    one visible record carries but for case and outer white space becomes that
+    record's. Returns the accounts table afterwards; no newer change is undone."""
+    load = open_load(spark, data_dir, "repaired-load")
+    load.run_through(LAST_RUN)
+    run = LAST_RUN + 1
+    load.schedule_next(run)
+    waiting = load.mapped(load.carried_rows(run), run).withColumn("_number", norm_upper("policy_no"))
+    visible = load.source.policies.where(F.col("created_at") < load.scheduled_at(run)).select(
+        norm_upper("policy_no").alias("_number"), "policy_no", "policy_id")
+    found = lookup_unique(waiting, visible, "_number", "_number", ["policy_no", "policy_id"], ["_policy_no", "_policy_id"])
+    repaired = F.col("account_number").isNotNull() & F.col("_policy_id").isNotNull()
+    load.repair(run, found.withColumns({
+        "policy_no": F.when(repaired, F.col("_policy_no")).otherwise(F.col("policy_no")),
+        "batch_key": F.when(repaired, concat_key("_policy_no", "account_no")).otherwise(F.col("batch_key")),
+        "policy_id": F.when(repaired, F.col("_policy_id")),
+    }).drop("_number", "_policy_no", "_policy_id"))
+    return load.target(run)
+
+
+def line_outcomes(load: DailyLoad, last: int) -> DataFrame:
+    """What became of every line that the feed delivered up to run ``last``, and in
+    which run: 'applied' (its account's winning change), 'overtaken' (another row
+    won), 'rejected' (unknown action), 'superseded' or still 'pending'."""
+    settled = (F.col("outcome") != PENDING) | (F.col("load_run") == last)
+    rows = load.all_rows(last).where((F.col("run_no") >= load.first_run) & settled).select(
+        "file_name", "line_no", "run_no", "load_run", "step", "outcome")
+    winners = load.changes(last).select("delivery.file_name", "delivery.line_no", "load_run", F.lit(True).alias("won"))
+    outcome = (F.when(F.col("outcome") != READY, F.col("outcome")).when(F.col("step") == REJECTED, REJECTED)
+               .when(F.col("won"), "applied").otherwise("overtaken"))
+    lines = rows.dropDuplicates(["file_name", "line_no"])  # copies of a line share its fate
+    return lines.join(winners, ["file_name", "line_no", "load_run"], "left").select(
+        "file_name", "line_no", "run_no", outcome.alias("outcome"),
+        F.when(F.col("outcome") != PENDING, F.col("load_run")).alias("outcome_run"))
+
+
+def feed_line_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fate of every delivered line after runs 6 to 17, for its sender."""
+    load = open_load(spark, data_dir)
+    load.run_through(LAST_RUN)
+    return line_outcomes(load, LAST_RUN)

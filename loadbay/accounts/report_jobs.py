@@ -7,12 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from loadbay.accounts import schema as S
 from loadbay.accounts.field_jobs import ACCOUNT_NUMBER_SQL_EXPR, SALARY_SQL_EXPR, _TRIM
-from loadbay.accounts.job import policy_windows
 from loadbay.functions import (
     is_known_action, norm_lower, norm_upper, normalize_action, parse_decimal, parse_int32,
 )
 from loadbay.operators.changes import last_per_key
-from loadbay.operators.lookups import unique_at
+from loadbay.operators.lookups import unique_at, visibility_windows
 from loadbay.operators.sequences import transitions
 
 DELIVERY = ["run_no", "file_name", "line_no"]
@@ -121,7 +120,8 @@ def inactive_policy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed changes whose policy, resolved as of the row's own run, is not Active."""
     feed = _feed(spark, data_dir).select("file_name", "line_no", "run_no", "policy_no")
     timed = feed.join(_run_schedule_table(spark, data_dir), "run_no", "left")
-    windows = policy_windows(S.read(spark, data_dir, "policies"))
+    windows = visibility_windows(S.read(spark, data_dir, "policies"), "policy_no", "created_at",
+                                 ["policy_id", "state"], "policy_id")
     j = timed.join(windows, "policy_no").where(unique_at(windows, F.col("_run_at")))
     return (j.where(F.col("state") != F.lit("Active"))
             .select("file_name", "line_no", "run_no", "policy_id", "state")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from loadbay.spec import Lookup
 
@@ -65,23 +65,17 @@ def visibility_windows(table: DataFrame, search: str, created: str,
     Output: ``search``, the first record's ``carry`` columns, ``unique_from``
     (its creation) and ``unique_until`` (the second record's creation, NULL
     if there is none). At time T the value resolves uniquely iff
-    ``unique_from < T <= unique_until`` (or ``unique_until`` is NULL). Two
-    aggregates with map-side partial steps compute it, so it holds for a
-    value with any number of records, and one pass serves every run.
+    ``unique_from < T <= unique_until`` (or ``unique_until`` is NULL). Only the
+    first two records of a value are needed, so each task keeps no more than
+    these before the one shuffle, however many records share a value.
     """
-    src = table.where(F.col(search).isNotNull())
-    first = src.groupBy(search).agg(
-        F.min(created).alias("unique_from"),
-        F.min_by(F.struct(*carry), F.struct(created, tiebreak)).alias("_first"))
-    second = (src.join(first.select(search, "unique_from"), search)
-              .groupBy(search).agg(
-                  F.count_if(F.col(created) == F.col("unique_from")).alias("_n_first"),
-                  F.min(F.when(F.col(created) > F.col("unique_from"), F.col(created)))
-                  .alias("_next")))
-    return (first.join(second, search)
-            .select(search, *[F.col(f"_first.{c}").alias(c) for c in carry], "unique_from",
-                    F.when(F.col("_n_first") > 1, F.col("unique_from"))
-                    .otherwise(F.col("_next")).alias("unique_until")))
+    earliest = Window.partitionBy(search).orderBy(created, tiebreak)
+    first_two = (table.where(F.col(search).isNotNull()).withColumn("_rank", F.row_number().over(earliest))
+                 .where(F.col("_rank") <= 2))
+    return first_two.groupBy(search).agg(
+        *[F.max(F.when(F.col("_rank") == 1, F.col(c))).alias(c) for c in carry],
+        F.max(F.when(F.col("_rank") == 1, F.col(created))).alias("unique_from"),
+        F.max(F.when(F.col("_rank") == 2, F.col(created))).alias("unique_until"))
 
 
 def unique_at(windows: DataFrame, at: Column) -> Column:

@@ -12,6 +12,8 @@ from loadbay.functions.fields import is_present
 
 VALID = "VALID"
 READY, PENDING, SUPERSEDED = "ready", "pending", "superseded"
+# Before keys are compared, a row is ready, waiting, or rejected for its action.
+WAITING, REJECTED = "waiting", "rejected"
 
 
 def all_present(required: Sequence[str]) -> Column:

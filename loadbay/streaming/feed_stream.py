@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from loadbay.accounts.schema import FEED_SCHEMA
 from loadbay.functions.text import norm_upper
-from loadbay.plans.daily_load import DailyLoad
+from loadbay.plans.job_load import JobLoad
 from loadbay.plans.store import RunStore
 
 LINE_KEY = ["file_name", "line_no"]
@@ -155,10 +155,10 @@ class ArrivingRuns:
     A repeated batch writes the same rows again, and finished runs are skipped.
     """
 
-    def __init__(self, load: DailyLoad):
+    def __init__(self, load: JobLoad):
         self.load = load
         self.root = f"{load.store.root}/arrivals"
-        load.policy_windows()
+        load.prepare_lookups()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         (batch.select(*FEED_SCHEMA.fieldNames()).write.mode("overwrite").partitionBy("run_no")

@@ -90,7 +90,7 @@ def test_restart_after_a_stopped_run_equals_an_uninterrupted_load(loads, spark):
 
 
 def test_stopped_attempt_is_never_read(loads, spark):
-    from loadbay.plans.daily_load import RunStopped
+    from loadbay.accounts.daily_load import RunStopped
     data_dir, load, _ = loads
     partial = open_load(spark, data_dir, "test-stop")
     with pytest.raises(RunStopped):
@@ -112,7 +112,7 @@ def test_side_outputs_partition_the_run(loads, spark):
 
 
 def test_unstaged_feed_gives_the_same_load(loads, spark):
-    from loadbay.plans.daily_load import DailyLoad, LoadTables
+    from loadbay.accounts.daily_load import DailyLoad, LoadTables
     from loadbay.session import new_state_dir
     data_dir, load, _ = loads
     direct = DailyLoad(spark, LoadTables.from_dir(spark, data_dir), new_state_dir(spark, "direct"),

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from loadbay.accounts import schema as S
-from loadbay.plans.daily_load import DailyLoad, LoadTables
+from loadbay.accounts.daily_load import DailyLoad, LoadTables
 from loadbay.session import new_state_dir
 
 # made-up feed lines for the test: a half cent, a missing account number, an

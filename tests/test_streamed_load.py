@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadbay.accounts import schema as S
-from loadbay.plans.daily_load import DailyLoad, LoadTables
+from loadbay.accounts.daily_load import DailyLoad, LoadTables
 from loadbay.session import new_state_dir
 from loadbay.streaming.feed_stream import ArrivingRuns, FULL_HOUR, feed_stream, start_feed_load
 
