@@ -13,11 +13,11 @@ from __future__ import annotations
 import argparse
 
 from loadbay.accounts import (
-    export_jobs, field_jobs, landing_jobs, load_jobs, quality_jobs, report_jobs,
+    export_jobs, field_jobs, landing_jobs, load_jobs, portfolio_jobs, quality_jobs, report_jobs, sender_jobs,
 )
 from loadbay.session import build_session
 
-MODULES = (field_jobs, load_jobs, quality_jobs, report_jobs, landing_jobs, export_jobs)
+MODULES = (field_jobs, load_jobs, quality_jobs, report_jobs, landing_jobs, export_jobs, sender_jobs, portfolio_jobs)
 
 
 def find_job(name: str):

@@ -95,24 +95,27 @@ def run_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "run_no", *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in counts])
 
 
-def pending_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The backlog after run 17 by the first reason that keeps each row out:
+def waiting_reasons(load: DailyLoad, run: int) -> DataFrame:
+    """The rows pending after ``run`` with the first ``reason`` that keeps each out:
     no account number, unknown policy number, ambiguous policy number, or a
-    policy not yet created at run 17's schedule."""
-    load = open_load(spark, data_dir, apply=False)
-    load.run_through(LAST_RUN)
-    pending = load.pending(LAST_RUN)
-    at = load.scheduled_at(LAST_RUN)
-    policies = load.source.policies
-    counts = (policies.where(F.col("policy_no").isNotNull()).groupBy("policy_no").agg(
+    policy not yet created at the run's schedule."""
+    at = load.scheduled_at(run)
+    counts = (load.source.policies.where(F.col("policy_no").isNotNull()).groupBy("policy_no").agg(
         F.count(F.lit(1)).alias("_records"),
         F.count_if(F.col("created_at") < at).alias("_visible")))
-    j = pending.join(counts, on="policy_no", how="left")
     reason = (F.when(F.col("account_number").isNull(), F.lit("no_account_number"))
               .when(F.col("_records").isNull(), F.lit("unknown_policy"))
               .when(F.col("_visible") >= 2, F.lit("ambiguous_policy"))
               .otherwise(F.lit("policy_not_visible")))
-    return (j.groupBy(reason.alias("reason"), F.col("retry_count"))
+    return (load.pending(run).join(counts, on="policy_no", how="left").withColumn("reason", reason)
+            .drop("_records", "_visible"))
+
+
+def pending_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backlog after run 17, counted by reason and retry count."""
+    load = open_load(spark, data_dir, apply=False)
+    load.run_through(LAST_RUN)
+    return (waiting_reasons(load, LAST_RUN).groupBy("reason", "retry_count")
             .agg(F.count(F.lit(1)).alias("rows")))
 
 

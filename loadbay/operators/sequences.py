@@ -33,3 +33,18 @@ def transitions(df: DataFrame, key: str, order: Sequence[str], value: str,
                .select(F.col("_prev_last").alias("from_value"), F.col("_first").alias("to_value")))
     return (inner.unionByName(borders).groupBy("from_value", "to_value")
             .agg(F.count(F.lit(1)).alias("transitions")))
+
+
+def number_rows(df: DataFrame, group: str, order: Sequence[str], path: str, number: str = "row_number") -> DataFrame:
+    """Number each ``group``'s rows from 1 in ``order``, which must be unique
+    within it, without bringing a group into one task: rows are sorted over all
+    tasks and kept under ``path``, and each task's numbers are moved behind those
+    of the tasks before it."""
+    (df.orderBy(group, *order).withColumn("_serial", F.monotonically_increasing_id())
+     .withColumn("_task", F.shiftright("_serial", 33)).write.parquet(path))
+    rows = df.sparkSession.read.parquet(path)
+    earlier = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = rows.groupBy(group, "_task").agg(F.min("_serial").alias("_first"), F.count(F.lit(1)).alias("_n")).withColumn(
+        "_shift", F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).drop("_first", "_n")
+    return (rows.join(tasks, [group, "_task"]).withColumn(number, F.col("_serial") + F.col("_shift"))
+            .drop("_serial", "_task", "_shift"))

@@ -399,6 +399,10 @@ class JobLoad:
         """The ready rows of ``run`` whose action the target does not know."""
         return self._rows({run: self._commits[run].attempt}).where(F.col("step") == REJECTED).drop("load_run", "step", "outcome")
 
+    def rejected_rows(self, last: int | None = None) -> DataFrame:
+        """The rejected rows of all runs, with ``load_run``."""
+        return self.all_rows(last).where(F.col("step") == REJECTED).drop("step", "outcome")
+
     def changes(self, last: int | None = None) -> DataFrame:
         """The winning changes of all runs, with ``load_run``."""
         types = self.record_schema
