@@ -15,6 +15,11 @@ from loadbay.functions.text import _col, strip_ws
 # optional exponent. Anything else (thousands separators, currency, '_')
 # is not a number.
 DECIMAL_NUMERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Numerals with an exponent whose value is 0 at any usual scale: zero itself, and
+# those with more places after the point than they have digits. A decimal of
+# that scale would overflow or take very long to round.
+VANISHING_NUMERAL = (r"^[+-]?(?:(?:0+\.?0*|\.0+)[eE][+-]?[0-9]+"
+                     r"|(?=.{1,5000}$)(?:[0-9]+\.?[0-9]*|\.[0-9]+)[eE]-0*[1-9][0-9]{4,})$")
 # A plain integer: optional sign and ASCII digits only.
 INTEGER_NUMERAL = r"^[+-]?[0-9]+$"
 
@@ -38,8 +43,8 @@ def parse_decimal(c: Column | str, precision: int = 18, scale: int = 2) -> Colum
     of failing the job, and the raw text stays in its own column.
     """
     text = decimal_text(c)
-    return F.when(text.rlike(DECIMAL_NUMERAL),
-                  text.try_cast(DecimalType(precision, scale)))
+    kind = DecimalType(precision, scale)
+    return F.when(text.rlike(VANISHING_NUMERAL), F.lit(0).cast(kind)).when(text.rlike(DECIMAL_NUMERAL), text.try_cast(kind))
 
 
 def parse_int32(c: Column | str) -> Column:

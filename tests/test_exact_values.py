@@ -1,9 +1,12 @@
 """Values at the edges of text and number formats, on made-up rows."""
 
+from decimal import Decimal
+
 import pytest
 
 from loadbay.accounts.quality_jobs import _more_decimals_than
-from loadbay.sources.delimited import read_delimited, split_fields
+from loadbay.functions import parse_decimal
+from loadbay.sources.delimited import check_files, parse_lines, read_delimited, split_fields
 
 LINES = {
     'a;b;;c': ["a", "b", "", "c"],
@@ -39,3 +42,22 @@ def test_csv_keeps_line_feeds_empty_text_and_null(spark, tmp_path):
      .option("ignoreTrailingWhiteSpace", False).csv(path))
     got = read_delimited(spark, path, ["a", "b", "c"], multi_line=True).collect()
     assert {tuple(r) for r in got} == set(rows)
+
+
+@pytest.mark.parametrize("text,value", [
+    ("0e99999999999", "0.00"), ("-,0E-5", "0.00"), ("1e-99999999999", "0.00"), ("9,9e-999999999", "0.00"), ("0e50", "0.00"),
+    ("1e-2", "0.01"), ("5e-3", "0.01"), ("1e99999999999", None), ("e5", None), ("0e", None), ("1e-", None), ("1e00002", "100.00"),
+])
+def test_exponents_of_any_size(spark, text, value):
+    rows = spark.createDataFrame([(text,)], "t string")
+    assert rows.select(parse_decimal("t")).first()[0] == (None if value is None else Decimal(value))
+
+
+def test_marks_around_landing_lines(spark):
+    # made-up lines with byte-order marks and carriage returns
+    lines = [("\ufeffA;B\r"), ('\ufeff"x;y";1'), ("2;z\r\r"), ("\r"), ("\ufeff\ufeff;3")]
+    rows = spark.createDataFrame([("f", i + 1, text) for i, text in enumerate(lines)], "file_name string, line_no long, text string")
+    got = {r["line_no"]: (r["a"], r["b"]) for r in parse_lines(rows, {"a": "A", "b": "B"}).collect()}
+    assert got == {2: ("x;y", "1"), 3: ("2", "z\r"), 5: ("\ufeff", "3")}
+    report = check_files(rows, ["A", "B"])[0].first()
+    assert (report["header_ok"], report["empty_lines"], report["long_lines"], report["quarantined_lines"]) == (True, 1, 0, 1)
