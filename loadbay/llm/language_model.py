@@ -34,7 +34,8 @@ FREQUENT_PAIR = 1e-7
 #: Counts above this are trusted as they are.
 TRUSTED = 5
 PARTS = 16
-COUNT_BYTES = 2_000_000
+#: Tokens counted together in a task before their sums are passed on.
+COUNT_TOKENS = 400_000
 END = np.uint64(0x2545F4914F6CDD1D)  # stands for the end of a text
 
 
@@ -108,11 +109,21 @@ def train(docs: DataFrame, frequent_pair: float = FREQUENT_PAIR) -> Model:
     """Count all of ``docs``; a NULL text is empty and still has its end."""
 
     def counted(keys):
+        def summed(gathered: list[np.ndarray]) -> pa.RecordBatch:
+            key, n = np.unique(np.concatenate(gathered), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
+
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            gathered, size = [], 0
             for batch in batches:
-                for _, texts in slices(batch.column("text"), COUNT_BYTES):
-                    key, n = np.unique(keys(*tokens(texts)), return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
+                for _, texts in slices(batch.column("text")):
+                    gathered.append(keys(*tokens(texts)))
+                    size += len(gathered[-1])
+                    if size >= COUNT_TOKENS:
+                        yield summed(gathered)
+                        gathered, size = [], 0
+            if gathered:
+                yield summed(gathered)
         return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
     part = F.pmod("key", F.lit(PARTS)).alias("part")
