@@ -10,6 +10,7 @@ visitors, in blocks of bounded size.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -70,23 +71,35 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE,
     ``component_id`` (smallest id that links reach) and ``kept`` of every vector.
 
     Vectors that are NULL, empty, zero or hold a NULL or non-finite component
-    link with nothing; neither do vectors whose length is not the most common
-    one. ``vec_id`` is an integer and unique.
+    link with nothing; others link with vectors of their own length.
+    ``vec_id`` is an integer and unique.
     """
-    spark, vectors = vectors.sparkSession, vectors.select("vec_id", "embedding")
+    vectors = vectors.select("vec_id", "embedding")
     sound = F.expr("forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
                    " and exists(embedding, x -> x <> 0)")
     usable = vectors.where(sound)
-    sizes = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if sizes is None:
+    sizes = usable.groupBy(F.size("embedding").alias("size")).count().orderBy("size").collect()
+    if not sizes:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"),
                               F.col("vec_id").cast("long").alias("component_id"), F.lit(True).alias("kept"))
-    size, count = sizes
-    usable = usable.where(F.size("embedding") == size)
+    found = reduce(DataFrame.unionByName, [
+        _links(usable.where(F.size("embedding") == size), size, count, cosine, cell_vectors) for size, count in sizes])
+    counts = found.where("n is not null").groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n_links"))
+    group = components(found.where("b is not null")).toDF("vec_id", "component_id")
+    component = F.coalesce("component_id", F.col("vec_id").cast("long"))
+    return (vectors.select("vec_id").join(counts, "vec_id", "left").join(group, "vec_id", "left")
+            .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+                    component.alias("component_id"), (F.col("vec_id") == component).alias("kept")))
+
+
+def _links(usable: DataFrame, size: int, count: int, cosine: float, cell_vectors: int) -> DataFrame:
+    """Links among ``count`` vectors of one ``size``: rows with ``n`` count a vector's
+    links in one block, rows with ``b`` connect what belongs together."""
+    spark = usable.sparkSession
     sample = usable.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_VECTORS).select("embedding").toArrow()
     centres = centroids(unit_vectors(sample.column(0), size), min(MAX_CELLS, max(1, count // cell_vectors)))
     reach = np.sqrt(2 - 2 * cosine)  # how far apart linked unit vectors can be
-    apart = np.linalg.norm(centres[:, None] - centres[None], axis=2)
+    apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,14 +108,14 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE,
             near = unit_vectors(batch.column("embedding"), size) @ centres.T
             home = near.argmax(axis=1)
             # (own - near) / apart is the distance to the border between two cells
-            visits = near[np.arange(len(home)), home][:, None] - near <= (reach + 1e-9) * apart[home]
+            visits = near[np.arange(len(home)), home][:, None] - near <= reach * apart[home] + 1e-7
             row, cell = np.nonzero(visits)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("vec_id").take(pa.array(row)), batch.column("embedding").take(pa.array(row)),
                  pa.array(cell.astype(np.int32)), pa.array(home[row] == cell)],
                 ["vec_id", "embedding", "cell", "home"])
 
-    kinds = {name: vectors.schema[name].dataType.simpleString() for name in ("vec_id", "embedding")}
+    kinds = {name: usable.schema[name].dataType.simpleString() for name in ("vec_id", "embedding")}
     members = usable.mapInArrow(
         placed, f"vec_id {kinds['vec_id']}, embedding {kinds['embedding']}, cell int, home boolean")
     members = stored(members, "cells")
@@ -133,11 +146,5 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE,
                          "b": pa.array([None] * int(some.sum()) + b, pa.int64()),
                          "n": pa.array(n[some].tolist() + [None] * len(a), pa.int64())})
 
-    found = stored(left.unionByName(right).groupBy("cell", "i", "j")
+    return stored(left.unionByName(right).groupBy("cell", "i", "j")
                    .applyInArrow(compared, "a long, b long, n long"), "vector-links")
-    counts = found.where("n is not null").groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n_links"))
-    group = components(found.where("b is not null")).toDF("vec_id", "component_id")
-    component = F.coalesce("component_id", F.col("vec_id").cast("long"))
-    return (vectors.select("vec_id").join(counts, "vec_id", "left").join(group, "vec_id", "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    component.alias("component_id"), (F.col("vec_id") == component).alias("kept")))

@@ -60,6 +60,13 @@ def test_vector_links_match_brute_force(spark):
     assert near_vectors.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    vectors = [[1.0, 2.0, 3.0], [1.0, 2.0], [2.0, 4.0, 6.0], [2.0, 4.0], [1.0, 2.1], [5.0]]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors.near_duplicate_vectors(table).collect()}
+    assert got == {0: (1, 0), 2: (1, 0), 1: (2, 1), 3: (2, 1), 4: (2, 1), 5: (0, 5)}
+
+
 def test_pipeline_stages_keep_clean_documents(spark, tmp_path):
     draw = np.random.default_rng(8)
     texts = [" ".join("".join(draw.choice(["ka", "ro", "mi", "tu", "le"], 3)) for _ in range(60)) for _ in range(40)]
