@@ -22,10 +22,6 @@ def reject_unknown_actions(df: DataFrame, action: str = "action") -> DataFrame:
     return df.where(~is_known_action(action))
 
 
-def known_actions(df: DataFrame, action: str = "action") -> DataFrame:
-    return df.where(is_known_action(action))
-
-
 def last_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The last row per key in ``order`` (ascending columns; the last wins).
 

@@ -47,15 +47,18 @@ def drain(staged: DataFrame, ready: DataFrame, key: str) -> DataFrame:
     return staged.join(distinct_keys(ready, key), on=key, how="left_anti")
 
 
+def settle_waiting(waiting: DataFrame, ready: DataFrame, key: str, outcome: str = "outcome") -> DataFrame:
+    """Label rows that cannot load yet: 'superseded' if a ready row has the same
+    key, else 'pending'. Only these rows meet the ready rows' distinct keys."""
+    keys = distinct_keys(ready, key).toDF("_ready_key")
+    label = F.when(F.col("_ready_key").isNotNull(), SUPERSEDED).otherwise(PENDING)
+    return waiting.join(keys, F.col(key) == F.col("_ready_key"), "left").withColumn(outcome, label).drop("_ready_key")
+
+
 def route(df: DataFrame, ready_when: Column, key: str, outcome: str = "outcome") -> DataFrame:
     """Label each row 'ready' (``ready_when`` holds), 'superseded' (not ready,
     but its key equals a ready row's key) or 'pending'. One output row per
     input row, so ready + pending + superseded is the input as a multiset."""
-    flagged = df.withColumn("_ready", F.coalesce(ready_when, F.lit(False)))
-    ready_keys = (flagged.where(F.col("_ready")).select(F.col(key).alias("_rk")).distinct()
-                  .withColumn("_has_ready", F.lit(True)))
-    joined = flagged.join(ready_keys, flagged[key] == ready_keys["_rk"], "left")
-    label = (F.when(F.col("_ready"), F.lit(READY))
-             .when(F.col("_has_ready"), F.lit(SUPERSEDED))
-             .otherwise(F.lit(PENDING)))
-    return joined.withColumn(outcome, label).drop("_ready", "_rk", "_has_ready")
+    is_ready = F.coalesce(ready_when, F.lit(False))
+    ready = df.where(is_ready)
+    return ready.withColumn(outcome, F.lit(READY)).unionByName(settle_waiting(df.where(~is_ready), ready, key, outcome))

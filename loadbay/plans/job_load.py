@@ -36,7 +36,7 @@ from loadbay.functions.actions import is_known_action, normalize_action
 from loadbay.operators.changes import last_per_key
 from loadbay.operators.lookups import lookup_join, resolved_as_of, visibility_windows
 from loadbay.operators.mapping import apply_converter, join_option_set, map_columns
-from loadbay.operators.routing import PENDING, READY, REJECTED, SUPERSEDED, WAITING, all_present, distinct_keys
+from loadbay.operators.routing import PENDING, READY, REJECTED, WAITING, all_present, settle_waiting
 from loadbay.plans.store import Commit, RunStore
 from loadbay.spec import Job, Lookup
 
@@ -142,10 +142,12 @@ class JobLoad:
 
     def stage_deliveries(self, last: int) -> DataFrame:
         """Write the feed once, partitioned by delivering run, so that each
-        run reads only its own files instead of scanning the whole feed."""
+        run reads only its own files instead of scanning the whole feed. Rows of a
+        delivered file stay together, which keeps the number of files low."""
         path = f"{self.store.root}/deliveries"
         columns = self.feed.columns
-        self.feed.where(F.col("run_no").between(self.first_run, last)).write.mode("overwrite").partitionBy("run_no").parquet(path)
+        (self.feed.where(F.col("run_no").between(self.first_run, last)).repartition("run_no", "file_name")
+         .write.mode("overwrite").partitionBy("run_no").parquet(path))
         return self.spark.read.schema(self.feed.schema).option("basePath", path).parquet(path).select(*columns)
 
     def use_deliveries(self, deliveries: DataFrame) -> None:
@@ -220,14 +222,11 @@ class JobLoad:
         self._commits[run] = Commit(attempt, tuple(parts))
 
     def _left_waiting(self, rows: DataFrame, repaired: bool) -> DataFrame:
-        """The rows that cannot load, with their outcome. Only these meet the ready
-        rows' keys."""
+        """The rows that cannot load, with their outcome."""
         waiting = rows.where(F.col("step") == WAITING).drop("step")
         if repaired:
             return waiting.withColumn("outcome", F.lit(PENDING))
-        ready = distinct_keys(rows.where(F.col("step") != WAITING), self.job.key).toDF("_ready_key")
-        return waiting.join(ready, F.col(self.job.key) == F.col("_ready_key"), "left").withColumn(
-            "outcome", F.when(F.col("_ready_key").isNotNull(), SUPERSEDED).otherwise(PENDING)).drop("_ready_key")
+        return settle_waiting(waiting, rows.where(F.col("step") != WAITING), self.job.key)
 
     def run_through(self, last: int) -> None:
         """Run every unfinished run up to ``last`` in order, resuming after

@@ -71,10 +71,6 @@ class RunStore:
         """Finished runs and their committed attempts."""
         return {run: commit.attempt for run, commit in self.commits().items()}
 
-    def last_finished(self) -> int | None:
-        done = self.finished()
-        return max(done) if done else None
-
     def read(self, run: int, dataset: str, schema: StructType,
              finished: dict[int, str] | None = None) -> DataFrame:
         """Read a committed run's dataset with an explicit schema, so an

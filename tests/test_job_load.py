@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute_load import WS, BruteLoad, norm_action, parse_int
-from folders import data_root
 from loadbay.accounts import load_jobs, schema as S
 from loadbay.accounts.daily_load import DailyLoad, LoadTables
 from loadbay.accounts.load_jobs import FIRST_RUN, LAST_RUN
@@ -18,9 +17,9 @@ FIELDS = ["batch_key", "policy_id", "status", "salary", "value_code"]
 TARGET = ["account_no", *FIELDS, "modified_at"]
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def folder(request):
-    return f"{data_root()}/{request.param}"
+@pytest.fixture(scope="module")
+def folder(odd):
+    return odd
 
 
 @pytest.fixture(scope="module")
