@@ -15,6 +15,8 @@ from loadbay.functions.text import _col, strip_ws
 # optional exponent. Anything else (thousands separators, currency, '_')
 # is not a number.
 DECIMAL_NUMERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# The usual case, without an exponent.
+PLAIN_NUMERAL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)$"
 # Numerals with an exponent whose value is 0 at any usual scale: zero itself, and
 # those with more places after the point than they have digits. A decimal of
 # that scale would overflow or take very long to round.
@@ -44,7 +46,9 @@ def parse_decimal(c: Column | str, precision: int = 18, scale: int = 2) -> Colum
     """
     text = decimal_text(c)
     kind = DecimalType(precision, scale)
-    return F.when(text.rlike(VANISHING_NUMERAL), F.lit(0).cast(kind)).when(text.rlike(DECIMAL_NUMERAL), text.try_cast(kind))
+    return (F.when(text.rlike(PLAIN_NUMERAL), text.try_cast(kind))
+            .when(text.rlike(VANISHING_NUMERAL), F.lit(0).cast(kind))
+            .when(text.rlike(DECIMAL_NUMERAL), text.try_cast(kind)))
 
 
 def parse_int32(c: Column | str) -> Column:
