@@ -1,22 +1,22 @@
 """Scoring texts with a Katz backoff language model.
 
-The model counts single words and word pairs; a word is known by its 64-bit
-hash. Good-Turing discounts take a little from counts that were seen rarely.
-What a context's discounts free goes to the words that never followed it, in
-proportion to their single probabilities, with a weight that makes the
-probabilities after every context add up to exactly 1.
-
-Every word and every pair of the corpus is in a table: Parquet, partitioned by
-a part of its key. In pairs, words that make up less than ``COMMON`` of all
-tokens are one class, whose probability they share in proportion to their own.
-Tasks hold the words and pairs from a share of ``FREQUENT`` and
-``FREQUENT_PAIR`` on, at most ``1 / share`` entries at any size of the corpus;
-all others are joined from the tables, with the same result.
+The model counts single words and word pairs. Good-Turing discounts take a
+little from counts that were seen rarely. What a context's discounts free goes
+to the words that never followed it, in proportion to their single
+probabilities, with a weight that makes the probabilities after every context
+add up to exactly 1.
+
+Every word, every pair and every context's weight is in a table; words and pairs
+are Parquet, partitioned by a part of their key. A word is known by a code: its place among the
+words from a share of ``FREQUENT`` on, or else its hash, which is negative.
+Tasks hold the frequent words and the pairs from a share of ``FREQUENT_PAIR``
+on, at most ``1 / share`` entries at any size of the corpus; all others are
+joined from the tables, with the same result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,9 +25,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from loadbay.llm.tables import stored
-from loadbay.llm.words import slices, words
+from loadbay.llm.words import mix, slices, words
 
-COMMON = 1e-5
 #: Words and pairs from these shares on are looked up in the tasks, rarer ones are joined.
 FREQUENT = 1e-6
 FREQUENT_PAIR = 1e-7
@@ -36,43 +35,42 @@ TRUSTED = 5
 PARTS = 16
 #: Tokens counted together in a task before their sums are passed on.
 COUNT_TOKENS = 400_000
-END = np.uint64(0x2545F4914F6CDD1D)  # stands for the end of a text
+NEGATIVE = np.uint64(1 << 63)
+END = np.uint64(0x2545F4914F6CDD1D) | NEGATIVE  # stands for the end of a text
 
 
 class Model(NamedTuple):
-    """``word_table`` has ``word``, ``n`` and ``log_p`` of every word,
-    ``pair_table`` has ``key``, ``n`` and ``log_p`` of every pair. The rest
-    serves the tasks: frequent words (sorted), their counts and classes;
-    log probabilities of single classes; frequent pairs (sorted) with their log
-    probabilities, and the count from which a pair is frequent; and each
-    context's log backoff weight."""
+    """``word_table`` has ``key``, ``n`` and ``value`` of every word that is not
+    frequent, ``pair_table`` the same of every such pair. The rest serves the
+    tasks: frequent words (sorted hashes) with their counts and values, and
+    frequent pairs (sorted keys) with their values.
+
+    A word's value is its log probability plus its log backoff weight as a
+    context; a pair's is what its own log probability adds to backing off. So
+    the values of a text's words and pairs add up to its log probability."""
 
     word_table: DataFrame
     pair_table: DataFrame
     tokens: int
     distinct: int
     log_unknown: float
-    frequent: np.ndarray
+    word: np.ndarray
     count: np.ndarray
-    log_word: np.ndarray
-    word_class: np.ndarray
-    log_class: np.ndarray
+    word_value: np.ndarray
     pair: np.ndarray
-    log_pair: np.ndarray
-    pair_count: float
-    log_backoff: np.ndarray
+    pair_value: np.ndarray
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Text index and word hash of every token: lower-case A-Z, split at ASCII
-    white space, and one end after each text."""
+    """Text index and word hash, as a negative number, of every token: lower-case
+    A-Z, split at ASCII white space, and one end after each text."""
     found = words(pc.ascii_lower(texts))
     size = np.bincount(found.doc, minlength=len(texts)) + 1
     out = np.full(size.sum(), END)
     inner = np.ones(len(out), bool)
     inner[np.cumsum(size) - 1] = False
-    out[inner] = found.hash
-    return np.repeat(np.arange(len(texts)), size), out
+    out[inner] = found.hash | NEGATIVE
+    return np.repeat(np.arange(len(texts)), size), out.view(np.int64)
 
 
 def lookup(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -105,122 +103,117 @@ def _discounted(n: Column, factors: np.ndarray) -> Column:
     return n * F.coalesce(F.get(F.array(*map(F.lit, factors.tolist())), n.cast("int")), F.lit(1.0))
 
 
-def train(docs: DataFrame, frequent_pair: float = FREQUENT_PAIR) -> Model:
-    """Count all of ``docs``; a NULL text is empty and still has its end."""
+def codes(word: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    at = lookup(frequent, word)
+    return np.where(at >= 0, at, word)
+
+
+def before(doc: np.ndarray, code: np.ndarray, end: int) -> np.ndarray:
+    """The code before each token; a text starts after an end."""
+    out = np.r_[end, code[:-1]]
+    out[np.r_[True, doc[1:] != doc[:-1]][:len(out)]] = end
+    return out
+
+
+def pair_keys(context: np.ndarray, code: np.ndarray) -> np.ndarray:
+    return mix(mix(context.view(np.uint64)) + code.view(np.uint64))
+
+
+def _counted(docs: DataFrame, names: list[str], columns: Callable[..., list[np.ndarray]]) -> DataFrame:
+    """How often each combination of the ``columns`` of all tokens occurs."""
+
+    def summed(gathered: list[list[np.ndarray]]) -> pa.RecordBatch:
+        values = [np.concatenate(parts) for parts in zip(*gathered)]
+        key = values[0] if len(values) == 1 else pair_keys(*values)
+        _, first, n = np.unique(key, return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([*[pa.array(value[first]) for value in values], pa.array(n)], [*names, "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered, size = [], 0
+        for batch in batches:
+            for _, texts in slices(batch.column("text")):
+                gathered.append(columns(*tokens(texts)))
+                size += len(gathered[-1][0])
+                if size >= COUNT_TOKENS:
+                    yield summed(gathered)
+                    gathered, size = [], 0
+        if gathered:
+            yield summed(gathered)
+
+    sums = (docs.select("text").mapInArrow(count, ", ".join(f"{name} long" for name in [*names, "n"]))
+            .groupBy(*names).agg(F.sum("n").alias("n")))
+    return stored(sums.withColumn("part", F.pmod(F.xxhash64(*names), F.lit(PARTS))), "-".join(names), ["part"]).drop("part")
+
 
-    def counted(keys):
-        def summed(gathered: list[np.ndarray]) -> pa.RecordBatch:
-            key, n = np.unique(np.concatenate(gathered), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            gathered, size = [], 0
-            for batch in batches:
-                for _, texts in slices(batch.column("text")):
-                    gathered.append(keys(*tokens(texts)))
-                    size += len(gathered[-1])
-                    if size >= COUNT_TOKENS:
-                        yield summed(gathered)
-                        gathered, size = [], 0
-            if gathered:
-                yield summed(gathered)
-        return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-    part = F.pmod("key", F.lit(PARTS)).alias("part")
-    table = stored(counted(lambda doc, word: word).select("key", "n", part), "words", ["part"])
+def _with_values(rows: DataFrame, code: str, frequent: DataFrame, others: DataFrame) -> DataFrame:
+    """Join the values of the words in the column ``code``: those of frequent
+    words, at most ``1 / FREQUENT``, are broadcast, so no hot word is shuffled."""
+    return (rows.where(F.col(code) >= 0).join(F.broadcast(frequent), code)
+            .unionByName(rows.where(F.col(code) < 0).join(others, code)))
+
+
+def train(docs: DataFrame, frequent: float = FREQUENT, frequent_pair: float = FREQUENT_PAIR) -> Model:
+    """Count all of ``docs``; a NULL text is empty and still has its end."""
+    table = _counted(docs, ["word"], lambda doc, word: [word])
     total, distinct = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     factors = discounts(_times_seen(table))
     seen = table.agg(F.sum(_discounted(F.col("n"), factors))).first()[0] or 0.0
     # without any rare word, half a token is kept for unknown ones
     scale = 1 / (total + 0.5) if total - seen < 0.5 else 1 / total
     log_unknown = float(np.log10(1 - seen * scale))
-    table = table.select(F.col("key").alias("word"), "n", F.log10(_discounted(F.col("n"), factors) * scale).alias("log_p"))
-
-    top = table.where(F.col("n") >= FREQUENT * total).toArrow()
-    frequent = top.column("word").to_numpy().view(np.uint64)
-    order = np.argsort(frequent)
-    frequent, count, log_word = frequent[order], top.column("n").to_numpy()[order], top.column("log_p").to_numpy()[order]
-    common = count >= COMMON * total
-    rare = int(common.sum())  # the class of all other words
-    classes = rare + 1
-    word_class = np.where(common, np.cumsum(common) - 1, rare)
-    single = np.append(10.0 ** log_word[common], 0.0)
-    single[rare] = max(1 - single.sum(), 1e-12)
-
-    def pairs_of(doc: np.ndarray, word: np.ndarray) -> np.ndarray:
-        return pair_keys(classes_of(lookup(frequent, word), word_class, rare), doc, frequent, word_class, classes)
-
-    pairs = stored(counted(pairs_of).select("key", "n", part), "pairs", ["part"])
-    factors = np.append(discounts(_times_seen(pairs)), 1.0)
-    after, scale, log_backoff = _contexts(pairs, factors, single)
-    log_class = np.log10(single)
-
-    def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            key, n = batch.column("key").to_numpy(), batch.column("n").to_numpy()
-            context = key // classes
-            log_p = np.log10(_discounted_counts(n, factors) / after[context] * scale[context])
-            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("n"), pa.array(log_p)], ["key", "n", "log_p"])
-
-    pair_table = pairs.select("key", "n").mapInArrow(weighed, "key long, n long, log_p double")
-    kept = pairs.where(F.col("n") >= frequent_pair * total).select("key", "n").mapInArrow(
-        weighed, "key long, n long, log_p double").toArrow()
-    pair = kept.column("key").to_numpy()
+    table = table.withColumn("log_p", F.log10(_discounted(F.col("n"), factors) * scale))
+    rare = table.where(F.col("n") < frequent * total)
+    top = table.where(F.col("n") >= frequent * total).toArrow().sort_by("word")
+    words = top.column("word").to_numpy()
+    end = int(codes(np.array([END]).view(np.int64), words)[0])
+
+    def pairs_of(doc: np.ndarray, word: np.ndarray) -> list[np.ndarray]:
+        code = codes(word, words)
+        return [before(doc, code, end), code]
+
+    pairs = _counted(docs, ["context", "word"], pairs_of)
+    factors = discounts(_times_seen(pairs))
+    held = docs.sparkSession.createDataFrame(
+        pa.table({"word": pa.array(np.arange(len(words))), "log_p": top.column("log_p")}))
+    single = held, rare.select("word", "log_p")
+    contexts = stored(_contexts(_with_values(pairs, "word", *single), factors), "contexts")
+    weights = contexts.where("context >= 0"), contexts.where("context < 0")
+
+    def valued(some: DataFrame) -> DataFrame:
+        """What a pair's own probability adds to that of backing off."""
+        known = _with_values(_with_values(some, "context", *weights), "word", *single)
+        return known.select("context", "word", (F.log10(_discounted(F.col("n"), factors)) + F.col("log_share")
+                                                - F.col("log_backoff") - F.col("log_p")).alias("value"))
+
+    backoff = np.zeros(len(words))
+    sums = weights[0].select("context", "log_backoff").toArrow()
+    backoff[sums.column("context").to_numpy()] = sums.column("log_backoff").to_numpy()
+    kept = valued(pairs.where(F.col("n") >= frequent_pair * total)).toArrow()
+    pair = pair_keys(kept.column("context").to_numpy(), kept.column("word").to_numpy())
     order = np.argsort(pair)
-    return Model(table, pair_table, total, distinct, log_unknown, frequent, count, log_word, word_class, log_class,
-                 pair[order], kept.column("log_p").to_numpy()[order], frequent_pair * total, log_backoff)
-
-
-def _discounted_counts(n: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    return n * factors[np.minimum(n, len(factors) - 1)]
-
-
-def _contexts(pairs: DataFrame, factors: np.ndarray, single: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per context how often it occurs, a scale for its pairs' probabilities
-    and its log backoff weight, such that all probabilities after it add up to
-    1. A context whose counts free nothing gives up half a count if some class
-    never followed it."""
-    names = ["n", "held", "lower", "followers"]
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(names), len(single)))
-        for batch in batches:
-            n = batch.column("n").to_numpy()
-            context, successor = np.divmod(batch.column("key").to_numpy(), len(single))
-            for row, value in zip(total, (n, _discounted_counts(n, factors), single[successor], np.ones(len(n)))):
-                row += np.bincount(context, value, minlength=len(single))
-        seen = np.flatnonzero(total[0])
-        yield pa.RecordBatch.from_arrays([pa.array(seen), *map(pa.array, total[:, seen])], ["context", *names])
-
-    sums = (pairs.select("key", "n").mapInArrow(summed, "context long, n double, held double, lower double, followers double")
-            .groupBy("context").agg(*[F.sum(name).alias(name) for name in names]).toArrow())
-    after, held, lower, followers = np.zeros((len(names), len(single)))
-    for values, name in zip((after, held, lower, followers), names):
-        values[sums.column("context").to_numpy()] = sums.column(name).to_numpy()
-    after = np.maximum(after, 1)
-    held /= after
-    full = followers == len(single)
-    most = np.where(full, 1.0, 1 - 0.5 / (after + 0.5))
-    scale = np.where(full | (held > most), most / np.maximum(held, 1e-300), 1.0)
-    backoff = np.where(full, 1.0, (1 - held * scale) / np.maximum(1 - lower, 1e-12))
-    return after, scale, np.log10(backoff)
-
-
-def classes_of(at: np.ndarray, word_class: np.ndarray, rare: int) -> np.ndarray:
-    return np.where(at >= 0, np.append(word_class, rare)[at], rare)
-
-
-def pair_keys(token_class: np.ndarray, doc: np.ndarray, frequent: np.ndarray, word_class: np.ndarray,
-              classes: int) -> np.ndarray:
-    """Each token with the class before it; a text starts after an end."""
-    end = int(classes_of(lookup(frequent, np.array([END])), word_class, classes - 1)[0])
-    before = np.r_[end, token_class[:-1]]
-    before[np.r_[True, doc[1:] != doc[:-1]]] = end
-    return before.astype(np.int64) * classes + token_class
+    word_table = rare.join(weights[1].withColumnRenamed("context", "word"), "word", "left").select(
+        F.col("word").alias("key"), "n", (F.col("log_p") + F.coalesce("log_backoff", F.lit(0.0))).alias("value"))
+    pair_table = valued(pairs.where(F.col("n") < frequent_pair * total)).select(
+        F.xxhash64("context", "word").alias("key"), F.lit(0).cast("long").alias("n"), "value")
+    return Model(word_table, pair_table, total, distinct, log_unknown, words, top.column("n").to_numpy(),
+                 top.column("log_p").to_numpy() + backoff, pair[order], kept.column("value").to_numpy()[order])
+
+
+def _contexts(pairs: DataFrame, factors: np.ndarray) -> DataFrame:
+    """Per context the log of what one count is worth after it and its log
+    backoff weight, such that all probabilities after it add up to 1. A context
+    whose counts free nothing gives up half a count."""
+    sums = pairs.groupBy("context").agg(F.sum("n").alias("after"), F.sum(_discounted(F.col("n"), factors)).alias("held"),
+                                        F.sum(F.pow(F.lit(10.0), "log_p")).alias("lower"))
+    most = F.col("after") * (1 - 0.5 / (F.col("after") + 0.5))
+    kept = F.least("held", most)
+    return sums.select("context", F.log10(kept / F.col("held") / F.col("after")).alias("log_share"),
+                       F.log10((1 - kept / F.col("after")) / F.greatest(1 - F.col("lower"), F.lit(1e-12))).alias("log_backoff"))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of every text.
+    """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of
+    every text. Rows that share a ``doc_id`` are added up.
 
     ``score`` is the log10 probability of the whole text: per token the pair's
     probability if the pair is in the model, else the context's backoff weight
@@ -228,76 +221,62 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     uses single words with half a count added to each.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rare = len(model.log_class) - 1
     base = float(np.log10(model.tokens + 0.5 * (model.distinct + 1)))
-    local = model._replace(word_table=None, pair_table=None)
+    m = model._replace(word_table=None, pair_table=None)
+    end = int(codes(np.array([END]).view(np.int64), m.word)[0])
     sums = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = local
         for batch in batches:
             for first, texts in slices(batch.column("text")):
                 doc, word = tokens(texts)
-                at = lookup(m.frequent, word)
-                token_class = classes_of(at, m.word_class, rare)
-                pair = pair_keys(token_class, doc, m.frequent, m.word_class, rare + 1)
-                known = lookup(m.pair, pair)
-                log_p = m.log_backoff[pair // (rare + 1)] + m.log_class[token_class]
-                log_p[known >= 0] = m.log_pair[known[known >= 0]]
-                # a word of the rare class has its part of the class's probability
-                here = at >= 0
-                inner = here & (token_class == rare)
-                log_p[inner] += m.log_word[at[inner]] - m.log_class[rare]
-                plain = np.bincount(doc[here], np.log10(m.count[at[here]] + 0.5) - base, minlength=len(texts))
+                code = codes(word, m.word)
+                context = before(doc, code, end)
+                pair = pair_keys(context, code)
+                here, at = code >= 0, lookup(m.pair, pair)
+                held, number = at >= 0, len(texts)
+                known = np.bincount(doc[here], minlength=number)
+                # without any frequent word numpy counts in integers
+                plain = np.bincount(doc[here], np.log10(m.count[code[here]] + 0.5) - base, number).astype(float)
+                log_p = (np.bincount(doc[here], m.word_value[code[here]], number)
+                         + np.bincount(doc[held], m.pair_value[at[held]], number)).astype(float)
                 own = pa.StructArray.from_arrays(
-                    [pa.array(np.bincount(doc, minlength=len(texts))), pa.array(np.bincount(doc[here], minlength=len(texts))),
-                     pa.array(plain.astype(float)),  # without any frequent word numpy counts in integers
-                     pa.array(np.bincount(doc, log_p, minlength=len(texts)))], fields=list(sums))
+                    [pa.array(np.bincount(doc, minlength=number)), pa.array(known), pa.array(plain), pa.array(log_p)],
+                    fields=list(sums))
                 # each text has a row of its sums, then one for every rare word and rare pair to look up
-                words_of, rare_words, word_times = _distinct(doc[~here], word[~here])
-                pairs_of, rare_pairs, pair_times = _distinct(doc[known < 0], pair[known < 0].view(np.uint64))
-                none = np.zeros(len(texts), np.int64)
-                owner = np.r_[np.arange(len(texts)), words_of, pairs_of]
+                rare_words, word_times = _distinct(doc, word, ~here)
+                rare_pairs, pair_times = _distinct(doc, pair, ~held)
+                tokens_of = np.r_[np.searchsorted(doc, np.arange(number)), rare_words, rare_pairs]
+                is_pair = np.arange(len(tokens_of)) >= number + len(rare_words)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(first + owner)),
-                     pa.array(np.arange(len(owner)) >= len(texts) + len(rare_words)),
-                     pa.array(np.r_[word[np.searchsorted(doc, np.arange(len(texts)))], rare_words, rare_pairs].view(np.int64)),
-                     pa.array(np.r_[none, word_times, pair_times].astype(np.int32)),
-                     pa.concat_arrays([own, pa.nulls(len(owner) - len(texts), sums)])],
-                    ["doc_id", "is_pair", "key", "times", "own"])
-
-    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """What a pair's own probability adds to that of backing off."""
-        for batch in batches:
-            context, successor = np.divmod(batch.column("key").to_numpy(), rare + 1)
-            gain = batch.column("log_p").to_numpy() - local.log_backoff[context] - local.log_class[successor]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(gain)], ["key", "gain"])
+                    [batch.column("doc_id").take(pa.array(first + doc[tokens_of])),
+                     pa.array(context[tokens_of], mask=~is_pair), pa.array(code[tokens_of]),
+                     pa.array(np.r_[np.zeros(number), word_times, pair_times].astype(np.int32)),
+                     pa.concat_arrays([own, pa.nulls(len(tokens_of) - number, sums)])],
+                    ["doc_id", "context", "word", "times", "own"])
 
     rows = docs.select("doc_id", "text").mapInArrow(
-        scored, f"doc_id {kind}, is_pair boolean, key long, times int,"
+        scored, f"doc_id {kind}, context long, word long, times int,"
                 " own struct<n_tokens: long, n_known: long, base_score: double, score: double>")
-    log_rare = F.lit(float(model.log_class[rare]))
-    rare_pairs = model.pair_table.where(F.col("n") < model.pair_count).select("key", "log_p").mapInArrow(
-        gains, "key long, gain double")
-    table = model.word_table.select(F.lit(False).alias("is_pair"), F.col("word").alias("key"), "n",
-                                    (F.col("log_p") - log_rare).alias("gain")).unionByName(
-        rare_pairs.select(F.lit(True).alias("is_pair"), "key", F.lit(0).cast("long").alias("n"), "gain"))
-    of_word, n = ~F.col("is_pair"), F.coalesce("n", F.lit(0))
-    absent = F.when(of_word, F.lit(model.log_unknown) - log_rare).otherwise(0.0)
+    of_word, n = F.col("context").isNull(), F.coalesce("n", F.lit(0))
+    rows = rows.select("doc_id", of_word.alias("of_word"), "times", "own",
+                       F.when(of_word, F.col("word")).otherwise(F.xxhash64("context", "word")).alias("key"))
+    of_word = F.col("of_word")
+    absent = F.when(of_word, F.lit(model.log_unknown)).otherwise(0.0)
 
     def total(name: str, looked_up: Column) -> Column:
         return F.sum(F.coalesce(F.col("own")[name], looked_up)).alias(name)
 
-    return rows.join(table, ["is_pair", "key"], "left").groupBy("doc_id").agg(
+    return rows.join(model.word_table.unionByName(model.pair_table), "key", "left").groupBy("doc_id").agg(
         total("n_tokens", F.lit(0)),
         total("n_known", F.when(of_word & (n > 0), F.col("times")).otherwise(0)),
         total("base_score", F.when(of_word, F.col("times") * (F.log10(n + 0.5) - F.lit(base))).otherwise(0.0)),
-        total("score", F.col("times") * F.coalesce("gain", absent)))
+        total("score", F.col("times") * F.coalesce("value", absent)))
 
 
-def _distinct(doc: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's distinct keys: text index, key and how often it occurs."""
-    order = np.lexsort((key, doc))
-    doc, key = doc[order], key[order]
-    new = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (key[1:] != key[:-1])][:len(doc)])
-    return doc[new], key[new], np.diff(np.r_[new, len(doc)])
+def _distinct(doc: np.ndarray, key: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the ``wanted`` tokens, one for each text and key, and how often it occurs."""
+    at = np.flatnonzero(wanted)
+    at = at[np.lexsort((key[at], doc[at]))]
+    new = np.flatnonzero(np.r_[True, (doc[at[1:]] != doc[at[:-1]]) | (key[at[1:]] != key[at[:-1]])][:len(at)])
+    return at[new], np.diff(np.r_[new, len(at)])

@@ -1,6 +1,7 @@
 """Operators on documents, against plain computations on small made-up rows."""
 
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -215,24 +216,57 @@ def test_quality_of_unseen_texts(spark):
     assert all(row["score"] == 0.5 for row in quality.score(docs, quality.train(docs, labels.limit(0))).collect())
 
 
-def test_language_model_is_a_distribution(spark):
-    docs = documents(spark, [prose(i, 200, 60) for i in range(30)] + ODD)
-    model = language_model.train(docs, frequent_pair=0.0)
-    context, successor = np.divmod(model.pair, len(model.log_class))
-    for h in range(len(model.log_class)):
-        p = 10 ** (model.log_backoff[h] + model.log_class)
-        p[successor[context == h]] = 10 ** model.log_pair[context == h]
-        assert p.sum() == pytest.approx(1, abs=1e-9)
-    total = sum(10 ** row["log_p"] for row in model.word_table.collect()) + 10 ** model.log_unknown
-    assert total == pytest.approx(1, abs=1e-9)
-    got = rows_by_id(language_model.score(docs, model))
-    assert len(got) == 36 and got[30]["n_tokens"] == got[31]["n_tokens"] == 1
-    # pairs joined from the table count as much as those held in the tasks
-    joined = rows_by_id(language_model.score(docs, language_model.train(docs, frequent_pair=1.0)))
-    for i, row in got.items():
-        assert joined[i]["n_known"] == row["n_known"] and joined[i]["score"] == pytest.approx(row["score"], abs=1e-6)
-    new = rows_by_id(language_model.score(documents(spark, ["never seen", None]), language_model.train(docs.limit(0))))
-    assert new[0]["n_tokens"] == 3 and new[0]["n_known"] == 0
+def plain_katz(texts):
+    """Base score and score of a text, by a word-by-word computation over ``texts``."""
+    split = [[*re.findall(r"[^ \t\n\v\f\r]+", (text or "").lower()), None] for text in texts]
+    single = Counter(word for text in split for word in text)
+    pairs = Counter(pair for text in split for pair in zip([None, *text], text))
+    total = sum(single.values())
+
+    def discounted(counts):
+        factor = language_model.discounts(Counter(counts.values()))
+        return {key: n * (factor[n] if n < len(factor) else 1) for key, n in counts.items()}
+
+    p = {word: n / total for word, n in discounted(single).items()}
+    unknown = 1 - sum(p.values())
+    after, left = {}, {}
+    for (context, word), n in discounted(pairs).items():
+        after.setdefault(context, {})[word] = n / single[context]
+    for context, seen in after.items():
+        most = 1 - 0.5 / (single[context] + 0.5)
+        held = sum(seen.values())
+        after[context] = {word: q * min(1, most / held) for word, q in seen.items()}
+        left[context] = (1 - sum(after[context].values())) / (1 - sum(p[word] for word in seen))
+        everything = sum(after[context].values()) + left[context] * (unknown + sum(q for word, q in p.items() if word not in seen))
+        assert everything == pytest.approx(1)
+
+    def score(text):
+        base = logs = 0
+        text = [*re.findall(r"[^ \t\n\v\f\r]+", (text or "").lower()), None]
+        for context, word in zip([None, *text], text):
+            base += np.log10((single[word] + 0.5) / (total + 0.5 * (len(single) + 1)))
+            logs += np.log10(after.get(context, {}).get(word) or left.get(context, 1) * p.get(word, unknown))
+        return base, logs, sum(word in single for word in text), len(text)
+    return score
+
+
+@pytest.mark.parametrize("shares", [(0.0, 0.0), (0.004, 0.0005), (2.0, 2.0)])  # held in tasks: all, some, nothing
+def test_language_model_equals_plain_katz(spark, shares):
+    texts = [prose(i, 200, 90) for i in range(12)] + ODD[:5] + ["one word " * 40]
+    new = [prose(50, 80, 130), "never seen", *texts]
+    expected = plain_katz(texts)
+    model = language_model.train(documents(spark, texts), *shares)
+    got = rows_by_id(language_model.score(documents(spark, new), model))
+    for i, text in enumerate(new):
+        row = got[i]
+        assert (row["base_score"], row["score"], row["n_known"], row["n_tokens"]) == pytest.approx(expected(text), abs=1e-6)
+
+
+def test_language_model_of_nothing(spark):
+    docs = documents(spark, ["never seen", None])
+    new = rows_by_id(language_model.score(docs, language_model.train(docs.limit(0))))
+    assert new[0]["n_tokens"] == 3 and new[0]["n_known"] == 0 and new[0]["score"] <= 0
+    assert language_model.score(docs.limit(0), language_model.train(docs)).count() == 0
 
 
 def test_mix_meets_the_targets(spark):
