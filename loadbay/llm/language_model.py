@@ -17,6 +17,7 @@ joined from the tables, with the same result.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -28,11 +29,13 @@ from loadbay.llm.tables import stored
 from loadbay.llm.words import mix, slices, words
 
 #: Words and pairs from these shares on are looked up in the tasks, rarer ones are joined.
-FREQUENT = 1e-6
+FREQUENT = 3e-7
 FREQUENT_PAIR = 1e-7
 #: Counts above this are trusted as they are.
 TRUSTED = 5
-PARTS = 16
+#: Parts of the tables, by word. Texts are scored against one after the other, so
+#: that only a part of what is looked up lies on the disks at a time.
+PARTS = 3
 #: Tokens counted together in a task before their sums are passed on.
 COUNT_TOKENS = 400_000
 NEGATIVE = np.uint64(1 << 63)
@@ -40,7 +43,7 @@ END = np.uint64(0x2545F4914F6CDD1D) | NEGATIVE  # stands for the end of a text
 
 
 class Model(NamedTuple):
-    """``word_table`` has ``key``, ``n`` and ``value`` of every word that is not
+    """``word_table`` has ``key``, ``part``, ``n`` and ``value`` of every word that is not
     frequent, ``pair_table`` the same of every such pair. The rest serves the
     tasks: frequent words (sorted hashes) with their counts and values, and
     frequent pairs (sorted keys) with their values.
@@ -142,7 +145,7 @@ def _counted(docs: DataFrame, names: list[str], columns: Callable[..., list[np.n
 
     sums = (docs.select("text").mapInArrow(count, ", ".join(f"{name} long" for name in [*names, "n"]))
             .groupBy(*names).agg(F.sum("n").alias("n")))
-    return stored(sums.withColumn("part", F.pmod(F.xxhash64(*names), F.lit(PARTS))), "-".join(names), ["part"]).drop("part")
+    return stored(sums.withColumn("part", F.pmod("word", F.lit(PARTS)).cast("int")), "-".join(names), ["part"], free_shuffles=True)
 
 
 def _with_values(rows: DataFrame, code: str, frequent: DataFrame, others: DataFrame) -> DataFrame:
@@ -176,13 +179,13 @@ def train(docs: DataFrame, frequent: float = FREQUENT, frequent_pair: float = FR
     held = docs.sparkSession.createDataFrame(
         pa.table({"word": pa.array(np.arange(len(words))), "log_p": top.column("log_p")}))
     single = held, rare.select("word", "log_p")
-    contexts = stored(_contexts(_with_values(pairs, "word", *single), factors), "contexts")
+    contexts = stored(_contexts(_with_values(pairs, "word", *single), factors), "contexts", free_shuffles=True)
     weights = contexts.where("context >= 0"), contexts.where("context < 0")
 
     def valued(some: DataFrame) -> DataFrame:
         """What a pair's own probability adds to that of backing off."""
         known = _with_values(_with_values(some, "context", *weights), "word", *single)
-        return known.select("context", "word", (F.log10(_discounted(F.col("n"), factors)) + F.col("log_share")
+        return known.select("context", "word", "part", (F.log10(_discounted(F.col("n"), factors)) + F.col("log_share")
                                                 - F.col("log_backoff") - F.col("log_p")).alias("value"))
 
     backoff = np.zeros(len(words))
@@ -192,9 +195,9 @@ def train(docs: DataFrame, frequent: float = FREQUENT, frequent_pair: float = FR
     pair = pair_keys(kept.column("context").to_numpy(), kept.column("word").to_numpy())
     order = np.argsort(pair)
     word_table = rare.join(weights[1].withColumnRenamed("context", "word"), "word", "left").select(
-        F.col("word").alias("key"), "n", (F.col("log_p") + F.coalesce("log_backoff", F.lit(0.0))).alias("value"))
+        F.col("word").alias("key"), "part", "n", (F.col("log_p") + F.coalesce("log_backoff", F.lit(0.0))).alias("value"))
     pair_table = valued(pairs.where(F.col("n") < frequent_pair * total)).select(
-        F.xxhash64("context", "word").alias("key"), F.lit(0).cast("long").alias("n"), "value")
+        F.xxhash64("context", "word").alias("key"), "part", F.lit(0).cast("long").alias("n"), "value")
     return Model(word_table, pair_table, total, distinct, log_unknown, words, top.column("n").to_numpy(),
                  top.column("log_p").to_numpy() + backoff, pair[order], kept.column("value").to_numpy()[order])
 
@@ -220,6 +223,14 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     and the single probability, else that of an unknown word. ``base_score``
     uses single words with half a count added to each.
     """
+    parts = [stored(_scored(docs, model, part), "scores", free_shuffles=True) for part in range(PARTS)]
+    names = ["n_tokens", "n_known", "base_score", "score"]
+    return reduce(DataFrame.unionByName, parts).groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in names])
+
+
+def _scored(docs: DataFrame, model: Model, part: int) -> DataFrame:
+    """What the words and pairs in one part of the tables add to each text's
+    sums; the first part has what the tasks hold, too."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     base = float(np.log10(model.tokens + 0.5 * (model.distinct + 1)))
     m = model._replace(word_table=None, pair_table=None)
@@ -241,11 +252,12 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                 log_p = (np.bincount(doc[here], m.word_value[code[here]], number)
                          + np.bincount(doc[held], m.pair_value[at[held]], number)).astype(float)
                 own = pa.StructArray.from_arrays(
-                    [pa.array(np.bincount(doc, minlength=number)), pa.array(known), pa.array(plain), pa.array(log_p)],
+                    [pa.array(value * (part == 0)) for value in (np.bincount(doc, minlength=number), known, plain, log_p)],
                     fields=list(sums))
                 # each text has a row of its sums, then one for every rare word and rare pair to look up
-                rare_words, word_times = _distinct(doc, word, ~here)
-                rare_pairs, pair_times = _distinct(doc, pair, ~held)
+                wanted = code % PARTS == part
+                rare_words, word_times = _distinct(doc, word, wanted & ~here)
+                rare_pairs, pair_times = _distinct(doc, pair, wanted & ~held)
                 tokens_of = np.r_[np.searchsorted(doc, np.arange(number)), rare_words, rare_pairs]
                 is_pair = np.arange(len(tokens_of)) >= number + len(rare_words)
                 yield pa.RecordBatch.from_arrays(
@@ -267,7 +279,8 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     def total(name: str, looked_up: Column) -> Column:
         return F.sum(F.coalesce(F.col("own")[name], looked_up)).alias(name)
 
-    return rows.join(model.word_table.unionByName(model.pair_table), "key", "left").groupBy("doc_id").agg(
+    table = model.word_table.unionByName(model.pair_table).where(F.col("part") == part).drop("part")
+    return rows.join(table, "key", "left").groupBy("doc_id").agg(
         total("n_tokens", F.lit(0)),
         total("n_known", F.when(of_word & (n > 0), F.col("times")).otherwise(0)),
         total("base_score", F.when(of_word, F.col("times") * (F.log10(n + 0.5) - F.lit(base))).otherwise(0.0)),

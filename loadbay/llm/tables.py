@@ -11,11 +11,22 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+#: Whether Spark removes an action's shuffle files as soon as it is done.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame, name: str, partition_by: list[str] | None = None, free_shuffles: bool = False) -> DataFrame:
     """Write ``df`` as Parquet into the cluster's shared folder and read it
-    back: later steps start from the files, also after executors are lost."""
+    back: later steps start from the files, also after executors are lost.
+    With ``free_shuffles``, what was shuffled for it leaves the disks at once."""
     path = new_state_dir(df.sparkSession, name)
-    df.write.partitionBy(*partition_by or []).parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES)
+    conf.set(FREE_SHUFFLES, str(free_shuffles or before == "true").lower())
+    try:
+        df.write.partitionBy(*partition_by or []).parquet(path)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
