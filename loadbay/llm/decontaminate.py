@@ -27,6 +27,8 @@ SEED_SPAN = 3
 MATCH, MISMATCH, GAP = 1.0, 1.0, 1.0
 #: Aligned share of a test item from which a document counts as contaminated.
 MIN_SCORE = 0.5
+#: An alignment of so many words counts however long the item is.
+LONG_WORDS = 50
 
 
 class Items(NamedTuple):
@@ -145,7 +147,8 @@ def _score(found: Words, items: Items, window: tuple) -> float:
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE,
                  part_characters: int = PART_CHARACTERS) -> DataFrame:
     """``doc_id``, ``item_id`` and ``score`` of every document that holds at
-    least ``min_score`` of a test item, edited or not.
+    least ``min_score`` of a test item, edited or not, or whose alignment with
+    the item is worth ``LONG_WORDS`` matching words, however long the item is.
 
     Words are compared without case and punctuation. Repeated items count
     once each; NULL and empty texts on either side match nothing.
@@ -160,12 +163,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_S
 
 def _contaminated_by(docs: DataFrame, benchmark: DataFrame, min_score: float) -> DataFrame:
     items = _items(docs, benchmark.toArrow())
+    length = np.maximum(np.diff(items.bounds), 1)
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, texts in slices(batch.column("text")):
                 rows = [(at + text, items.ids[item], score) for text, item, score in _matches(_words(texts), items)
-                        if score >= min_score]
+                        if score >= min(min_score, LONG_WORDS * MATCH / length[item])]
                 text, item, score = zip(*rows) if rows else ((), (), ())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(text, pa.int64())), pa.array(item, item_type),

@@ -1,5 +1,6 @@
 """Personal data: patterns propose spans, checksums confirm them, and nearby
-words adjust their score."""
+words adjust their score. A doubtful span, such as digits in groups without a
+country code, counts only if a word before it says what it is."""
 
 from __future__ import annotations
 
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 #: Kinds in the order in which spans with one start are listed.
-KINDS = ("email", "ip", "card", "phone", "iban")
+KINDS = ("email", "ip", "card", "phone", "iban", "local_phone")
 
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 NOT_LOCAL = re.compile(r"[^A-Za-z0-9._%+-]")
@@ -20,18 +21,24 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+LOCAL_PHONE = re.compile(r"(?<![A-Za-z0-9+.,-])\(?[0-9]{2,5}\)?(?:[ /-][0-9]{2,5}){1,4}(?![A-Za-z0-9])")
 
 #: Words that make a kind likelier when they stand shortly before a span.
 CONTEXT = {
-    "email": ("mail", "contact", "write"),
+    "email": ("email", "mail", "contact", "write"),
     "ip": ("ip", "host", "server", "address"),
     "card": ("card", "visa", "credit", "payment"),
-    "phone": ("phone", "tel", "call", "mobile", "fax"),
+    "phone": ("phone", "telephone", "tel", "call", "mobile", "fax"),
+    "local_phone": ("phone", "telephone", "tel", "call", "mobile", "fax"),
     "iban": ("iban", "account", "bank", "transfer"),
 }
+CONTEXT_WORDS = {kind: re.compile(rf"(?<![^\W_])(?:{'|'.join(near)})(?![^\W_])", re.IGNORECASE) for kind, near in CONTEXT.items()}
 CONTEXT_CHARACTERS = 40
-#: How sure a confirmed span of each kind is without context.
-CERTAINTY = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.9}
+#: How sure a confirmed span of each kind is without context, and what context adds.
+CERTAINTY = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.9, "local_phone": 0.4}
+CONTEXT_ADDS = 0.2
+#: Spans below this score are not reported.
+MIN_SCORE = 0.5
 
 
 class Span(NamedTuple):
@@ -84,15 +91,21 @@ def candidates(text: str) -> Iterator[tuple[str, int, int]]:
     for found in IBAN.finditer(text):
         if mod97(found[0].replace(" ", "")):
             yield "iban", *found.span()
+    for found in LOCAL_PHONE.finditer(text):
+        if 9 <= sum(c.isdigit() for c in found[0]) <= 13:
+            yield "local_phone", *found.span()
 
 
 def spans(text: str) -> list[Span]:
-    """All spans by start, then kind. Ends are exclusive; positions count characters."""
+    """All spans by start, then kind. Ends are exclusive; positions count
+    characters. A doubtful span inside or across another one is left out."""
     out = []
     for kind, start, end in candidates(text):
-        before = text[max(0, start - CONTEXT_CHARACTERS):start].lower()
-        near = any(word in before for word in CONTEXT[kind])
-        out.append(Span(kind, start, end, round(min(1.0, CERTAINTY[kind] + 0.2 * near), 2)))
+        near = CONTEXT_WORDS[kind].search(text, max(0, start - CONTEXT_CHARACTERS), start) is not None
+        score = round(min(1.0, CERTAINTY[kind] + CONTEXT_ADDS * near), 2)
+        doubtful = CERTAINTY[kind] < MIN_SCORE
+        if score >= MIN_SCORE and not (doubtful and any(s.start < end and start < s.end for s in out)):
+            out.append(Span(kind, start, end, score))
     return sorted(out, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
@@ -129,7 +142,7 @@ def find(docs: DataFrame) -> DataFrame:
         found, f"doc_id {kind}, spans array<struct<kind: string, start: int, end: int, score: double>>")
 
 
-def mask(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+def mask(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """The same rows and columns with personal data in ``text`` masked where
     its score is at least ``min_score``."""
 
