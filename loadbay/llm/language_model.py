@@ -6,18 +6,22 @@ to the words that never followed it, in proportion to their single
 probabilities, with a weight that makes the probabilities after every context
 add up to exactly 1.
 
-Every word, every pair and every context's weight is in a table; words and pairs
-are Parquet, partitioned by a part of their key. A word is known by a code: its place among the
-words from a share of ``FREQUENT`` on, or else its hash, which is negative.
-Tasks hold the frequent words and the pairs from a share of ``FREQUENT_PAIR``
-on, at most ``1 / share`` entries at any size of the corpus; all others are
-joined from the tables, with the same result.
+Every word and every pair is in a table. A word is known by a code: its place
+among the words from a share of ``FREQUENT`` on, or else its hash, which is
+negative. Tasks hold the frequent words and pairs, at most ``1 / FREQUENT``
+each at any size of the corpus. All other pairs lie in buckets of bounded size,
+those after a rare context together and those after a frequent one spread. Texts
+send their pairs to the buckets, packed in arrays, and get sums back.
+
+Each token but the end is the context of one other, and the first context of a
+text stands for its end. So counts of contexts are counts of words, and a
+bucket knows both.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import reduce
+import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -28,40 +32,40 @@ from pyspark.sql import Column, DataFrame, functions as F
 from loadbay.llm.tables import stored
 from loadbay.llm.words import mix, slices, words
 
-#: Words and pairs from these shares on are looked up in the tasks, rarer ones are joined.
-FREQUENT = 3e-7
-FREQUENT_PAIR = 1e-7
+#: Words and pairs from this share on are looked up in the tasks.
+FREQUENT = 5e-7
 #: Counts above this are trusted as they are.
 TRUSTED = 5
-#: Parts of the tables, by word. Texts are scored against one after the other, so
-#: that only a part of what is looked up lies on the disks at a time.
-PARTS = 3
-#: Tokens counted together in a task before their sums are passed on.
+#: Tokens of the corpus for each bucket of pairs.
+BUCKET_TOKENS = 1_500_000
+#: Tokens that a task counts or looks up together.
 COUNT_TOKENS = 400_000
 NEGATIVE = np.uint64(1 << 63)
 END = np.uint64(0x2545F4914F6CDD1D) | NEGATIVE  # stands for the end of a text
 
 
 class Model(NamedTuple):
-    """``word_table`` has ``key``, ``part``, ``n`` and ``value`` of every word that is not
-    frequent, ``pair_table`` the same of every such pair. The rest serves the
-    tasks: frequent words (sorted hashes) with their counts and values, and
-    frequent pairs (sorted keys) with their values.
-
-    A word's value is its log probability plus its log backoff weight as a
-    context; a pair's is what its own log probability adds to backing off. So
-    the values of a text's words and pairs add up to its log probability."""
+    """``word_table`` has ``word``, ``n`` and ``log_p`` of every word that is not
+    frequent. ``pair_table`` has a row for each ``bucket`` with its pairs in
+    arrays, and rows with what rare words add to a rare context's followers.
+    The rest serves the tasks: frequent words (sorted hashes) with counts, log
+    probabilities and the logs of a count's worth and of the backoff weight
+    after them; frequent pairs (sorted keys) with log probabilities."""
 
     word_table: DataFrame
     pair_table: DataFrame
+    buckets: int
     tokens: int
     distinct: int
     log_unknown: float
+    factors: np.ndarray
     word: np.ndarray
     count: np.ndarray
-    word_value: np.ndarray
+    log_p: np.ndarray
+    log_share: np.ndarray
+    log_backoff: np.ndarray
     pair: np.ndarray
-    pair_value: np.ndarray
+    pair_log_p: np.ndarray
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -97,11 +101,6 @@ def discounts(times: dict[int, int]) -> np.ndarray:
     return out
 
 
-def _times_seen(table: DataFrame) -> dict[int, int]:
-    return {row["n"]: row["times"] for row in table.where(F.col("n") <= TRUSTED + 1)
-            .groupBy("n").agg(F.count("*").alias("times")).collect()}
-
-
 def _discounted(n: Column, factors: np.ndarray) -> Column:
     return n * F.coalesce(F.get(F.array(*map(F.lit, factors.tolist())), n.cast("int")), F.lit(1.0))
 
@@ -122,44 +121,107 @@ def pair_keys(context: np.ndarray, code: np.ndarray) -> np.ndarray:
     return mix(mix(context.view(np.uint64)) + code.view(np.uint64))
 
 
-def _counted(docs: DataFrame, names: list[str], columns: Callable[..., list[np.ndarray]]) -> DataFrame:
-    """How often each combination of the ``columns`` of all tokens occurs."""
+def _bucket(context: np.ndarray, pair: np.ndarray, buckets: int) -> np.ndarray:
+    return (mix(np.where(context >= 0, pair, context.view(np.uint64))) % np.uint64(buckets)).astype(np.int32)
+
+
+def _packed(bounds: np.ndarray, values: np.ndarray) -> pa.Array:
+    """The bytes of each run of ``values`` between two ``bounds``."""
+    values = np.ascontiguousarray(values)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [
+        None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *[np.frombuffer(value.as_buffer(), kind) for value in column if value.is_valid]])
+
+
+def _starts(*values: np.ndarray) -> np.ndarray:
+    """Where runs of equal values begin."""
+    new = np.zeros(len(values[0]), bool)
+    new[:1] = True
+    for value in values:
+        new[1:] |= value[1:] != value[:-1]
+    return np.flatnonzero(new)
 
-    def summed(gathered: list[list[np.ndarray]]) -> pa.RecordBatch:
-        values = [np.concatenate(parts) for parts in zip(*gathered)]
-        key = values[0] if len(values) == 1 else pair_keys(*values)
-        _, first, n = np.unique(key, return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([*[pa.array(value[first]) for value in values], pa.array(n)], [*names, "n"])
+
+def _count_words(docs: DataFrame) -> DataFrame:
+    def summed(gathered: list[np.ndarray]) -> pa.RecordBatch:
+        word, n = np.unique(np.concatenate(gathered), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(word), pa.array(n)], ["word", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered, size = [], 0
-        for batch in batches:
-            for _, texts in slices(batch.column("text")):
-                gathered.append(columns(*tokens(texts)))
-                size += len(gathered[-1][0])
-                if size >= COUNT_TOKENS:
-                    yield summed(gathered)
-                    gathered, size = [], 0
-        if gathered:
-            yield summed(gathered)
+        for gathered in _gathered(batches):
+            yield summed([word for _, word in gathered])
+
+    return stored(docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")),
+                  "words", free_shuffles=True)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
+    """Tokens of some slices of texts at a time."""
+    gathered, size = [], 0
+    for batch in batches:
+        for _, texts in slices(batch.column("text")):
+            gathered.append(tokens(texts))
+            size += len(gathered[-1][0])
+            if size >= COUNT_TOKENS:
+                yield gathered
+                gathered, size = [], 0
+    if gathered:
+        yield gathered
+
+
+PAIRS = "bucket int, context binary, word binary, n binary"
+
 
-    sums = (docs.select("text").mapInArrow(count, ", ".join(f"{name} long" for name in [*names, "n"]))
-            .groupBy(*names).agg(F.sum("n").alias("n")))
-    return stored(sums.withColumn("part", F.pmod("word", F.lit(PARTS)).cast("int")), "-".join(names), ["part"], free_shuffles=True)
+def _count_pairs(docs: DataFrame, frequent: np.ndarray, end: int, buckets: int) -> DataFrame:
+    """One row for each bucket with its pairs, in the order of their keys."""
 
+    def summed(context: np.ndarray, word: np.ndarray, n: np.ndarray, by_bucket: bool) -> pa.Table:
+        pair = pair_keys(context, word)
+        bucket = _bucket(context, pair, buckets)
+        order = np.lexsort((pair, bucket)) if by_bucket else np.argsort(pair)
+        first = _starts(pair[order])
+        n = np.add.reduceat(n[order], first) if len(first) else n
+        order = order[first]
+        rows = _starts(bucket[order])
+        bounds = np.r_[rows, len(order)]
+        return pa.table([pa.array(bucket[order][rows]), *[_packed(bounds, v) for v in (context[order], word[order], n)]],
+                        ["bucket", "context", "word", "n"])
 
-def _with_values(rows: DataFrame, code: str, frequent: DataFrame, others: DataFrame) -> DataFrame:
-    """Join the values of the words in the column ``code``: those of frequent
-    words, at most ``1 / FREQUENT``, are broadcast, so no hot word is shuffled."""
-    return (rows.where(F.col(code) >= 0).join(F.broadcast(frequent), code)
-            .unionByName(rows.where(F.col(code) < 0).join(others, code)))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for gathered in _gathered(batches):
+            code = [codes(word, frequent) for _, word in gathered]
+            context = np.concatenate([before(doc, own, end) for (doc, _), own in zip(gathered, code)])
+            yield from summed(context, np.concatenate(code), np.ones(len(context), np.int64), True).to_batches()
+
+    def merge(rows: pa.Table) -> pa.Table:
+        return summed(*[_unpacked(rows.column(name)) for name in ("context", "word", "n")], False)
+
+    return stored(docs.select("text").mapInArrow(count, PAIRS).groupBy("bucket").applyInArrow(merge, PAIRS),
+                  "pairs", free_shuffles=True)
+
+
+def _weights(after: np.ndarray, held: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Logs of what one count is worth after a context and of its backoff weight,
+    such that all probabilities after it add up to 1. A context whose counts
+    free nothing gives up half a count."""
+    kept = np.minimum(held, after * (1 - 0.5 / (after + 0.5)))
+    return np.log10(kept / held / after), np.log10((1 - kept / after) / np.maximum(1 - lower, 1e-12))
 
 
-def train(docs: DataFrame, frequent: float = FREQUENT, frequent_pair: float = FREQUENT_PAIR) -> Model:
+def _less(n: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Discounted counts."""
+    return n * np.r_[factors, 1.0][np.minimum(n, len(factors))]
+
+
+def train(docs: DataFrame, frequent: float = FREQUENT, bucket_tokens: int = BUCKET_TOKENS) -> Model:
     """Count all of ``docs``; a NULL text is empty and still has its end."""
-    table = _counted(docs, ["word"], lambda doc, word: [word])
+    table = _count_words(docs)
     total, distinct = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    factors = discounts(_times_seen(table))
+    factors = discounts({row["n"]: row["times"] for row in table.where(F.col("n") <= TRUSTED + 1)
+                         .groupBy("n").agg(F.count("*").alias("times")).collect()})
     seen = table.agg(F.sum(_discounted(F.col("n"), factors))).first()[0] or 0.0
     # without any rare word, half a token is kept for unknown ones
     scale = 1 / (total + 0.5) if total - seen < 0.5 else 1 / total
@@ -167,51 +229,56 @@ def train(docs: DataFrame, frequent: float = FREQUENT, frequent_pair: float = FR
     table = table.withColumn("log_p", F.log10(_discounted(F.col("n"), factors) * scale))
     rare = table.where(F.col("n") < frequent * total)
     top = table.where(F.col("n") >= frequent * total).toArrow().sort_by("word")
-    words = top.column("word").to_numpy()
-    end = int(codes(np.array([END]).view(np.int64), words)[0])
-
-    def pairs_of(doc: np.ndarray, word: np.ndarray) -> list[np.ndarray]:
-        code = codes(word, words)
-        return [before(doc, code, end), code]
-
-    pairs = _counted(docs, ["context", "word"], pairs_of)
-    factors = discounts(_times_seen(pairs))
-    held = docs.sparkSession.createDataFrame(
-        pa.table({"word": pa.array(np.arange(len(words))), "log_p": top.column("log_p")}))
-    single = held, rare.select("word", "log_p")
-    contexts = stored(_contexts(_with_values(pairs, "word", *single), factors), "contexts", free_shuffles=True)
-    weights = contexts.where("context >= 0"), contexts.where("context < 0")
-
-    def valued(some: DataFrame) -> DataFrame:
-        """What a pair's own probability adds to that of backing off."""
-        known = _with_values(_with_values(some, "context", *weights), "word", *single)
-        return known.select("context", "word", "part", (F.log10(_discounted(F.col("n"), factors)) + F.col("log_share")
-                                                - F.col("log_backoff") - F.col("log_p")).alias("value"))
-
-    backoff = np.zeros(len(words))
-    sums = weights[0].select("context", "log_backoff").toArrow()
-    backoff[sums.column("context").to_numpy()] = sums.column("log_backoff").to_numpy()
-    kept = valued(pairs.where(F.col("n") >= frequent_pair * total)).toArrow()
-    pair = pair_keys(kept.column("context").to_numpy(), kept.column("word").to_numpy())
+    word, count, log_p = (top.column(name).to_numpy() for name in ("word", "n", "log_p"))
+    end, buckets = int(codes(np.array([END]).view(np.int64), word)[0]), max(1, math.ceil(total / bucket_tokens))
+    pairs = _count_pairs(docs, word, end, buckets)
+
+    def seen_times(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            times = np.bincount(np.minimum(_unpacked(batch.column("n")), TRUSTED + 2), minlength=TRUSTED + 3)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(times))), pa.array(times)], ["n", "times"])
+
+    factors = discounts({row["n"]: row["times"] for row in pairs.select("n").mapInArrow(seen_times, "n long, times long")
+                         .groupBy("n").agg(F.sum("times").alias("times")).collect()})
+
+    def followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sums of each frequent context's pairs, frequent pairs, and all pairs with a rare word."""
+        for batch in batches:
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1)
+                context, follower, n = (_unpacked(row.column(name)) for name in ("context", "word", "n"))
+                here, known = context >= 0, follower >= 0
+                held = np.bincount(context[here], _less(n[here], factors), len(word))
+                lower = np.bincount(context[here & known], 10 ** log_p[follower[here & known]], len(word))
+                some, alone, often = np.flatnonzero(held), np.flatnonzero(~known), np.flatnonzero(n >= frequent * total)
+                blank = np.zeros(len(alone) + len(often))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.full(len(some) + len(blank), row.column("bucket")[0].as_py(), np.int32)),
+                    pa.array(np.r_[some, context[alone], context[often]]),
+                    pa.array(np.r_[some, follower[alone], follower[often]],
+                             mask=np.arange(len(some) + len(blank)) < len(some)),
+                    pa.array(np.r_[held[some], blank[:len(alone)], n[often]]), pa.array(np.r_[lower[some], blank]),
+                    pa.array(np.r_[np.zeros(len(some) + len(alone), bool), np.ones(len(often), bool)])],
+                    ["bucket", "context", "word", "held", "lower", "often"])
+
+    parts = stored(pairs.mapInArrow(followers, "bucket int, context long, word long, held double, lower double, often boolean"),
+                   "followers")
+    often = parts.where("often").select("context", "word", "held").toArrow()
+    of_rare = (parts.where("not often and word is not null").select("bucket", "context", "word")
+               .join(rare.select("word", F.pow(F.lit(10.0), "log_p").alias("p")), "word")
+               .groupBy("bucket", "context").agg(F.sum("p").alias("lower")))
+    of_rare = stored(of_rare, "rare-followers", free_shuffles=True)
+    sums = (parts.where("word is null").select("context", "held", "lower")
+            .unionByName(of_rare.where("context >= 0").select("context", F.lit(0.0).alias("held"), "lower"))
+            .groupBy("context").agg(F.sum("held").alias("held"), F.sum("lower").alias("lower")).toArrow().sort_by("context"))
+    log_share, log_backoff = _weights(count, sums.column("held").to_numpy(), sums.column("lower").to_numpy())
+    context, follower, n = (often.column(name).to_numpy() for name in ("context", "word", "held"))
+    pair = pair_keys(context, follower)
     order = np.argsort(pair)
-    word_table = rare.join(weights[1].withColumnRenamed("context", "word"), "word", "left").select(
-        F.col("word").alias("key"), "part", "n", (F.col("log_p") + F.coalesce("log_backoff", F.lit(0.0))).alias("value"))
-    pair_table = valued(pairs.where(F.col("n") < frequent_pair * total)).select(
-        F.xxhash64("context", "word").alias("key"), "part", F.lit(0).cast("long").alias("n"), "value")
-    return Model(word_table, pair_table, total, distinct, log_unknown, words, top.column("n").to_numpy(),
-                 top.column("log_p").to_numpy() + backoff, pair[order], kept.column("value").to_numpy()[order])
-
-
-def _contexts(pairs: DataFrame, factors: np.ndarray) -> DataFrame:
-    """Per context the log of what one count is worth after it and its log
-    backoff weight, such that all probabilities after it add up to 1. A context
-    whose counts free nothing gives up half a count."""
-    sums = pairs.groupBy("context").agg(F.sum("n").alias("after"), F.sum(_discounted(F.col("n"), factors)).alias("held"),
-                                        F.sum(F.pow(F.lit(10.0), "log_p")).alias("lower"))
-    most = F.col("after") * (1 - 0.5 / (F.col("after") + 0.5))
-    kept = F.least("held", most)
-    return sums.select("context", F.log10(kept / F.col("held") / F.col("after")).alias("log_share"),
-                       F.log10((1 - kept / F.col("after")) / F.greatest(1 - F.col("lower"), F.lit(1e-12))).alias("log_backoff"))
+    pair_log_p = np.log10(_less(n.astype(np.int64), factors)) + log_share[context]
+    return Model(rare, pairs.unionByName(of_rare.where("context < 0").withColumnRenamed("context", "rare_context"), True),
+                 buckets, total, distinct, log_unknown, factors, word, count, log_p, log_share, log_backoff,
+                 pair[order], pair_log_p[order])
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -223,73 +290,96 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     and the single probability, else that of an unknown word. ``base_score``
     uses single words with half a count added to each.
     """
-    parts = [stored(_scored(docs, model, part), "scores", free_shuffles=True) for part in range(PARTS)]
-    names = ["n_tokens", "n_known", "base_score", "score"]
-    return reduce(DataFrame.unionByName, parts).groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in names])
-
-
-def _scored(docs: DataFrame, model: Model, part: int) -> DataFrame:
-    """What the words and pairs in one part of the tables add to each text's
-    sums; the first part has what the tasks hold, too."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     base = float(np.log10(model.tokens + 0.5 * (model.distinct + 1)))
     m = model._replace(word_table=None, pair_table=None)
     end = int(codes(np.array([END]).view(np.int64), m.word)[0])
-    sums = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each bucket the pairs to look up there, and once for each slice
+        of texts the sums of what the task knows."""
         for batch in batches:
-            for first, texts in slices(batch.column("text")):
+            for at, texts in slices(batch.column("text")):
                 doc, word = tokens(texts)
-                code = codes(word, m.word)
+                code, number = codes(word, m.word), len(texts)
                 context = before(doc, code, end)
                 pair = pair_keys(context, code)
-                here, at = code >= 0, lookup(m.pair, pair)
-                held, number = at >= 0, len(texts)
-                known = np.bincount(doc[here], minlength=number)
-                # without any frequent word numpy counts in integers
-                plain = np.bincount(doc[here], np.log10(m.count[code[here]] + 0.5) - base, number).astype(float)
-                log_p = (np.bincount(doc[here], m.word_value[code[here]], number)
-                         + np.bincount(doc[held], m.pair_value[at[held]], number)).astype(float)
-                own = pa.StructArray.from_arrays(
-                    [pa.array(value * (part == 0)) for value in (np.bincount(doc, minlength=number), known, plain, log_p)],
-                    fields=list(sums))
-                # each text has a row of its sums, then one for every rare word and rare pair to look up
-                wanted = code % PARTS == part
-                rare_words, word_times = _distinct(doc, word, wanted & ~here)
-                rare_pairs, pair_times = _distinct(doc, pair, wanted & ~held)
-                tokens_of = np.r_[np.searchsorted(doc, np.arange(number)), rare_words, rare_pairs]
-                is_pair = np.arange(len(tokens_of)) >= number + len(rare_words)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(first + doc[tokens_of])),
-                     pa.array(context[tokens_of], mask=~is_pair), pa.array(code[tokens_of]),
-                     pa.array(np.r_[np.zeros(number), word_times, pair_times].astype(np.int32)),
-                     pa.concat_arrays([own, pa.nulls(len(tokens_of) - number, sums)])],
-                    ["doc_id", "context", "word", "times", "own"])
-
-    rows = docs.select("doc_id", "text").mapInArrow(
-        scored, f"doc_id {kind}, context long, word long, times int,"
-                " own struct<n_tokens: long, n_known: long, base_score: double, score: double>")
-    of_word, n = F.col("context").isNull(), F.coalesce("n", F.lit(0))
-    rows = rows.select("doc_id", of_word.alias("of_word"), "times", "own",
-                       F.when(of_word, F.col("word")).otherwise(F.xxhash64("context", "word")).alias("key"))
-    of_word = F.col("of_word")
-    absent = F.when(of_word, F.lit(model.log_unknown)).otherwise(0.0)
-
-    def total(name: str, looked_up: Column) -> Column:
-        return F.sum(F.coalesce(F.col("own")[name], looked_up)).alias(name)
-
-    table = model.word_table.unionByName(model.pair_table).where(F.col("part") == part).drop("part")
-    return rows.join(table, "key", "left").groupBy("doc_id").agg(
-        total("n_tokens", F.lit(0)),
-        total("n_known", F.when(of_word & (n > 0), F.col("times")).otherwise(0)),
-        total("base_score", F.when(of_word, F.col("times") * (F.log10(n + 0.5) - F.lit(base))).otherwise(0.0)),
-        total("score", F.col("times") * F.coalesce("value", absent)))
-
-
-def _distinct(doc: np.ndarray, key: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of the ``wanted`` tokens, one for each text and key, and how often it occurs."""
-    at = np.flatnonzero(wanted)
-    at = at[np.lexsort((key[at], doc[at]))]
-    new = np.flatnonzero(np.r_[True, (doc[at[1:]] != doc[at[:-1]]) | (key[at[1:]] != key[at[:-1]])][:len(at)])
-    return at[new], np.diff(np.r_[new, len(at)])
+                here, place = context >= 0, lookup(m.pair, pair)
+                held = place >= 0
+                own = np.array([np.bincount(doc, minlength=number), np.bincount(doc[here], minlength=number),
+                                np.bincount(doc[here], np.log10(m.count[context[here]] + 0.5) - base, number),
+                                np.bincount(doc[held], m.pair_log_p[place[held]], number)], float)
+                bucket = _bucket(context, pair, m.buckets)
+                left = np.flatnonzero(~held)
+                left = left[np.argsort(bucket[left], kind="stable")]
+                runs = _starts(bucket[left], doc[left])  # a text's pairs in a bucket
+                rows = _starts(bucket[left[runs]])
+                bounds = np.r_[rows, len(runs)]
+                tokens_of = np.r_[runs, len(left)][bounds]
+                ids = batch.column("doc_id").take(pa.array(at + np.r_[doc[left[runs]], np.arange(number)]))
+                last = [len(runs) + number]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.r_[bucket[left[runs[rows]]], bucket[:1]]),
+                    pa.ListArray.from_arrays(pa.array(np.r_[bounds, last].astype(np.int32)), ids),
+                    _packed(np.r_[bounds, last], np.r_[np.diff(np.r_[runs, len(left)]), np.zeros(number, int)].astype(np.int32)),
+                    *[_packed(np.r_[tokens_of, len(left)], value[left]) for value in (context, code)],
+                    _packed(np.r_[np.zeros(len(rows) + 1, int), own.size], own.T.ravel())],
+                    ["bucket", "ids", "size", "context", "word", "own"])
+
+    def answered(questions: pa.Table, table: pa.Table) -> pa.Table:
+        known_context, follower, n = (_unpacked(table.column(name)) for name in ("context", "word", "n"))
+        count = _less(n, m.factors)
+        keys = pair_keys(known_context, follower)
+
+        # weights of the bucket's rare contexts, the last one standing for unknown contexts
+        alone, common = known_context < 0, follower >= 0
+        rare, which = np.unique(known_context[alone], return_inverse=True)
+        after = np.bincount(which, n[alone], len(rare))
+        p = np.zeros(len(n))
+        p[common] = 10 ** m.log_p[follower[common]]
+        lower = np.bincount(which, p[alone], len(rare)).astype(float)
+        added = table.filter(pc.is_valid(table.column("rare_context")))
+        lower[lookup(rare, added.column("rare_context").to_numpy())] += added.column("lower").to_numpy()
+        log_share, log_backoff = _weights(after, np.bincount(which, count[alone], len(rare)), lower)
+        after, log_share, log_backoff = np.r_[after, 0], np.r_[log_share, 0], np.r_[log_backoff, 0]
+
+        def looked_up(questions: pa.Table) -> pa.Table:
+            ids = pa.chunked_array([pc.list_flatten(chunk) for chunk in questions.column("ids").chunks],
+                                   questions.schema.field("ids").type.value_type)
+            run = np.repeat(np.arange(len(ids)), _unpacked(questions.column("size"), np.int32))
+            context, word = (_unpacked(questions.column(name)) for name in ("context", "word"))
+            place = lookup(keys, pair_keys(context, word))
+            here, seen = context >= 0, place >= 0
+            at = lookup(rare, context)
+            share, value = log_share[at], log_backoff[at]
+            share[here], value[here] = m.log_share[context[here]], m.log_backoff[context[here]]
+            value[seen] = np.log10(count[place[seen]]) + share[seen]
+            single = ~seen & (word >= 0)
+            value[single] += m.log_p[word[single]]
+            times = after[at[~here]]
+            sums = np.array([np.zeros(len(ids)), np.bincount(run[~here], times > 0, len(ids)),
+                             np.bincount(run[~here], np.log10(times + 0.5) - base, len(ids)), np.bincount(run, value, len(ids))])
+            # rows without pairs are those with the tasks' own sums
+            own = _unpacked(questions.column("own"), np.float64).reshape(-1, 4).T
+            sums[:, np.bincount(run, minlength=len(ids)) == 0] += own
+            further = np.flatnonzero(~seen & (word < 0))  # rare words that are new after their context
+            sums = np.c_[sums, np.zeros((4, len(further)))]
+            return pa.table([pc.take(ids, pa.array(np.r_[np.arange(len(ids)), run[further]])),
+                             *[pa.array(value.astype(np.int64)) for value in sums[:2]], *map(pa.array, sums[2:]),
+                             pa.array(np.r_[np.zeros(len(ids), int), word[further]], mask=np.arange(sums.shape[1]) < len(ids))],
+                            ["doc_id", "n_tokens", "n_known", "base_score", "score", "word"])
+
+        part = np.cumsum(pc.binary_length(questions.column("context")).to_numpy()) // (8 * COUNT_TOKENS)
+        bounds = [*_starts(part), len(part)]
+        return pa.concat_tables([looked_up(questions.slice(a, b - a)) for a, b in zip(bounds, bounds[1:])] or [looked_up(questions)])
+
+    names = ["n_tokens", "n_known", "base_score", "score"]
+    questions = docs.select("doc_id", "text").mapInArrow(
+        asked, f"bucket int, ids array<{kind}>, size binary, context binary, word binary, own binary")
+    sums = stored(questions.groupBy("bucket").cogroup(model.pair_table.groupBy("bucket")).applyInArrow(
+        answered, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double, word long"),
+        "scores", free_shuffles=True)
+    single = sums.where("word is not null").join(model.word_table.select("word", "log_p"), "word", "left")
+    single = single.withColumn("score", F.coalesce("log_p", F.lit(model.log_unknown)))
+    return (sums.where("word is null").select("doc_id", *names).unionByName(single.select("doc_id", *names))
+            .groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in names]))

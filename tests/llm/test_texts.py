@@ -137,6 +137,14 @@ def test_edited_benchmark_passages_are_found(spark):
     assert decontaminate.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_long_copies_from_long_benchmark_items_are_found(spark):
+    item = prose(8, 200).split()
+    texts = [f"{prose(9, 60)} {' '.join(item[at:at + size])} {prose(10, 60)}" for at, size in ((0, 90), (70, 90), (110, 90), (70, 40))]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = rows_by_id(decontaminate.contaminated(documents(spark, texts), benchmark))
+    assert set(found) == {0, 1, 2} and all(0.4 < row["score"] < 0.5 for row in found.values())
+
+
 def test_alignment_equals_the_full_table():
     draw = np.random.default_rng(2)
     for _ in range(30):
@@ -156,6 +164,8 @@ PERSONAL = [
     ("call +1 (555) 555-0100 or +12", ["phone:5:22"]),
     ("é IBAN DE89 3704 0044 0532 0130 00.", ["iban:7:34"]),
     ("a@b.c_x@d.e", ["email:0:5", "email:5:11"]),
+    ("phone 030 1234 5678; quite another thing is the order 030 1234 5678", ["local_phone:6:19"]),
+    ("the microphone 030 1234 5678 and a recall 040-123-4567", []),
     (None, []), ("", []), ("1" * 50_000 + "@" * 50_000 + "a" * 50_000, []),
 ]
 
@@ -166,6 +176,11 @@ def test_personal_data_spans(spark):
         assert [f"{s['kind']}:{s['start']}:{s['end']}" for s in got[i]["spans"]] == expected
 
 
+def test_context_is_whole_words():
+    scores = [pii.spans(f"{before} 10.0.0.1")[0].score for before in ("trip to", "the ip", "IP:", "ghosts at", "host" + " " * 50)]
+    assert scores == [0.6, 0.8, 0.8, 0.6, 0.6]
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet="a1.@-_ +", max_size=25))
 def test_emails_equal_the_plain_pattern(text):
@@ -250,12 +265,12 @@ def plain_katz(texts):
     return score
 
 
-@pytest.mark.parametrize("shares", [(0.0, 0.0), (0.004, 0.0005), (2.0, 2.0)])  # held in tasks: all, some, nothing
-def test_language_model_equals_plain_katz(spark, shares):
+@pytest.mark.parametrize("frequent", [0.0, 0.002, 2.0])  # held in tasks: all, some, nothing
+def test_language_model_equals_plain_katz(spark, frequent):
     texts = [prose(i, 200, 90) for i in range(12)] + ODD[:5] + ["one word " * 40]
     new = [prose(50, 80, 130), "never seen", *texts]
     expected = plain_katz(texts)
-    model = language_model.train(documents(spark, texts), *shares)
+    model = language_model.train(documents(spark, texts), frequent, bucket_tokens=500)
     got = rows_by_id(language_model.score(documents(spark, new), model))
     for i, text in enumerate(new):
         row = got[i]
