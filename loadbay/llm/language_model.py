@@ -27,6 +27,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, functions as F
 
 from loadbay.llm.tables import stored
@@ -37,7 +38,7 @@ FREQUENT = 5e-7
 #: Counts above this are trusted as they are.
 TRUSTED = 5
 #: Tokens of the corpus for each bucket of pairs.
-BUCKET_TOKENS = 1_500_000
+BUCKET_TOKENS = 3_000_000
 #: Tokens that a task counts or looks up together.
 COUNT_TOKENS = 400_000
 NEGATIVE = np.uint64(1 << 63)
@@ -126,14 +127,17 @@ def _bucket(context: np.ndarray, pair: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _packed(bounds: np.ndarray, values: np.ndarray) -> pa.Array:
-    """The bytes of each run of ``values`` between two ``bounds``."""
-    values = np.ascontiguousarray(values)
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [
-        None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
+    """Each run of ``values`` between two ``bounds``, compressed. First bytes stand
+    together, then second ones and so on, since most high bytes are zero."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    rows = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize)
+    return pa.array([compress(rows[a:b].T.tobytes()) for a, b in zip(bounds, bounds[1:])], pa.binary())
 
 
-def _unpacked(column: pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
-    return np.concatenate([np.zeros(0, kind), *[np.frombuffer(value.as_buffer(), kind) for value in column if value.is_valid]])
+def _unpacked(column: pa.Array | pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
+    decompress, size = zstandard.ZstdDecompressor().decompress, np.dtype(kind).itemsize
+    runs = [np.frombuffer(decompress(value.as_buffer()), np.uint8).reshape(size, -1).T for value in column if value.is_valid]
+    return np.ascontiguousarray(np.concatenate([np.zeros((0, size), np.uint8), *runs])).view(kind).ravel()
 
 
 def _starts(*values: np.ndarray) -> np.ndarray:
@@ -261,8 +265,8 @@ def train(docs: DataFrame, frequent: float = FREQUENT, bucket_tokens: int = BUCK
                     pa.array(np.r_[np.zeros(len(some) + len(alone), bool), np.ones(len(often), bool)])],
                     ["bucket", "context", "word", "held", "lower", "often"])
 
-    parts = stored(pairs.mapInArrow(followers, "bucket int, context long, word long, held double, lower double, often boolean"),
-                   "followers")
+    # read three times rather than stored: its rows are larger than the packed pairs
+    parts = pairs.mapInArrow(followers, "bucket int, context long, word long, held double, lower double, often boolean")
     often = parts.where("often").select("context", "word", "held").toArrow()
     of_rare = (parts.where("not often and word is not null").select("bucket", "context", "word")
                .join(rare.select("word", F.pow(F.lit(10.0), "log_p").alias("p")), "word")
@@ -323,8 +327,9 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                     pa.ListArray.from_arrays(pa.array(np.r_[bounds, last].astype(np.int32)), ids),
                     _packed(np.r_[bounds, last], np.r_[np.diff(np.r_[runs, len(left)]), np.zeros(number, int)].astype(np.int32)),
                     *[_packed(np.r_[tokens_of, len(left)], value[left]) for value in (context, code)],
-                    _packed(np.r_[np.zeros(len(rows) + 1, int), own.size], own.T.ravel())],
-                    ["bucket", "ids", "size", "context", "word", "own"])
+                    _packed(np.r_[np.zeros(len(rows) + 1, int), own.size], own.T.ravel()),
+                    pa.array(np.r_[np.diff(tokens_of), 0])],
+                    ["bucket", "ids", "size", "context", "word", "own", "pairs"])
 
     def answered(questions: pa.Table, table: pa.Table) -> pa.Table:
         known_context, follower, n = (_unpacked(table.column(name)) for name in ("context", "word", "n"))
@@ -369,13 +374,13 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                              pa.array(np.r_[np.zeros(len(ids), int), word[further]], mask=np.arange(sums.shape[1]) < len(ids))],
                             ["doc_id", "n_tokens", "n_known", "base_score", "score", "word"])
 
-        part = np.cumsum(pc.binary_length(questions.column("context")).to_numpy()) // (8 * COUNT_TOKENS)
+        part = np.cumsum(questions.column("pairs").to_numpy()) // COUNT_TOKENS
         bounds = [*_starts(part), len(part)]
         return pa.concat_tables([looked_up(questions.slice(a, b - a)) for a, b in zip(bounds, bounds[1:])] or [looked_up(questions)])
 
     names = ["n_tokens", "n_known", "base_score", "score"]
     questions = docs.select("doc_id", "text").mapInArrow(
-        asked, f"bucket int, ids array<{kind}>, size binary, context binary, word binary, own binary")
+        asked, f"bucket int, ids array<{kind}>, size binary, context binary, word binary, own binary, pairs long")
     sums = stored(questions.groupBy("bucket").cogroup(model.pair_table.groupBy("bucket")).applyInArrow(
         answered, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double, word long"),
         "scores", free_shuffles=True)
