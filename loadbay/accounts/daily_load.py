@@ -58,7 +58,7 @@ class NotesLoad(JobLoad):
         columns = [StructField(NOTE.key, StringType()), *NOTE.schema.fields, StructField("modified_at", TimestampNTZType())]
         super().__init__(
             accounts.spark, notes_job(), state_dir, accounts.feed, accounts.schedule,
-            {"accounts": accounts.target}, target=accounts.spark.createDataFrame([], StructType(columns)),
+            {"accounts": lambda run: accounts.target(run, [])}, target=accounts.spark.createDataFrame([], StructType(columns)),
             first_run=accounts.first_run)
 
     def notes(self, last: int) -> DataFrame:

@@ -78,9 +78,11 @@ def visibility_windows(table: DataFrame, search: str, created: str,
         F.max(F.when(F.col("_rank") == 2, F.col(created))).alias("unique_until"))
 
 
-def unique_at(windows: DataFrame, at: Column) -> Column:
-    """Condition on ``visibility_windows`` rows: exactly one record visible at ``at``."""
-    return (F.col("unique_from") < at) & (F.col("unique_until").isNull() | (at <= F.col("unique_until")))
+def unique_at(windows: DataFrame, at: Column, within: str = "") -> Column:
+    """Condition on ``visibility_windows`` rows: exactly one record visible at ``at``.
+    ``within`` is put before the columns' names, for windows kept in a struct."""
+    start, end = F.col(f"{within}unique_from"), F.col(f"{within}unique_until")
+    return (start < at) & (end.isNull() | (at <= end))
 
 
 def resolved_as_of(windows: DataFrame, at: Column) -> DataFrame:

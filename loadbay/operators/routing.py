@@ -14,6 +14,8 @@ VALID = "VALID"
 READY, PENDING, SUPERSEDED = "ready", "pending", "superseded"
 # Before keys are compared, a row is ready, waiting, or rejected for its action.
 WAITING, REJECTED = "waiting", "rejected"
+# A repaired row that comes after a newer delivery for its record.
+OVERTAKEN = "overtaken"
 
 
 def all_present(required: Sequence[str]) -> Column:

@@ -4,20 +4,24 @@ Run r of a job takes the rows left waiting by run r - 1, adds 1 to their retry
 counters, adds the rows delivered for r at 0, and maps and looks up all fields
 from the raw text again. It writes, into its own attempt folder:
 
-* ``resolved``  every row with its fields, by ``step``: ready, rejected (ready,
-                but with an unknown action) or waiting
-* ``waiting``   the waiting rows by ``outcome``: superseded (a ready row has the
-                same key) or pending, which the next run takes over
-* ``changes``   the winning change per record (last in delivery order)
-* ``target``    the parts of the target table that changes fall into
+* ``resolved``    every row with its fields, by ``step``: ready, rejected (ready,
+                  but with an unknown action), waiting, or overtaken (repaired too
+                  late: a newer delivery was applied)
+* ``superseded``  the keys that waiting rows share with rows that are not waiting;
+                  the other waiting rows are pending, and the next run takes them over
+* ``target``      one of the parts of the target table that the run changes
 
 and only then commits. A run therefore either finished completely or is
 ignored; a restart after a stop re-runs from the last finished run's state.
 
-The target table is kept in parts by a hash of its key. A part holds the
-``open`` versions of its records, and each run adds those it has ``closed``, so
-the history is the closed versions of all runs and the current open ones. A
-deleted record stays behind as an empty one: it remembers the latest delivery
+Rows are stored once and whole rows are seldom moved. Lookups by time are
+answered once for all runs that are prepared together: a row carries the record
+it can resolve to and the time in which it does. Keys are compared on their own.
+
+The target table is kept in parts by a hash of its key. The first run writes all
+of them, and every later one rewrites one that it changes. A reader puts the ready
+rows of the runs since then on top, the last in delivery order per record and run.
+A deleted record stays behind as an empty one: it remembers the latest delivery
 applied, so that a repaired older row does not bring the record back.
 """
 
@@ -29,14 +33,15 @@ from datetime import datetime, timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 from loadbay.functions.actions import is_known_action, normalize_action
-from loadbay.operators.changes import last_per_key
-from loadbay.operators.lookups import lookup_join, resolved_as_of, visibility_windows
+from loadbay.operators.lookups import lookup_join, resolved_as_of, unique_at, visibility_windows
 from loadbay.operators.mapping import apply_converter, join_option_set, map_columns
-from loadbay.operators.routing import PENDING, READY, REJECTED, WAITING, all_present, settle_waiting
+from loadbay.operators.routing import (
+    OVERTAKEN, PENDING, READY, REJECTED, SUPERSEDED, WAITING, all_present, distinct_keys,
+)
 from loadbay.plans.store import Commit, RunStore
 from loadbay.spec import Job, Lookup
 
@@ -93,6 +98,7 @@ class JobLoad:
         self._windows: dict[str, DataFrame] = {}
         self._deliveries: DataFrame | None = None
         self._resolved_schema: StructType | None = None
+        self._candidates: dict[int, list[StructField]] = {}  # by run, those its waiting rows carry
 
     # -- inputs ---------------------------------------------------------
     def table(self, name: str | DataFrame, run: int) -> DataFrame:
@@ -114,22 +120,25 @@ class JobLoad:
 
     def carried_rows(self, run: int) -> DataFrame:
         """The rows run ``run`` takes over, with their counters aged by one."""
-        columns = self.feed.columns
+        return self._carried(run, [])
+
+    def _carried(self, run: int, candidates: list[StructField]) -> DataFrame:
         if run != self.first_run:
-            carried = self.pending(run - 1)
+            carried = self._waiting({run - 1: self.finished()[run - 1]}, candidates).where(F.col("outcome") == PENDING)
         elif self.staged is not None:
             carried = self.staged
         else:
             carried = self.spark.createDataFrame([], StructType(
                 self.feed.schema.fields + [StructField("retry_count", IntegerType())]))
-        return carried.select(*columns, (F.coalesce(F.col("retry_count"), F.lit(0)) + 1).cast("int").alias("retry_count"))
+        return carried.select(*self.feed.columns, *[c.name for c in candidates],
+                              (F.coalesce(F.col("retry_count"), F.lit(0)) + 1).cast("int").alias("retry_count"))
 
     def prepare_for_runs(self, last: int) -> None:
         """Before several runs: stage the deliveries by run and prepare the lookups,
         so that no run scans the whole feed or aggregates the lookup tables again."""
+        self.prepare_lookups()
         if self.stage_feed and self._deliveries is None:
             self.use_deliveries(self.stage_deliveries(last))
-        self.prepare_lookups()
 
     def prepare_lookups(self) -> None:
         """Compute the visibility windows of lookup tables once for all runs."""
@@ -141,14 +150,24 @@ class JobLoad:
                 self._windows[lookup.target] = self.spark.read.schema(windows.schema).parquet(path)
 
     def stage_deliveries(self, last: int) -> DataFrame:
-        """Write the feed once, partitioned by delivering run, so that each
-        run reads only its own files instead of scanning the whole feed. Rows of a
-        delivered file stay together, which keeps the number of files low."""
+        """Write the feed once, partitioned by delivering run and with its candidates,
+        so that each run reads only its own files instead of scanning the whole feed."""
         path = f"{self.store.root}/deliveries"
-        columns = self.feed.columns
-        (self.feed.where(F.col("run_no").between(self.first_run, last)).repartition("run_no", "file_name")
-         .write.mode("overwrite").partitionBy("run_no").parquet(path))
-        return self.spark.read.schema(self.feed.schema).option("basePath", path).parquet(path).select(*columns)
+        rows = self._with_candidates(self.feed.where(F.col("run_no").between(self.first_run, last)))
+        rows.write.mode("overwrite").option("compression", "zstd").partitionBy("run_no").parquet(path)
+        return self.spark.read.schema(rows.schema).option("basePath", path).parquet(path).select(*rows.columns)
+
+    def _with_candidates(self, rows: DataFrame) -> DataFrame:
+        """Add, for each prepared lookup by a raw column, the record that a row's value
+        can resolve to and the time in which it does."""
+        for lookup in self.job.lookups:
+            name, windows = f"candidate_{lookup.target}", self._windows.get(lookup.target)
+            if windows is None or lookup.source not in self.feed.columns or name in rows.columns:
+                continue
+            known = windows.select(F.col(lookup.search).alias("_search"), F.struct(
+                F.col(lookup.returned).alias("value"), "unique_from", "unique_until").alias(name))
+            rows = rows.join(known, rows[lookup.source] == known["_search"], "left").drop("_search")
+        return rows
 
     def use_deliveries(self, deliveries: DataFrame) -> None:
         self._deliveries = deliveries
@@ -157,7 +176,11 @@ class JobLoad:
         if delivered is None:
             delivered = self.feed if self._deliveries is None else self._deliveries
         rows = self.job.accepts(delivered.where(F.col("run_no") == F.lit(run)))
-        return rows.select(*self.feed.columns, F.lit(0).cast("int").alias("retry_count"))
+        return rows.select(*self.feed.columns, *self._candidates_in(rows), F.lit(0).cast("int").alias("retry_count"))
+
+    def _candidates_in(self, rows: DataFrame) -> list[str]:
+        own = {f"candidate_{lookup.target}" for lookup in self.job.lookups}
+        return [c for c in rows.columns if c in own]
 
     def _visibility(self, lookup: Lookup) -> DataFrame:
         return visibility_windows(self.table(lookup.table, self.first_run), lookup.search, lookup.created,
@@ -170,6 +193,11 @@ class JobLoad:
         """Map ``rows`` and fill their references as ``run`` finds them."""
         rows = self.mapped(rows, run)
         for lookup in self.job.lookups:
+            candidate = f"candidate_{lookup.target}"
+            if candidate in rows.columns:
+                resolves = unique_at(rows, self.scheduled_at(run), f"{candidate}.")
+                rows = rows.withColumn(lookup.target, F.when(resolves, F.col(f"{candidate}.value")))
+                continue
             if lookup.created:
                 windows = self._windows.get(lookup.target)
                 known = resolved_as_of(self._visibility(lookup) if windows is None else windows, self.scheduled_at(run))
@@ -186,7 +214,8 @@ class JobLoad:
         run unfinished, as when a job is killed part way."""
         if run != self.first_run and (run - 1) not in self._commits:
             raise RuntimeError(f"run {run - 1} must finish before run {run}")
-        rows = self.carried_rows(run).unionByName(self.new_rows(run, delivered))
+        carried = self._with_candidates(self._carried(run, self._candidates.get(run - 1, [])))
+        rows = carried.unionByName(self._with_candidates(self.new_rows(run, delivered)))
         self._execute(run, self.resolved(rows, run), stop_after=stop_after)
 
     def repair(self, run: int, rows: DataFrame) -> None:
@@ -209,24 +238,32 @@ class JobLoad:
 
         accepted = F.lit(True) if job.action is None else is_known_action(job.action)
         step = F.when(~all_present(job.required), WAITING).when(accepted, READY).otherwise(REJECTED)
-        rows = keep(resolved.withColumn("step", step), "resolved", ["step"])
-        self._resolved_schema = resolved.schema
-        parts: Sequence[int] = ()
+        candidates = self._candidates_in(resolved)
+        rows = resolved.withColumn("step", step).withColumn("loaded_at", self.scheduled_at(run)).withColumns(
+            {c: F.when(F.col("step") == WAITING, F.col(c)) for c in candidates})
+        if repaired and self.apply:
+            rows = self._overtaken(rows, run)
+        self._resolved_schema = resolved.drop(*candidates).schema
+        rows = keep(rows, "resolved", ["step"])
+        waiting, others = (distinct_keys(rows.where(is_waiting), job.key)
+                           for is_waiting in (F.col("step") == WAITING, F.col("step") != WAITING))
+        shared = waiting.join(others, job.key, "left_semi")
         with ThreadPoolExecutor(1) as beside:  # waiting rows and the target table don't depend on each other
-            left = beside.submit(lambda: keep(self._left_waiting(rows, repaired), "waiting", ["outcome"]))
-            if self.apply:
-                changes = keep(self._winning_changes(rows.where(F.col("step") == READY), run), "changes")
-                parts = self._apply(run, changes, repaired, keep)
-            left.result()
+            settled = beside.submit(lambda: keep(shared.limit(0) if repaired else shared, "superseded"))
+            parts = self._apply(run, attempt, keep) if self.apply else ()
+            settled.result()
         store.commit(run, attempt, parts)
         self._commits[run] = Commit(attempt, tuple(parts))
+        self._candidates[run] = [resolved.schema[c] for c in candidates]
 
-    def _left_waiting(self, rows: DataFrame, repaired: bool) -> DataFrame:
-        """The rows that cannot load, with their outcome."""
-        waiting = rows.where(F.col("step") == WAITING).drop("step")
-        if repaired:
-            return waiting.withColumn("outcome", F.lit(PENDING))
-        return settle_waiting(waiting, rows.where(F.col("step") != WAITING), self.job.key)
+    def _overtaken(self, rows: DataFrame, run: int) -> DataFrame:
+        """Mark ready rows whose record has had a later delivery applied."""
+        key, record = next(iter(self.job.record.items()))
+        applied = self._records(run - 1, ["applied"]).where(F.col("applied").isNotNull()).select(
+            F.col(key).alias("_key"), F.col("applied").alias("_applied")).dropDuplicates(["_key"])
+        late = (F.col("step") == READY) & (F.struct(*DELIVERY_ORDER) <= F.col("_applied"))
+        return rows.join(applied, record.cast(self.record_schema[key].dataType) == F.col("_key"), "left").withColumn(
+            "step", F.when(late, OVERTAKEN).otherwise(F.col("step"))).drop("_key", "_applied")
 
     def run_through(self, last: int) -> None:
         """Run every unfinished run up to ``last`` in order, resuming after
@@ -247,7 +284,7 @@ class JobLoad:
             self.run_through(run - 1)
             if a["outcome"] == "stopped":
                 try:
-                    self.run(run, stop_after="waiting")
+                    self.run(run, stop_after="superseded")
                 except RunStopped:
                     pass
             elif run not in self._commits:
@@ -263,95 +300,84 @@ class JobLoad:
     def _values(self) -> list[str]:
         return list(self.job.record)[1:]
 
-    @property
-    def _version_schema(self) -> StructType:
-        at = StructType([self.feed.schema[c] for c in DELIVERY_ORDER])
-        return StructType(self.record_schema.fields + [
-            StructField("from_run", IntegerType()), StructField("to_run", IntegerType()),
-            StructField("live", BooleanType()), StructField("applied", at)])
-
     @property
     def _stored_schema(self) -> StructType:
-        return StructType(self._version_schema.fields + [StructField("state", StringType()), StructField("part", IntegerType())])
+        """A part's records, the latest delivery applied to each, and whether it lives."""
+        applied = StructType([self.feed.schema[c] for c in DELIVERY_ORDER])
+        return StructType(self.record_schema.fields + [
+            StructField("live", BooleanType()), StructField("applied", applied), StructField("part", IntegerType())])
 
-    def _winning_changes(self, ready: DataFrame, run: int) -> DataFrame:
-        """Per record, the last ready row in delivery order (identical repeated
-        rows tie harmlessly). The run's number and time travel as columns, so that
-        the code compiled for later steps serves all runs."""
-        key, types = next(iter(self.job.record)), self.record_schema
+    def _ready_changes(self, runs: dict[int, str]) -> DataFrame:
+        """The ready rows of ``runs`` as changes of records, with ``load_run``."""
+        types = self.record_schema
+        schema = StructType(self._routed_schema.fields + [StructField("step", StringType()), StructField("loaded_at", TimestampNTZType())])
         action = F.lit("INSERT") if self.job.action is None else normalize_action(self.job.action)
-        changes = ready.select(*[c.cast(types[name].dataType).alias(name) for name, c in self.job.record.items()],
-                               action.alias("change_action"), F.struct(*DELIVERY_ORDER).alias("delivery"))
-        return last_per_key(changes.where(F.col(key).isNotNull()), key, [F.col("delivery")]).withColumns(
-            {"modified_at": self.scheduled_at(run), "run": F.lit(run)})
+        ready = self.store.read_runs("resolved", schema, runs).where(F.col("step") == READY)
+        return ready.select(*[c.cast(types[name].dataType).alias(name) for name, c in self.job.record.items()],
+                            action.alias("change_action"), F.struct(*DELIVERY_ORDER).alias("delivery"),
+                            F.col("loaded_at").alias("modified_at"), "load_run").where(
+            F.col(next(iter(self.job.record))).isNotNull())
 
     def _part(self) -> Column:
         return F.pmod(F.hash(next(iter(self.job.record))), F.lit(self.parts))
 
-    def _apply(self, run: int, changes: DataFrame, repaired: bool,
-               keep: Callable[..., DataFrame]) -> list[int]:
-        """Write the changed parts of the target table; returns for each part the
-        run that wrote it last."""
-        key, values, names = next(iter(self.job.record)), self._values, self._version_schema.fieldNames()
+    def _apply(self, run: int, attempt: str, keep: Callable[..., DataFrame]) -> list[int]:
+        """Write one of the target table's parts that the run changes (the first run:
+        all); returns for each part the run that wrote it last."""
         current = self._commits[run - 1].parts if run - 1 in self._commits else ()
+        rewritten: Sequence[int] = range(self.parts)
         if current:
-            # one part at least, so that the run's folder exists
-            touched = sorted(row[0] for row in changes.select(self._part()).distinct().collect()) or [0]
-            before = self._open_versions(current, touched)
-        else:
-            touched = range(self.parts)
-            before = self._first_versions()
-
-        both = before.select(key, F.struct(*names[1:]).alias("old")).join(
-            changes.select(key, F.struct(*changes.columns[1:]).alias("new")), key, "full")
-        versions = both.selectExpr(self._next_versions(repaired)).withColumn("part", self._part())
-        keep(versions.repartition("part"), "target", ["state", "part"])
-        return [run if part in touched else current[part] for part in range(self.parts)]
-
-    def _next_versions(self, repaired: bool) -> str:
-        """SQL for the versions that follow from a record's ``old`` one and its
-        ``new`` change, either of which may be missing: the open one, and the old
-        one as closed if the change ended it."""
-        key, *names = self._version_schema.fieldNames()
-        applies = "new IS NOT NULL" + " AND (old.applied IS NULL OR new.delivery > old.applied)" * repaired
-        upserted = f"{applies} AND new.change_action <> 'DELETE'"
-        same = " AND ".join(["old.live", upserted, *[f"old.{v} <=> new.{v}" for v in self._values]])
-        version = {v: f"CASE WHEN {upserted} THEN new.{v} WHEN {applies} THEN NULL ELSE old.{v} END"
-                   for v in [*self._values, "modified_at"]}
-        version |= {
-            "from_run": f"CASE WHEN {same} THEN old.from_run WHEN {upserted} THEN new.run WHEN {applies} THEN NULL ELSE old.from_run END",
-            "to_run": "CAST(NULL AS INT)",
-            "live": f"CASE WHEN {applies} THEN new.change_action <> 'DELETE' ELSE old.live END",
-            "applied": "greatest(old.applied, new.delivery)"}
-        closed = {name: f"old.{name}" for name in names} | {"to_run": "new.run"}
-
-        def record(state: str, columns: dict[str, str]) -> str:
-            return f"named_struct('state', '{state}', '{key}', {key}, " + ", ".join(f"'{n}', {columns[n]}" for n in names) + ")"
-
-        ended = f"CASE WHEN {applies} AND old.live AND NOT coalesce({same}, false) THEN {record('closed', closed)} END"
-        return f"inline(array_compact(array({record('open', version)}, {ended})))"
-
-    def _open_versions(self, written: Sequence[int], parts: Iterable[int]) -> DataFrame:
-        """The open versions in ``parts``, each read from the run that wrote it last."""
+            changed = sorted(row[0] for row in self._ready_changes({run: attempt}).select(self._part()).distinct().collect())
+            # the one written longest ago; one part at least, so that the run's folder exists
+            rewritten = [min(changed, key=lambda part: current[part], default=0)]
+        runs = self._finished_through(run - 1) | {run: attempt}
+        names = self._stored_schema.fieldNames()[1:-1]
+        keep(self._merged(current, runs, rewritten, names).withColumn("part", self._part()), "target", ["part"])
+        return [run if part in rewritten else current[part] for part in range(self.parts)]
+
+    def _merged(self, written: Sequence[int], runs: dict[int, str], parts: Sequence[int], columns: Sequence[str]) -> DataFrame:
+        """The records in ``parts`` with ``columns``: as the run in ``written`` left
+        each part, with the changes of later ``runs`` on top."""
+        key = next(iter(self.job.record))
+        before = self._parts_as_written(written, parts) if written else self._first_records()
+        since = {run: attempt for run, attempt in runs.items() if not written or run > min(written[part] for part in parts)}
+        old = before.select(key, *[F.col(c).alias(f"_old_{c}") for c in columns])
+        if not since:
+            return before.select(key, *columns)
+        changes = self._ready_changes(since)
+        if len(parts) < self.parts:
+            changes = changes.where(self._part().isin(*parts))
+        if written:
+            changes = changes.where(F.col("load_run") > F.get(F.array(*map(F.lit, written)), self._part()))
+        live = F.col("change_action") != "DELETE"
+        values = [live.alias("live"), *[F.when(live, F.col(c)).alias(c) for c in columns if c not in ("live", "applied")]]
+        last = [F.max_by(F.struct(*values), F.struct("load_run", "delivery")).alias("_new")]
+        if "applied" in columns:
+            last.append(F.max("delivery").alias("_applied"))
+        new = changes.groupBy(key).agg(*last)
+        return old.join(new, key, "full").select(key, *[
+            (F.greatest("_old_applied", "_applied") if c == "applied" else
+             F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(f"_old_{c}"))).alias(c) for c in columns])
+
+    def _parts_as_written(self, written: Sequence[int], parts: Iterable[int]) -> DataFrame:
+        """The records in ``parts``, each part read from the run that wrote it last."""
         by_run: dict[int, list[int]] = {}
         for part in parts:
             by_run.setdefault(written[part], []).append(part)
-        versions = self.store.read_runs("target", self._stored_schema, {run: self._commits[run].attempt for run in by_run})
-        latest = reduce(or_, [(F.col("load_run") == run) & F.col("part").isin(own) for run, own in by_run.items()])
-        return versions.where((F.col("state") == "open") & latest).select(*self._version_schema.fieldNames())
+        records = self.store.read_runs("target", self._stored_schema, {run: self._commits[run].attempt for run in by_run})
+        return records.where(reduce(or_, [(F.col("load_run") == run) & F.col("part").isin(own) for run, own in by_run.items()]))
 
-    def _first_versions(self) -> DataFrame:
-        added = {"from_run": F.lit(self.first_run - 1), "to_run": F.lit(None), "live": F.lit(True), "applied": F.lit(None)}
-        types = self._version_schema
-        return self.initial.select("*", *[c.cast(types[name].dataType).alias(name) for name, c in added.items()])
+    def _first_records(self) -> DataFrame:
+        return self.initial.withColumns({
+            "live": F.lit(True), "applied": F.lit(None).cast(self._stored_schema["applied"].dataType)})
 
-    def _versions(self, run: int) -> DataFrame:
-        """The open versions after ``run`` (before the first run: as given)."""
+    def _records(self, run: int, columns: Sequence[str]) -> DataFrame:
+        """All records after ``run``, deleted ones too, with their key and ``columns``."""
         if run < self.first_run:
-            return self._first_versions()
+            return self._first_records().select(next(iter(self.job.record)), *columns)
         if run not in self._commits:
             raise KeyError(f"run {run} has not finished")
-        return self._open_versions(self._commits[run].parts, range(self.parts))
+        return self._merged(self._commits[run].parts, self._finished_through(run), range(self.parts), columns)
 
     # -- reading results ------------------------------------------------
     def finished(self) -> dict[int, str]:
@@ -364,7 +390,8 @@ class JobLoad:
     def _routed_schema(self) -> StructType:
         if self._resolved_schema is None:
             run = min(self.schedule)
-            self._resolved_schema = self.resolved(self.new_rows(run), run).schema
+            rows = self.resolved(self.new_rows(run), run)
+            self._resolved_schema = rows.drop(*self._candidates_in(rows)).schema
         return self._resolved_schema
 
     def all_rows(self, last: int | None = None) -> DataFrame:
@@ -374,11 +401,20 @@ class JobLoad:
 
     def _rows(self, runs: dict[int, str]) -> DataFrame:
         columns = self._routed_schema.fieldNames()
-        step, outcome = (StructType(self._routed_schema.fields + [StructField(c, StringType())]) for c in ("step", "outcome"))
-        ready = self.store.read_runs("resolved", step, runs).where(F.col("step") != WAITING)
-        waiting = self.store.read_runs("waiting", outcome, runs)
-        return ready.select(*columns, "load_run", "step", F.lit(READY).alias("outcome")).unionByName(
-            waiting.select(*columns, "load_run", F.lit(WAITING).alias("step"), "outcome"))
+        schema = StructType(self._routed_schema.fields + [StructField("step", StringType())])
+        settled = self.store.read_runs("resolved", schema, runs).where(F.col("step") != WAITING)
+        return settled.select(*columns, "load_run", "step", F.lit(READY).alias("outcome")).unionByName(
+            self._waiting(runs).select(*columns, "load_run", F.lit(WAITING).alias("step"), "outcome"))
+
+    def _waiting(self, runs: dict[int, str], candidates: Sequence[StructField] = ()) -> DataFrame:
+        """The waiting rows of ``runs`` with their outcome. The superseded keys are few,
+        so Spark usually broadcasts them and the rows stay where they are."""
+        key, fields = self.job.key, [*self._routed_schema.fields, *candidates]
+        rows = self.store.read_runs("resolved", StructType([*fields, StructField("step", StringType())]), runs)
+        shared = self.store.read_runs("superseded", StructType([self._routed_schema[key]]), runs)
+        return rows.where(F.col("step") == WAITING).join(
+            shared.withColumn("outcome", F.lit(SUPERSEDED)), [key, "load_run"], "left").select(
+            *[f.name for f in fields], "load_run", F.coalesce("outcome", F.lit(PENDING)).alias("outcome"))
 
     def rows(self, run: int) -> DataFrame:
         """Every row of ``run`` with its outcome."""
@@ -386,8 +422,9 @@ class JobLoad:
 
     def pending(self, run: int) -> DataFrame:
         """The rows still waiting after ``run``: its staging snapshot."""
-        schema = StructType(self._routed_schema.fields + [StructField("outcome", StringType())])
-        return self.store.read(run, "waiting", schema, self.finished()).where(F.col("outcome") == PENDING)
+        if run not in self._commits:
+            raise KeyError(f"run {run} has not finished")
+        return self._waiting({run: self._commits[run].attempt}).where(F.col("outcome") == PENDING).drop("load_run")
 
     def ingest(self, run: int) -> DataFrame:
         """The ingest table of ``run``: ready rows cut to entity fields and action."""
@@ -403,27 +440,43 @@ class JobLoad:
         return self.all_rows(last).where(F.col("step") == REJECTED).drop("step", "outcome")
 
     def changes(self, last: int | None = None) -> DataFrame:
-        """The winning changes of all runs, with ``load_run``."""
-        types = self.record_schema
-        schema = StructType([types[c] for c in self.job.record] + [
-            StructField("change_action", StringType()), StructField("delivery", self._version_schema["applied"].dataType)])
-        return self.store.read_runs("changes", schema, self._finished_through(last))
-
-    def target(self, run: int) -> DataFrame:
-        """The target table after ``run`` (before the first run: as given)."""
+        """The winning change per record of all runs, with ``load_run``: the last ready
+        row in delivery order (identical repeated rows tie harmlessly)."""
+        in_order = Window.partitionBy(next(iter(self.job.record))).orderBy("load_run", "delivery")
+        changes = self._ready_changes(self._finished_through(last)).drop("modified_at")
+        return changes.withColumn("_next", F.lead("load_run").over(in_order)).where(
+            F.col("_next").isNull() | (F.col("_next") != F.col("load_run"))).drop("_next")
+
+    def target(self, run: int, columns: Sequence[str] | None = None) -> DataFrame:
+        """The target table after ``run`` (before the first run: as given), with all
+        its columns or the key and ``columns``."""
+        key, *others = self.record_schema.fieldNames()
+        others = others if columns is None else [c for c in columns if c != key]
         if run < self.first_run:
-            return self.initial
-        return self._versions(run).where("live").select(*self.record_schema.fieldNames())
+            return self.initial.select(key, *others)
+        return self._records(run, [*others, "live"]).where("live").select(key, *others)
 
     def history(self, last: int | None = None) -> DataFrame:
         """Every version of every record: ``valid_from_run`` .. ``valid_to_run``
         (NULL while current). Records given before the first run start at the
-        run before it."""
-        runs = self._finished_through(last)
-        columns = [next(iter(self.job.record)), F.col("from_run").alias("valid_from_run"),
-                   F.col("to_run").alias("valid_to_run"), *self._values]
-        closed = self.store.read_runs("target", self._stored_schema, runs).where(F.col("state") == "closed")
-        return closed.select(*columns).unionByName(self._versions(max(runs)).where("live").select(*columns))
+        run before it. A version lasts until a run changes one of its values."""
+        key, values = next(iter(self.job.record)), self._values
+
+        def state(run: Column, live: Column) -> Column:
+            return F.struct(run.cast("int").alias("run"), live.alias("live"), *[F.when(live, F.col(c)).alias(c) for c in values])
+
+        given = self.initial.select(key, F.array(state(F.lit(self.first_run - 1), F.lit(True))).alias("given"))
+        changed = self.changes(last).groupBy(key).agg(F.sort_array(F.collect_list(
+            state(F.col("load_run"), F.col("change_action") != "DELETE"))).alias("changed"))
+        same = " AND ".join(f"s.{c} <=> get(states, i - 1).{c}" for c in ["live", *values])
+        version = ", ".join(["s.live AS live", "s.run AS valid_from_run", "get(starts, i + 1).run AS valid_to_run",
+                             *[f"s.{c} AS {c}" for c in values]])
+        none = F.array().cast(given.schema["given"].dataType)
+        return (given.join(changed, key, "full")
+                .select(key, F.concat(F.coalesce("given", none), F.coalesce("changed", none)).alias("states"))
+                .select(key, F.expr(f"filter(states, (s, i) -> i = 0 OR NOT ({same}))").alias("starts"))
+                .select(key, F.expr(f"inline(transform(starts, (s, i) -> struct({version})))"))
+                .where("live").drop("live"))
 
     def publish(self, run: int) -> None:
         """Make the run's outputs readable by name: ``<job>_ingest`` for its ready

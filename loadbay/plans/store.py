@@ -90,7 +90,7 @@ class RunStore:
     def write(self, df: DataFrame, run: int, attempt: str, dataset: str,
               partition_by: list[str] | None = None) -> str:
         path = self.path(run, attempt, dataset)
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("overwrite").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

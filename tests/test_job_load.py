@@ -137,6 +137,16 @@ def test_a_run_writes_only_the_parts_it_changes(spark):
     assert load.target(8).count() == 40 and load.target(8).where("status = 'new'").count() == 1
 
 
+def test_prepared_runs_look_up_and_apply_without_moving_the_tables(spark, capsys):
+    load = small_load(spark, [("f", n, 7, "UPDATE", "PX-1", "new", "", "1", str(n)) for n in range(20)])
+    load.run_through(8)
+    load.resolved(load.new_rows(7), 7).explain()
+    assert "/windows/" not in capsys.readouterr().out
+    written = spark.read.parquet(load.store.path(7, load.finished()[7], "target"))
+    assert written.select("part").distinct().count() == 1
+    assert load.target(7).where("status = 'new'").count() == load.target(8).where("status = 'new'").count() == 20
+
+
 def test_a_run_scans_and_maps_its_input_once(spark, folder, capsys):
     load = load_jobs.open_load(spark, folder, "plan")
     load.resolved(load.carried_rows(FIRST_RUN).unionByName(load.new_rows(FIRST_RUN)), FIRST_RUN).explain()
