@@ -26,10 +26,11 @@ def crm_upload_batches(spark: SparkSession, data_dir: str, batch_size: int = 100
     load = open_load(spark, data_dir)
     load.run_through(LAST_RUN)
     deleted = F.col("change_action") == "DELETE"
-    ended = load.history(LAST_RUN).select("account_no", F.col("valid_to_run").alias("load_run")).where("load_run is not null")
-    changes = load.changes(LAST_RUN)
-    requests = changes.where(~deleted).unionByName(
-        changes.where(deleted).join(ended, ["account_no", "load_run"], "left_semi").select(*changes.columns)).select(
+    given = load.target(FIRST_RUN - 1).select("account_no").distinct().withColumn("given", F.lit(True))
+    before = F.lag("change_action").over(Window.partitionBy("account_no").orderBy("load_run"))
+    changes = load.changes(LAST_RUN).withColumn("before", before).join(given, "account_no", "left")
+    existed = F.coalesce(F.col("before") != "DELETE", "given", F.lit(False))
+    requests = changes.where(~deleted | existed).select(
         F.col("load_run").alias("run_no"), "account_no", F.when(deleted, "DELETE").otherwise("UPSERT").alias("operation"),
         *[F.when(~deleted, F.col(c)).alias(c) for c in VERSION_FIELDS])
     root = new_state_dir(spark, "upload")
