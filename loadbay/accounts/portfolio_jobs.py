@@ -94,33 +94,36 @@ def portfolio_movements(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.col(f"{c}_salary").cast(MONEY).alias(f"{c}_salary") for c in counts], F.col("stayed_salary").alias("salary_change"))
 
 
-def effective_versions(load: DailyLoad, last: int) -> DataFrame:
+def effective_versions(load: DailyLoad, *known: int) -> DataFrame:
     """The values that held for each account at any moment at the source, as known
-    after run ``last``. Late deliveries stand where their own time puts them."""
-    rows = load.all_rows(last).where(F.col("step") == "ready")
+    after each run in ``known`` (column ``known_run``). Late deliveries stand where
+    their own time puts them. Rows are moved once, by account."""
+    rows = load.all_rows(max(known)).where(F.col("step") == "ready")
     runs = load.source.load_runs.groupBy("run_no").agg(F.min("scheduled_at").alias("scheduled_at"))
     position = F.struct("run_no", "file_name", "line_no")
     delivered = rows.join(runs, "run_no", "left").select(
-        F.col("account_number").cast("long").alias("account_no"), F.coalesce("changed_at", "scheduled_at").alias("valid_from"),
+        F.col("account_number").cast("long").alias("account_no"), F.coalesce("changed_at", "scheduled_at").alias("valid_from"), "load_run",
         position.alias("delivery"), F.struct((normalize_action("action") != "DELETE").alias("live"), *VERSION_FIELDS).alias("record"))
     given = load.target(load.first_run - 1).select(
-        "account_no", F.col("modified_at").alias("valid_from"),
+        "account_no", F.col("modified_at").alias("valid_from"), F.lit(load.first_run - 1).alias("load_run"),
         F.struct(F.lit(-1).alias("run_no"), F.lit("").alias("file_name"), F.lit(0).cast("long").alias("line_no")).alias("delivery"),
         F.struct(F.lit(True).alias("live"), *VERSION_FIELDS).alias("record"))
-    moments = delivered.unionByName(given).groupBy("account_no", "valid_from").agg(F.max_by("record", "delivery").alias("record"))
-    in_time = Window.partitionBy("account_no").orderBy("valid_from")
+    known_in = F.explode(F.filter(F.array(*map(F.lit, known)), lambda run: run >= F.col("load_run")))
+    by_account = delivered.unionByName(given).repartition("account_no").withColumn("known_run", known_in)
+    moments = by_account.groupBy("account_no", "known_run", "valid_from").agg(F.max_by("record", "delivery").alias("record"))
+    in_time = Window.partitionBy("account_no", "known_run").orderBy("valid_from")
     live, was_live = F.col("record.live"), F.coalesce(F.col("before.live"), F.lit(False))
     same = null_safe_equal([F.col(f"record.{c}") for c in VERSION_FIELDS], [F.col(f"before.{c}") for c in VERSION_FIELDS])
     turns = moments.withColumn("before", F.lag("record").over(in_time)).where((live != was_live) | (live & ~same))
     return turns.withColumn("valid_to", F.lead("valid_from").over(in_time)).where(live).select(
-        "account_no", "valid_from", "valid_to", *[F.col(f"record.{c}").alias(c) for c in VERSION_FIELDS])
+        "known_run", "account_no", "valid_from", "valid_to", *[F.col(f"record.{c}").alias(c) for c in VERSION_FIELDS])
 
 
 def account_effective_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's values over the source's own time after runs 6 to 17."""
     load = open_load(spark, data_dir, apply=False)
     load.run_through(LAST_RUN)
-    return effective_versions(load, LAST_RUN)
+    return effective_versions(load, LAST_RUN).drop("known_run")
 
 
 def premium_base_corrections(spark: SparkSession, data_dir: str, first_day: str = "2026-03-01",

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute_load import WS, BruteLoad, norm_action, parse_int
-from loadbay.accounts import load_jobs, schema as S
+from loadbay.accounts import load_jobs, portfolio_jobs, schema as S
 from loadbay.accounts.daily_load import DailyLoad, LoadTables
 from loadbay.accounts.load_jobs import FIRST_RUN, LAST_RUN
 from loadbay.session import new_state_dir
@@ -152,3 +152,14 @@ def test_a_run_scans_and_maps_its_input_once(spark, folder, capsys):
     load.resolved(load.carried_rows(FIRST_RUN).unionByName(load.new_rows(FIRST_RUN)), FIRST_RUN).explain()
     plan = capsys.readouterr().out
     assert plan.count("account_feed.parquet") == plan.count("staged_rows.parquet") == 1
+
+
+def test_values_over_time_move_the_rows_once(spark, capsys):
+    load = small_load(spark, [("f", 2, 6, "UPDATE", "PX-1", "new", "", "1", "5"), ("f", 2, 7, "DELETE", "PX-1", "", "", "1", "5")])
+    load.run_through(8)
+    versions = portfolio_jobs.effective_versions(load, 6, 8)
+    versions.explain()
+    moved = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(account_no" in line]
+    assert len(moved) == 1
+    assert {r["known_run"]: r["n"] for r in versions.where("valid_to IS NULL").groupBy("known_run").agg(
+        F.count("*").alias("n")).collect()} == {6: 40, 8: 39}
