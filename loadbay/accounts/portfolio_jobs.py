@@ -135,11 +135,12 @@ def premium_base_corrections(spark: SparkSession, data_dir: str, first_day: str
     days = F.sequence(F.lit(first_day).cast("timestamp_ntz"), F.lit(last_day).cast("timestamp_ntz"), F.expr("interval 1 day"))
     held = F.filter(days, lambda day: (F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day)))
 
-    def base(last: int, name: str) -> DataFrame:
-        return effective_versions(load, last).where(F.col("policy_id").isNotNull()).groupBy("policy_id").agg(
-            F.coalesce(F.sum(F.col("salary") * F.size(held)), F.lit(0)).cast(MONEY).alias(name))
+    def base(known: int, name: str) -> Column:
+        amount = F.when(F.col("known_run") == known, F.col("salary") * F.size(held))
+        return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY).alias(name)
 
-    bases = base(billed_after, "billed_base").join(base(LAST_RUN, "due_base"), "policy_id", "full").na.fill(0)
+    bases = effective_versions(load, billed_after, LAST_RUN).where(F.col("policy_id").isNotNull()).groupBy("policy_id").agg(
+        base(billed_after, "billed_base"), base(LAST_RUN, "due_base"))
     return bases.where(F.col("billed_base") != F.col("due_base")).withColumn(
         "correction", (F.col("due_base") - F.col("billed_base")).cast(MONEY))
 
