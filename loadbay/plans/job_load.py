@@ -6,7 +6,8 @@ from the raw text again. It writes, into its own attempt folder:
 
 * ``resolved``    every row with its fields, by ``step``: ready, rejected (ready,
                   but with an unknown action), waiting, or overtaken (repaired too
-                  late: a newer delivery was applied)
+                  late: a newer delivery was applied). Waiting rows are stored without
+                  the fields that mappers make, which are made again when read
 * ``superseded``  the keys that waiting rows share with rows that are not waiting;
                   the other waiting rows are pending, and the next run takes them over
 * ``target``      one of the parts of the target table that the run changes
@@ -189,6 +190,19 @@ class JobLoad:
     def mapped(self, rows: DataFrame, run: int) -> DataFrame:
         return map_rows(rows, self.job, self.table("option_labels", run) if self.job.option_sets else None)
 
+    @property
+    def _remade(self) -> dict[str, Column]:
+        """The mappers whose fields follow from a stored row's raw columns alone."""
+        job, raw = self.job, set(self.feed.columns)
+        if raw & {*job.mappers, *job.option_sets, *job.converters}:
+            return {}
+        changed = {*job.converters, *[lookup.target for lookup in job.lookups]}
+        return {name: mapper for name, mapper in job.mappers.items() if name not in changed}
+
+    def _refilled(self, waiting: DataFrame) -> DataFrame:
+        """Stored waiting rows with their mapped fields; repaired values stay."""
+        return waiting.withColumns({name: F.coalesce(F.col(name), mapper) for name, mapper in self._remade.items()})
+
     def resolved(self, rows: DataFrame, run: int) -> DataFrame:
         """Map ``rows`` and fill their references as ``run`` finds them."""
         rows = self.mapped(rows, run)
@@ -243,11 +257,12 @@ class JobLoad:
             {c: F.when(F.col("step") == WAITING, F.col(c)) for c in candidates})
         if repaired and self.apply:
             rows = self._overtaken(rows, run)
+        if not repaired:
+            rows = rows.withColumns({name: F.when(F.col("step") != WAITING, F.col(name)) for name in self._remade})
         self._resolved_schema = resolved.drop(*candidates).schema
         rows = keep(rows, "resolved", ["step"])
-        waiting, others = (distinct_keys(rows.where(is_waiting), job.key)
-                           for is_waiting in (F.col("step") == WAITING, F.col("step") != WAITING))
-        shared = waiting.join(others, job.key, "left_semi")
+        waiting = distinct_keys(self._refilled(rows.where(F.col("step") == WAITING)), job.key)
+        shared = waiting.join(distinct_keys(rows.where(F.col("step") != WAITING), job.key), job.key, "left_semi")
         with ThreadPoolExecutor(1) as beside:  # waiting rows and the target table don't depend on each other
             settled = beside.submit(lambda: keep(shared.limit(0) if repaired else shared, "superseded"))
             parts = self._apply(run, attempt, keep) if self.apply else ()
@@ -412,7 +427,7 @@ class JobLoad:
         key, fields = self.job.key, [*self._routed_schema.fields, *candidates]
         rows = self.store.read_runs("resolved", StructType([*fields, StructField("step", StringType())]), runs)
         shared = self.store.read_runs("superseded", StructType([self._routed_schema[key]]), runs)
-        return rows.where(F.col("step") == WAITING).join(
+        return self._refilled(rows.where(F.col("step") == WAITING)).join(
             shared.withColumn("outcome", F.lit(SUPERSEDED)), [key, "load_run"], "left").select(
             *[f.name for f in fields], "load_run", F.coalesce("outcome", F.lit(PENDING)).alias("outcome"))
 

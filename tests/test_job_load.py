@@ -163,3 +163,12 @@ def test_values_over_time_move_the_rows_once(spark, capsys):
     assert len(moved) == 1
     assert {r["known_run"]: r["n"] for r in versions.where("valid_to IS NULL").groupBy("known_run").agg(
         F.count("*").alias("n")).collect()} == {6: 40, 8: 39}
+
+
+def test_waiting_rows_are_stored_as_delivered(spark):
+    load = small_load(spark, [("f", 2, 6, "UPDATE", "PX-2", "new", "", "1,5", "5")])
+    load.run_through(8)
+    stored = spark.read.parquet(load.store.path(8, load.finished()[8], "resolved")).where("step = 'waiting'")
+    assert [tuple(r) for r in stored.select("policy_no", "batch_key", "salary", "account_number").collect()] == [("PX-2", None, None, None)]
+    assert [(r["batch_key"], str(r["salary"]), r["account_number"], r["retry_count"]) for r in load.pending(8).collect()] == [
+        ("PX-25", "1.50", 5, 2)]
