@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, StringType
 
 from loadbay.accounts import schema as S
-from loadbay.accounts.job import NOTE, account_job, notes_job
+from loadbay.accounts.job import NOTE, NOTE_COLUMNS, account_job, notes_job
 from loadbay.plans.job_load import JobLoad, RunStopped
 from loadbay.spec import Job
 
@@ -57,7 +57,7 @@ class NotesLoad(JobLoad):
     def __init__(self, accounts: DailyLoad, state_dir: str):
         columns = [StructField(NOTE.key, StringType()), *NOTE.schema.fields, StructField("modified_at", TimestampNTZType())]
         super().__init__(
-            accounts.spark, notes_job(), state_dir, accounts.feed, accounts.schedule,
+            accounts.spark, notes_job(), state_dir, accounts.feed.select(*NOTE_COLUMNS), accounts.schedule,
             {"accounts": lambda run: accounts.target(run, [])}, target=accounts.spark.createDataFrame([], StructType(columns)),
             first_run=accounts.first_run)
 

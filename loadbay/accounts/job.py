@@ -32,6 +32,8 @@ NOTE = Entity(
     ]),
     key="note_key",
 )
+# The feed's columns that a note is made of.
+NOTE_COLUMNS = ["file_name", "line_no", "run_no", "account_no", "remark"]
 
 # Option set holding the value tier codes.
 VALUE_TIER_SET = "value_tier"

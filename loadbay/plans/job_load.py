@@ -6,8 +6,9 @@ from the raw text again. It writes, into its own attempt folder:
 
 * ``resolved``    every row with its fields, by ``step``: ready, rejected (ready,
                   but with an unknown action), waiting, or overtaken (repaired too
-                  late: a newer delivery was applied). Waiting rows are stored without
-                  the fields that mappers make, which are made again when read
+                  late: a newer delivery was applied). Rows are stored without the
+                  fields that mappers make (but settled ones with their key), which
+                  are made again when read
 * ``superseded``  the keys that waiting rows share with rows that are not waiting;
                   the other waiting rows are pending, and the next run takes them over
 * ``target``      one of the parts of the target table that the run changes
@@ -199,9 +200,9 @@ class JobLoad:
         changed = {*job.converters, *[lookup.target for lookup in job.lookups]}
         return {name: mapper for name, mapper in job.mappers.items() if name not in changed}
 
-    def _refilled(self, waiting: DataFrame) -> DataFrame:
-        """Stored waiting rows with their mapped fields; repaired values stay."""
-        return waiting.withColumns({name: F.coalesce(F.col(name), mapper) for name, mapper in self._remade.items()})
+    def _refilled(self, stored: DataFrame) -> DataFrame:
+        """Stored rows with their mapped fields; repaired values stay."""
+        return stored.withColumns({name: F.coalesce(F.col(name), mapper) for name, mapper in self._remade.items()})
 
     def resolved(self, rows: DataFrame, run: int) -> DataFrame:
         """Map ``rows`` and fill their references as ``run`` finds them."""
@@ -258,10 +259,13 @@ class JobLoad:
         if repaired and self.apply:
             rows = self._overtaken(rows, run)
         if not repaired:
-            rows = rows.withColumns({name: F.when(F.col("step") != WAITING, F.col(name)) for name in self._remade})
+            # the key of settled rows stays, because every reader of changes compares it
+            kept = F.when(F.col("step") != WAITING, F.col(job.entity.key))
+            rows = rows.withColumns({name: kept if name == job.entity.key else F.lit(None).cast(resolved.schema[name].dataType)
+                                     for name in self._remade})
         self._resolved_schema = resolved.drop(*candidates).schema
-        rows = keep(rows, "resolved", ["step"])
-        waiting = distinct_keys(self._refilled(rows.where(F.col("step") == WAITING)), job.key)
+        rows = self._refilled(keep(rows, "resolved", ["step"]))
+        waiting = distinct_keys(rows.where(F.col("step") == WAITING), job.key)
         shared = waiting.join(distinct_keys(rows.where(F.col("step") != WAITING), job.key), job.key, "left_semi")
         with ThreadPoolExecutor(1) as beside:  # waiting rows and the target table don't depend on each other
             settled = beside.submit(lambda: keep(shared.limit(0) if repaired else shared, "superseded"))
@@ -327,7 +331,7 @@ class JobLoad:
         types = self.record_schema
         schema = StructType(self._routed_schema.fields + [StructField("step", StringType()), StructField("loaded_at", TimestampNTZType())])
         action = F.lit("INSERT") if self.job.action is None else normalize_action(self.job.action)
-        ready = self.store.read_runs("resolved", schema, runs).where(F.col("step") == READY)
+        ready = self._refilled(self.store.read_runs("resolved", schema, runs).where(F.col("step") == READY))
         return ready.select(*[c.cast(types[name].dataType).alias(name) for name, c in self.job.record.items()],
                             action.alias("change_action"), F.struct(*DELIVERY_ORDER).alias("delivery"),
                             F.col("loaded_at").alias("modified_at"), "load_run").where(
@@ -352,11 +356,11 @@ class JobLoad:
 
     def _merged(self, written: Sequence[int], runs: dict[int, str], parts: Sequence[int], columns: Sequence[str]) -> DataFrame:
         """The records in ``parts`` with ``columns``: as the run in ``written`` left
-        each part, with the changes of later ``runs`` on top."""
+        each part, with the changes of later ``runs`` on top. Both are grouped by key
+        in one go, so that a join on the key afterwards need not move them again."""
         key = next(iter(self.job.record))
         before = self._parts_as_written(written, parts) if written else self._first_records()
         since = {run: attempt for run, attempt in runs.items() if not written or run > min(written[part] for part in parts)}
-        old = before.select(key, *[F.col(c).alias(f"_old_{c}") for c in columns])
         if not since:
             return before.select(key, *columns)
         changes = self._ready_changes(since)
@@ -364,15 +368,16 @@ class JobLoad:
             changes = changes.where(self._part().isin(*parts))
         if written:
             changes = changes.where(F.col("load_run") > F.get(F.array(*map(F.lit, written)), self._part()))
-        live = F.col("change_action") != "DELETE"
-        values = [live.alias("live"), *[F.when(live, F.col(c)).alias(c) for c in columns if c not in ("live", "applied")]]
-        last = [F.max_by(F.struct(*values), F.struct("load_run", "delivery")).alias("_new")]
+        live, fields = F.col("change_action") != "DELETE", [c for c in columns if c not in ("live", "applied")]
+        applied = F.col("applied") if "applied" in columns else F.lit(None).cast(self._stored_schema["applied"].dataType)
+        states = before.select(
+            key, F.lit(None).cast("int").alias("load_run"), applied.alias("delivery"), F.struct("live", *fields).alias("state"),
+        ).unionByName(changes.select(
+            key, "load_run", "delivery", F.struct(live.alias("live"), *[F.when(live, F.col(c)).alias(c) for c in fields]).alias("state")))
+        last = [F.max_by("state", F.struct("load_run", "delivery")).alias("state")]
         if "applied" in columns:
-            last.append(F.max("delivery").alias("_applied"))
-        new = changes.groupBy(key).agg(*last)
-        return old.join(new, key, "full").select(key, *[
-            (F.greatest("_old_applied", "_applied") if c == "applied" else
-             F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(f"_old_{c}"))).alias(c) for c in columns])
+            last.append(F.max("delivery").alias("applied"))
+        return states.groupBy(key).agg(*last).select(key, *[c if c == "applied" else F.col(f"state.{c}").alias(c) for c in columns])
 
     def _parts_as_written(self, written: Sequence[int], parts: Iterable[int]) -> DataFrame:
         """The records in ``parts``, each part read from the run that wrote it last."""
@@ -417,7 +422,7 @@ class JobLoad:
     def _rows(self, runs: dict[int, str]) -> DataFrame:
         columns = self._routed_schema.fieldNames()
         schema = StructType(self._routed_schema.fields + [StructField("step", StringType())])
-        settled = self.store.read_runs("resolved", schema, runs).where(F.col("step") != WAITING)
+        settled = self._refilled(self.store.read_runs("resolved", schema, runs).where(F.col("step") != WAITING))
         return settled.select(*columns, "load_run", "step", F.lit(READY).alias("outcome")).unionByName(
             self._waiting(runs).select(*columns, "load_run", F.lit(WAITING).alias("step"), "outcome"))
 

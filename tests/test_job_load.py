@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from brute_load import WS, BruteLoad, norm_action, parse_int
 from loadbay.accounts import load_jobs, portfolio_jobs, schema as S
-from loadbay.accounts.daily_load import DailyLoad, LoadTables
+from loadbay.accounts.daily_load import DailyLoad, LoadTables, NotesLoad
 from loadbay.accounts.load_jobs import FIRST_RUN, LAST_RUN
+from loadbay.plans.job_load import run_jobs
 from loadbay.session import new_state_dir
 
 KNOWN = ("INSERT", "UPDATE", "DELETE")
@@ -172,3 +173,32 @@ def test_waiting_rows_are_stored_as_delivered(spark):
     assert [tuple(r) for r in stored.select("policy_no", "batch_key", "salary", "account_number").collect()] == [("PX-2", None, None, None)]
     assert [(r["batch_key"], str(r["salary"]), r["account_number"], r["retry_count"]) for r in load.pending(8).collect()] == [
         ("PX-25", "1.50", 5, 2)]
+
+
+def test_loaded_rows_are_stored_as_delivered(spark):
+    load = small_load(spark, [("f", 2, 6, "UPDATE", "PX-1", "new", "", "1,5", "5")])
+    load.run_through(8)
+    stored = spark.read.parquet(load.store.path(6, load.finished()[6], "resolved")).where("step = 'ready'")
+    assert [tuple(r) for r in stored.select("policy_id", "batch_key", "salary", "account_number").collect()] == [("K1", None, None, 5)]
+    assert [(r["batch_key"], str(r["salary"]), r["account_number"]) for r in load.ingest(6).collect()] == [("PX-15", "1.50", 5)]
+
+
+def test_the_target_table_is_joined_by_its_key_without_moving_it_again(spark, capsys):
+    load = small_load(spark, [("f", 2, 7, "DELETE", "PX-1", "", "", "1", "5"), ("f", 2, 8, "UPDATE", "PX-1", "new", "", "1", "50")])
+    load.run_through(8)
+    joined = load.target(8).join(load.source.accounts.select("account_no").hint("merge"), "account_no", "left")
+    joined.explain()
+    moved = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(account_no" in line]
+    assert len(moved) == 2  # the table with its changes, and the other side
+    assert joined.count() == 40
+
+
+def test_notes_keep_only_the_columns_they_are_made_of(spark):
+    accounts = small_load(spark, [])
+    accounts.feed = spark.createDataFrame(
+        [("f", 2, 6, "UPDATE", "PX-1", "new", "", "1", "5", None, "call back")], S.FEED_SCHEMA)  # a remark made up for the test
+    notes = NotesLoad(accounts, new_state_dir(spark, "small-notes"))
+    run_jobs([accounts, notes], 7)
+    stored = spark.read.parquet(notes.store.path(6, notes.finished()[6], "resolved"))
+    assert not {"policy_no", "status", "salary_text", "changed_at"} & {*stored.columns}
+    assert [(r["account_number"], r["note_text"], r["loaded_run"]) for r in notes.notes(7).collect()] == [(5, "call back", 6)]
