@@ -58,7 +58,7 @@ def portfolio_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     running totals of these movements."""
     load = open_load(spark, data_dir)
     load.run_through(LAST_RUN)
-    versions = _product(load.history(LAST_RUN), spark, data_dir).withColumn("salary", F.coalesce("salary", F.lit(0)))
+    versions = _product(load.history(LAST_RUN, ["policy_id", "salary"]), spark, data_dir).withColumn("salary", F.coalesce("salary", F.lit(0)))
     value = F.struct("product_code", "salary")
     before = versions.where(F.col("valid_to_run").isNotNull()).select("account_no", F.col("valid_to_run").alias("run_no"), value.alias("old"))
     after = versions.where(F.col("valid_from_run") >= FIRST_RUN).select("account_no", F.col("valid_from_run").alias("run_no"), value.alias("new"))

@@ -476,11 +476,12 @@ class JobLoad:
             return self.initial.select(key, *others)
         return self._records(run, [*others, "live"]).where("live").select(key, *others)
 
-    def history(self, last: int | None = None) -> DataFrame:
+    def history(self, last: int | None = None, columns: Sequence[str] | None = None) -> DataFrame:
         """Every version of every record: ``valid_from_run`` .. ``valid_to_run``
         (NULL while current). Records given before the first run start at the
-        run before it. A version lasts until a run changes one of its values."""
-        key, values = next(iter(self.job.record)), self._values
+        run before it. A version lasts until a run changes one of its values, or of
+        those in ``columns`` if given."""
+        key, values = next(iter(self.job.record)), self._values if columns is None else columns
 
         def state(run: Column, live: Column) -> Column:
             return F.struct(run.cast("int").alias("run"), live.alias("live"), *[F.when(live, F.col(c)).alias(c) for c in values])

@@ -202,3 +202,11 @@ def test_notes_keep_only_the_columns_they_are_made_of(spark):
     stored = spark.read.parquet(notes.store.path(6, notes.finished()[6], "resolved"))
     assert not {"policy_no", "status", "salary_text", "changed_at"} & {*stored.columns}
     assert [(r["account_number"], r["note_text"], r["loaded_run"]) for r in notes.notes(7).collect()] == [(5, "call back", 6)]
+
+
+def test_movements_follow_only_policy_and_salary(spark):
+    load = small_load(spark, [("f", 2, 6, "UPDATE", "PX-1", "new", "", "1", "5"), ("f", 2, 7, "UPDATE", "PX-1", "newer", "", "1", "5")])
+    load.run_through(8)
+    changed = [(r["valid_from_run"], r["valid_to_run"]) for r in load.history(8, ["policy_id", "salary"]).where(
+        "account_no = 5").orderBy("valid_from_run").collect()]
+    assert changed == [(5, 6), (6, None)] and load.history(8).where("account_no = 5").count() == 3
