@@ -21,8 +21,9 @@ answered once for all runs that are prepared together: a row carries the record
 it can resolve to and the time in which it does. Keys are compared on their own.
 
 The target table is kept in parts by a hash of its key. The first run writes all
-of them, and every later one rewrites one that it changes. A reader puts the ready
-rows of the runs since then on top, the last in delivery order per record and run.
+of them as given, without moving the records, and every later one rewrites one that
+it changes. A reader puts the ready rows of the runs since then on top (the first
+run's own, too), the last in delivery order per record and run.
 A deleted record stays behind as an empty one: it remembers the latest delivery
 applied, so that a repaired older row does not bring the record back.
 """
@@ -351,7 +352,8 @@ class JobLoad:
             rewritten = [min(changed, key=lambda part: current[part], default=0)]
         runs = self._finished_through(run - 1) | {run: attempt}
         names = self._stored_schema.fieldNames()[1:-1]
-        keep(self._merged(current, runs, rewritten, names).withColumn("part", self._part()), "target", ["part"])
+        records = self._first_records() if len(runs) == 1 else self._merged(current, runs, rewritten, names)
+        keep(records.withColumn("part", self._part()), "target", ["part"])
         return [run if part in rewritten else current[part] for part in range(self.parts)]
 
     def _merged(self, written: Sequence[int], runs: dict[int, str], parts: Sequence[int], columns: Sequence[str]) -> DataFrame:
@@ -360,14 +362,16 @@ class JobLoad:
         in one go, so that a join on the key afterwards need not move them again."""
         key = next(iter(self.job.record))
         before = self._parts_as_written(written, parts) if written else self._first_records()
-        since = {run: attempt for run, attempt in runs.items() if not written or run > min(written[part] for part in parts)}
+        first = min(runs)
+        held = [first - 1 if run == first else run for run in written]  # the last run whose changes a part holds
+        since = {run: attempt for run, attempt in runs.items() if not held or run > min(held[part] for part in parts)}
         if not since:
             return before.select(key, *columns)
         changes = self._ready_changes(since)
         if len(parts) < self.parts:
             changes = changes.where(self._part().isin(*parts))
-        if written:
-            changes = changes.where(F.col("load_run") > F.get(F.array(*map(F.lit, written)), self._part()))
+        if held:
+            changes = changes.where(F.col("load_run") > F.get(F.array(*map(F.lit, held)), self._part()))
         live, fields = F.col("change_action") != "DELETE", [c for c in columns if c not in ("live", "applied")]
         applied = F.col("applied") if "applied" in columns else F.lit(None).cast(self._stored_schema["applied"].dataType)
         states = before.select(

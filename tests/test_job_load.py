@@ -138,6 +138,17 @@ def test_a_run_writes_only_the_parts_it_changes(spark):
     assert load.target(8).count() == 40 and load.target(8).where("status = 'new'").count() == 1
 
 
+def test_the_first_run_lays_the_table_out_as_given(spark):
+    load = small_load(spark, [("f", 2, 6, "UPDATE", "PX-1", "new", "", "1", "5"), ("f", 3, 6, "DELETE", "PX-1", "", "", "1", "7"),
+                              ("f", 2, 8, "UPDATE", "PX-1", "newer", "", "1", "7")])
+    load.run_through(8)
+    stored = spark.read.parquet(load.store.path(6, load.finished()[6], "target"))
+    assert stored.count() == stored.where("batch_key = 'old' AND live").count() == 40
+    after = {run: {r["account_no"]: r["status"] for r in load.target(run).where("batch_key != 'old' OR account_no = 7").collect()}
+             for run in (6, 7, 8)}
+    assert after == {6: {5: "new"}, 7: {5: "new"}, 8: {5: "new", 7: "newer"}} and load.target(7).count() == 39
+
+
 def test_prepared_runs_look_up_and_apply_without_moving_the_tables(spark, capsys):
     load = small_load(spark, [("f", n, 7, "UPDATE", "PX-1", "new", "", "1", str(n)) for n in range(20)])
     load.run_through(8)
