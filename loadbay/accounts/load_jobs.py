@@ -252,18 +252,24 @@ def reload_repaired_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.target(run)
 
 
+def settled_lines(load: DailyLoad, last: int) -> DataFrame:
+    """Every line that the feed delivered up to run ``last``, once, with the run that
+    settled it and its outcome there: 'ready', 'rejected' (unknown action),
+    'superseded', or still 'pending' after ``last``."""
+    settled = (F.col("outcome") != PENDING) | (F.col("load_run") == last)
+    rows = load.all_rows(last).where((F.col("run_no") >= load.first_run) & settled)
+    outcome = F.when(F.col("step") == REJECTED, REJECTED).otherwise(F.col("outcome"))
+    return rows.select("file_name", "line_no", "run_no", "load_run", outcome.alias("outcome")).dropDuplicates(
+        ["file_name", "line_no"])  # copies of a line share its fate
+
+
 def line_outcomes(load: DailyLoad, last: int) -> DataFrame:
     """What became of every line that the feed delivered up to run ``last``, and in
     which run: 'applied' (its account's winning change), 'overtaken' (another row
     won), 'rejected' (unknown action), 'superseded' or still 'pending'."""
-    settled = (F.col("outcome") != PENDING) | (F.col("load_run") == last)
-    rows = load.all_rows(last).where((F.col("run_no") >= load.first_run) & settled).select(
-        "file_name", "line_no", "run_no", "load_run", "step", "outcome")
     winners = load.changes(last).select("delivery.file_name", "delivery.line_no", "load_run", F.lit(True).alias("won"))
-    outcome = (F.when(F.col("outcome") != READY, F.col("outcome")).when(F.col("step") == REJECTED, REJECTED)
-               .when(F.col("won"), "applied").otherwise("overtaken"))
-    lines = rows.dropDuplicates(["file_name", "line_no"])  # copies of a line share its fate
-    return lines.join(winners, ["file_name", "line_no", "load_run"], "left").select(
+    outcome = F.when(F.col("outcome") != READY, F.col("outcome")).when(F.col("won"), "applied").otherwise("overtaken")
+    return settled_lines(load, last).join(winners, ["file_name", "line_no", "load_run"], "left").select(
         "file_name", "line_no", "run_no", outcome.alias("outcome"),
         F.when(F.col("outcome") != PENDING, F.col("load_run")).alias("outcome_run"))
 

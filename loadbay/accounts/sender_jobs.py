@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from loadbay.accounts.daily_load import DailyLoad, LoadTables
 from loadbay.accounts.job import map_feed
-from loadbay.accounts.load_jobs import FIRST_RUN, LAST_RUN, line_outcomes, open_load, waiting_reasons
+from loadbay.accounts.load_jobs import FIRST_RUN, LAST_RUN, open_load, settled_lines, waiting_reasons
 from loadbay.functions import is_known_action, normalize_action
 from loadbay.operators.changes import last_per_key
+from loadbay.operators.routing import READY
 from loadbay.plans.job_load import DELIVERY_ORDER
 from loadbay.session import new_state_dir
 
@@ -50,10 +51,12 @@ def reconcile_accounts_with_feed(spark: SparkSession, data_dir: str) -> DataFram
     finding = (F.when(deleted & ~absent, "not_deleted").when(~deleted & absent, "missing")
                .when(~deleted & (F.size(differing) > 0), "different"))
     found = last.join(records, "account_no", "left").withColumn("finding", finding).where(F.col("finding").isNotNull())
-    return found.join(line_outcomes(load, LAST_RUN).drop("run_no"), ["file_name", "line_no"], "left").select(
+    # no later row can have overtaken an account's last line, so it was applied if it loaded
+    outcome = F.when(F.col("outcome") == READY, "applied").otherwise(F.col("outcome")).alias("outcome")
+    return found.join(settled_lines(load, LAST_RUN).drop("run_no"), ["file_name", "line_no"], "left").select(
         "account_no", "finding",
         F.when(F.col("finding") == "different", differing).otherwise(F.array().cast("array<string>")).alias("fields"),
-        "file_name", "line_no", "outcome")
+        "file_name", "line_no", outcome)
 
 
 def _field(column: str) -> Column:

@@ -10,7 +10,7 @@ import pytest
 from brute_load import BruteLoad, norm_action, parse_int, parse_salary, table
 from loadbay.accounts import portfolio_jobs, sender_jobs
 from loadbay.accounts.landing_jobs import HEADER_NAMES
-from loadbay.accounts.load_jobs import FIRST_RUN, LAST_RUN
+from loadbay.accounts.load_jobs import FIRST_RUN, LAST_RUN, feed_line_outcomes
 from loadbay.sources.delimited import parse_lines
 
 KNOWN = ("INSERT", "UPDATE", "DELETE")
@@ -75,6 +75,15 @@ def test_reconciliation_names_every_difference(spark, odd, brute):
     assert len(got) == len(expected) and all(r["outcome"] for r in got)
 
 
+def test_reconciliation_tells_what_became_of_the_last_line(spark, odd, capsys):
+    got = sender_jobs.reconcile_accounts_with_feed(spark, odd)
+    got.explain()
+    assert "lead(" not in capsys.readouterr().out  # an account's last line needs no search for the winning change
+    fates = {(r["file_name"], r["line_no"]): r["outcome"] for r in feed_line_outcomes(spark, odd).collect()}
+    found = {(r["file_name"], r["line_no"]): r["outcome"] for r in got.collect()}
+    assert found and found == {line: fates[line] for line in found}
+
+
 def test_return_files_read_back(spark, odd, brute):
     known = {p["policy_no"] for p in brute.policies}
     expected = {}
